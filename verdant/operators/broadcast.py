@@ -1,0 +1,18 @@
+"""Size-checked broadcast of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verdant.config import MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is taken first, so only a side of proven size is copied to
+    every task; a larger side is left to the planner's shuffle joins.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
