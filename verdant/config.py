@@ -72,6 +72,3 @@ PAGE_SIZE = 15
 
 # Shown for a site without an area.
 MISSING_AREA_LABEL = "—"
-
-# Largest dimension (in rows) that is shipped to every task by broadcast.
-MAX_BROADCAST_ROWS = 2_000_000

@@ -1,11 +1,12 @@
 """Rule evaluation: flattened rules, per-day hits and the winning decision.
 
 Rules are data. Each task's rules are gathered into one ordered array that
-is broadcast with the (small) task list, and each site-day carries the
-metric values of its neighbouring calendar days, collected by one range
-window partitioned by site. A decision is then a single pass of
-higher-order functions over the task's rule array; no plan element grows
-with the number of rules, and the only shuffle is the window's.
+travels with the task list (inlined when the list is small, see
+:func:`pair_with_tasks`), and each site-day carries the metric values of
+its neighbouring calendar days, collected by one range window partitioned
+by site. A decision is then a single pass of higher-order functions over
+the task's rule array; no plan element grows with the number of daily
+rows, and the only shuffle is the window's.
 
 Candidate order: phase (1 skip_if, 2 skip_if_recent, 3 require,
 4 defer_if_upcoming), then position within the phase's array, then day
@@ -30,12 +31,20 @@ from verdant.config import (
     SKIPPED,
 )
 from verdant.functions.rulejson import parse_rule_document, rule_document_defect
-from verdant.operators.broadcast import broadcast_if_small
 
 PHASE_SKIP_IF, PHASE_RECENT, PHASE_REQUIRE, PHASE_DEFER, PHASE_NONE = 1, 2, 3, 4, 5
 
 RULE_COLUMNS = ("task_id", "phase", "position", "field", "operator", "value", "reason", "span_days")
 
+RULE_TYPE = "struct<phase:int,position:int,field:string,operator:string,value:double,reason:string,span_days:int>"
+RULES_TYPE = f"array<{RULE_TYPE}>"
+
+# Task lists up to this many rows are inlined into the plan as a literal;
+# longer ones are paired with the daily rows by a replicated equi-join.
+MAX_INLINE_TASKS = 10_000
+# Tasks per bucket of the replicated pairing.
+TASKS_PER_BUCKET = 1_000
+
 
 @dataclass(frozen=True)
 class RuleOptions:
@@ -162,14 +171,60 @@ def task_rule_sets(tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
         "task_id",
         F.coalesce(
             F.col("rules"),
-            F.array().cast(
-                "array<struct<phase:int,position:int,field:string,operator:string,value:double,"
-                "reason:string,span_days:int>>"
-            ),
+            F.array().cast(RULES_TYPE),
         ).alias("rules"),
     )
 
 
+def _rule_literal(r) -> Column:
+    return F.struct(
+        F.lit(r["phase"]).cast("int").alias("phase"),
+        F.lit(r["position"]).cast("int").alias("position"),
+        F.lit(r["field"]).cast("string").alias("field"),
+        F.lit(r["operator"]).cast("string").alias("operator"),
+        F.lit(r["value"]).cast("double").alias("value"),
+        F.lit(r["reason"]).cast("string").alias("reason"),
+        F.lit(r["span_days"]).cast("int").alias("span_days"),
+    )
+
+
+def _task_sets_literal(rows) -> Column:
+    """Literal ``array<struct<task_id, rules>>`` of collected task rule sets."""
+    items = [
+        F.struct(
+            F.lit(t["task_id"]).cast("int").alias("task_id"),
+            F.array(*[_rule_literal(r) for r in t["rules"]]).cast(RULES_TYPE).alias("rules"),
+        )
+        for t in rows
+    ]
+    return F.array(*items).cast(f"array<struct<task_id:int,rules:{RULES_TYPE}>>")
+
+
+def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, max_inline: int = MAX_INLINE_TASKS,
+                    tasks_per_bucket: int = TASKS_PER_BUCKET) -> DataFrame:
+    """Every row of ``rows`` once with every row of ``task_sets`` (task_id, rules).
+
+    The task list is counted first. Up to ``max_inline`` tasks it is carried
+    as one literal array that each row expands, so no join or shuffle is
+    needed. A longer list is paired by a replicated equi-join: tasks are
+    hashed into buckets, each row is repeated once per bucket, and both
+    sides are salted so the join spreads over many partitions.
+    """
+    n = task_sets.count()
+    if n <= max_inline:
+        literal = _task_sets_literal(task_sets.collect())
+        return rows.select("*", F.inline(literal))
+    buckets = -(-n // tasks_per_bucket)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    left = rows.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).withColumn(
+        "_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    )
+    right = task_sets.withColumn("_tb", F.pmod(F.xxhash64("task_id"), F.lit(buckets)).cast("int")).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    )
+    return left.join(right, ["_tb", "_salt"]).drop("_tb", "_salt")
+
+
 def with_neighbours(daily: DataFrame, k: int) -> DataFrame:
     """Attach the site's rows up to ``k`` calendar days before and after each row.
 
@@ -182,9 +237,7 @@ def with_neighbours(daily: DataFrame, k: int) -> DataFrame:
     entry = F.struct(day.alias("day"), *[F.col(m) for m in METRIC_NAMES])
     out = daily.withColumn("_day", day)
     if k <= 0:
-        empty = F.array().cast(
-            "array<struct<day:int," + ",".join(f"{m}:double" for m in METRIC_NAMES) + ">>"
-        )
+        empty = F.array().cast("array<struct<day:int," + ",".join(f"{m}:double" for m in METRIC_NAMES) + ">>")
         return out.withColumn("before", empty).withColumn("after", empty)
     w = Window.partitionBy("park_id").orderBy("_day")
     return out.withColumn("before", F.collect_list(entry).over(w.rangeBetween(-k, -1))).withColumn(
@@ -280,9 +333,8 @@ def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options:
     metrics; every task of ``tasks_raw`` is decided for every row.
     """
     k = max_span_days(rules)
-    sets = broadcast_if_small(task_rule_sets(tasks_raw, rules))
     rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), k)
-    grid = rows.crossJoin(sets)
+    grid = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules))
     decided = grid.withColumn("_win", winning_candidate(options))
     cols = [
         F.col("park_id").cast("bigint").alias("park_id"),
@@ -305,3 +357,55 @@ def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options:
             win["hit"]["v"].cast("double").alias("observed"),
         ]
     return decided.select(*cols)
+
+
+def site_task_day_grid(daily: DataFrame, tasks_raw: DataFrame) -> DataFrame:
+    """Every daily row paired with every task: the decisions to make."""
+    tasks = tasks_raw.select(F.col("task_id").cast("int").alias("task_id"), F.array().cast(RULES_TYPE).alias("rules"))
+    rows = daily.select("park_id", F.col("forecast_date").alias("schedule_date"))
+    return pair_with_tasks(rows, tasks).select("park_id", "schedule_date", "task_id")
+
+
+def rule_hits(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule against every daily row on that same day: ``holds`` is never null."""
+    rows = daily.select("park_id", "forecast_date", *METRIC_NAMES)
+    paired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules))
+    flat = paired.select("park_id", "forecast_date", "task_id", F.inline("rules"), *METRIC_NAMES)
+    rule = F.struct("field", "operator", "value")
+    return flat.select(
+        "park_id", "forecast_date", "task_id", "phase", "position",
+        holds(_today(), rule).alias("holds"),
+    )
+
+
+def phase_winners(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, phase: int) -> DataFrame:
+    """For one phase alone: the first firing rule of each decision, with its offset and reason.
+
+    Decisions where no rule of the phase fires give no row.
+    """
+    decided = evaluate(daily, tasks_raw, rules.filter(F.col("phase") == phase), audit=True)
+    return decided.filter(F.col("phase") == phase).select(
+        "park_id", "task_id", "schedule_date", "position", F.abs("offset_days").cast("int").alias("offset_days"),
+        "reason",
+    )
+
+
+def neighbour_days(daily: DataFrame, k: int) -> DataFrame:
+    """Each row with the same site's rows up to ``k`` calendar days before and after it.
+
+    The offsets are generated per row and matched by an equi-join on
+    (site, date), which spreads evenly over the shuffle however many days a
+    site has; missing days simply find no partner.
+    """
+    keys = daily.select("park_id", "forecast_date")
+    offsets = [F.lit(i) for i in range(-k, k + 1) if i != 0]
+    if not offsets:
+        return keys.select("park_id", "forecast_date", F.lit(None).cast("int").alias("offset_days"),
+                           F.lit(None).cast("date").alias("neighbour_date")).limit(0)
+    probes = keys.select("park_id", "forecast_date", F.explode(F.array(*offsets)).alias("offset_days")).withColumn(
+        "neighbour_date", F.date_add("forecast_date", F.col("offset_days"))
+    )
+    targets = keys.select("park_id", F.col("forecast_date").alias("neighbour_date"))
+    return probes.join(targets, ["park_id", "neighbour_date"]).select(
+        "park_id", "forecast_date", F.col("offset_days").cast("int"), "neighbour_date"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators import rules as rule_ops
 from verdant.operators.rules import RuleOptions
 from verdant.plans.context import Tables
 
@@ -46,8 +47,43 @@ def flatten_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def site_task_day_grid(spark: SparkSession, base: str) -> DataFrame:
     """Every daily row of a known site paired with every task."""
-    from verdant.operators.broadcast import broadcast_if_small
+    t = Tables(spark, base)
+    return rule_ops.site_task_day_grid(t.known_clean, t.tasks_raw)
+
+
+def rule_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Every rule against every known site's daily row on that same day."""
+    t = Tables(spark, base)
+    return rule_ops.rule_hits(t.known_clean, t.tasks_raw, t.rules)
+
+
+def _phase(spark: SparkSession, base: str, phase: int, with_offset: bool) -> DataFrame:
+    t = Tables(spark, base)
+    out = rule_ops.phase_winners(t.known_clean, t.tasks_raw, t.rules, phase)
+    return out if with_offset else out.drop("offset_days")
+
+
+def rule_skip_if(spark: SparkSession, base: str) -> DataFrame:
+    """The first same-day skip rule that holds, per decision."""
+    return _phase(spark, base, rule_ops.PHASE_SKIP_IF, False)
+
+
+def rule_skip_if_recent(spark: SparkSession, base: str) -> DataFrame:
+    """The first look-back skip rule that held on a previous calendar day, nearest first."""
+    return _phase(spark, base, rule_ops.PHASE_RECENT, True)
+
+
+def rule_require(spark: SparkSession, base: str) -> DataFrame:
+    """The first requirement that does not hold on the day."""
+    return _phase(spark, base, rule_ops.PHASE_REQUIRE, False)
+
+
+def rule_defer_if_upcoming(spark: SparkSession, base: str) -> DataFrame:
+    """The first look-ahead defer rule that holds on a coming calendar day; rule order beats distance."""
+    return _phase(spark, base, rule_ops.PHASE_DEFER, True)
+
 
+def neighbour_days(spark: SparkSession, base: str) -> DataFrame:
+    """Known site-days paired with the same site's rows within the largest rule span."""
     t = Tables(spark, base)
-    task_ids = broadcast_if_small(t.tasks_raw.select(F.col("task_id").cast("int").alias("task_id")))
-    return t.known_clean.select("park_id", F.col("forecast_date").alias("schedule_date")).crossJoin(task_ids)
+    return rule_ops.neighbour_days(t.known_clean, rule_ops.max_span_days(t.rules))

@@ -69,3 +69,59 @@ def compose(name: str, final: str | None = None) -> str:
     _order(name, seen)
     ctes = ",\n".join(f"{n} AS (\n{_read(n)[0]}\n)" for n in seen)
     return f"WITH {ctes}\n{final or f'SELECT * FROM {name}'}"
+
+
+_DECISION = "park_id, task_id, schedule_date, recommendation, reason"
+
+# Query name -> (relation, final statement over it) for every job that has
+# a reference statement.
+STATEMENTS: dict[str, tuple[str, str | None]] = {
+    "daily_rollup": ("daily_rollup", None),
+    "clean_daily": ("clean_daily", None),
+    "impute_median": ("impute_median", None),
+    "clip_to_bounds": ("clip_to_bounds", None),
+    "find_duplicates": ("find_duplicates", None),
+    "flatten_rules": ("flatten_rules", None),
+    "build_schedule": ("decisions", f"SELECT {_DECISION} FROM decisions"),
+    "decision_audit": (
+        "decisions",
+        f"SELECT {_DECISION}, CAST(phase AS INTEGER) AS phase, position, CAST(offset_days AS INTEGER) AS offset_days, "
+        "rule_field, observed FROM decisions",
+    ),
+    "site_task_day_grid": ("site_task_day_grid", None),
+    "rule_hits": ("rule_hits", "SELECT park_id, forecast_date, task_id, phase, position, holds FROM rule_hits"),
+    "rule_skip_if": (
+        "rule_phase_winners",
+        "SELECT park_id, task_id, schedule_date, position, reason FROM rule_phase_winners WHERE phase = 1",
+    ),
+    "rule_skip_if_recent": (
+        "rule_phase_winners",
+        "SELECT park_id, task_id, schedule_date, position, CAST(k AS INTEGER) AS offset_days, "
+        "'(Past ' || k || 'd) ' || reason AS reason FROM rule_phase_winners WHERE phase = 2",
+    ),
+    "rule_require": (
+        "rule_phase_winners",
+        "SELECT park_id, task_id, schedule_date, position, 'Requirement not met: ' || reason AS reason "
+        "FROM rule_phase_winners WHERE phase = 3",
+    ),
+    "rule_defer_if_upcoming": (
+        "rule_phase_winners",
+        "SELECT park_id, task_id, schedule_date, position, CAST(k AS INTEGER) AS offset_days, "
+        "'(In ' || k || 'd) ' || reason AS reason FROM rule_phase_winners WHERE phase = 4",
+    ),
+    "neighbour_days": ("neighbour_days", None),
+    "hourly_coverage": ("hourly_coverage", None),
+    "run_statistics": ("run_statistics", None),
+    "scan_sites": ("typed_sites", None),
+    "scan_tasks": ("typed_tasks", None),
+    "check_rule_json": (
+        "rule_document_defects",
+        "SELECT task_id, task_name, defect FROM rule_document_defects WHERE defect IS NOT NULL",
+    ),
+}
+
+
+def statement(query: str) -> str:
+    """Reference statement of job ``query`` over views named like the stored tables."""
+    relation, final = STATEMENTS[query]
+    return compose(relation, final)
