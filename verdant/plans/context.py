@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import cleaning, rollup as rollup_ops, rules as rule_ops
+from verdant.sources import checkpoint as checkpoint_src, payloads as payload_src
 from verdant.sources import sites as site_src, tables, tasks as task_src
 from verdant.storage import materialize
 
@@ -48,6 +49,22 @@ class Tables:
     def rules(self) -> DataFrame:
         return rule_ops.flatten_rules(self.tasks_raw)
 
+    # -- landed forecast payloads
+    @cached_property
+    def classified_payloads(self) -> DataFrame:
+        raw = payload_src.distinct_payloads(self.load("forecast_payloads"))
+        return payload_src.classify_payloads(raw, self.known_ids)
+
+    @cached_property
+    def payload_readings(self) -> DataFrame:
+        accepted = self.classified_payloads.filter(F.col("reason").isNull())
+        return payload_src.payload_to_readings(accepted)
+
+    # -- daily checkpoint lines
+    @cached_property
+    def checkpoint_rows(self) -> DataFrame:
+        return checkpoint_src.parse_checkpoint_lines(self.load("daily_checkpoint"))
+
     # -- daily pipeline from the landed hourly feed
     @cached_property
     def readings(self) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cache
 from pathlib import Path
 
 from verdant.config import RULE_KINDS
-from verdant.functions.text import DECIMAL_PATTERN
+from verdant.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, ISO_DATE_PATTERN
 
 _DIR = Path(__file__).with_name("sql")
 
@@ -36,7 +36,13 @@ def _kinds_ok() -> str:
     return "\n  AND ".join(parts)
 
 
-_PLACEHOLDERS = {"{WS}": _WS, "{DECIMAL}": DECIMAL_PATTERN, "{KINDS_OK}": None}
+_PLACEHOLDERS = {
+    "{WS}": _WS,
+    "{DECIMAL}": DECIMAL_PATTERN,
+    "{INTEGER}": INTEGER_PATTERN,
+    "{ISODATE}": ISO_DATE_PATTERN,
+    "{KINDS_OK}": None,
+}
 
 
 @cache
@@ -118,6 +124,16 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
         "rule_document_defects",
         "SELECT task_id, task_name, defect FROM rule_document_defects WHERE defect IS NOT NULL",
     ),
+    "check_payload_shape": (
+        "classified_payloads", "SELECT payload_id, park_id, reason FROM classified_payloads WHERE reason IS NOT NULL"
+    ),
+    "payload_to_readings": ("payload_readings", None),
+    "scan_daily_checkpoint": ("checkpoint_rows", None),
+    "check_types": ("check_types", None),
+    "dedupe_keep_last": ("dedupe_keep_last", None),
+    "scan_archive_payloads": ("archive_observations", None),
+    "irrigation_flag": ("irrigation_flag", None),
+    "sink_daily_checkpoint": ("clean_daily", None),
 }
 
 
