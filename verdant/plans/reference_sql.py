@@ -134,6 +134,21 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "scan_archive_payloads": ("archive_observations", None),
     "irrigation_flag": ("irrigation_flag", None),
     "sink_daily_checkpoint": ("clean_daily", None),
+    "schedule_detail": ("schedule_detail", None),
+    "report_today": ("report_today", None),
+    "report_explorer": ("report_explorer", None),
+    "page_records": ("page_records", None),
+    "status_mix": ("status_mix", None),
+    "status_by_task": ("status_by_task", None),
+    "status_by_day": ("status_by_day", None),
+    "site_summary": ("site_summary", None),
+    "report_overview": ("report_overview", None),
+    "status_counts": ("status_counts", None),
+    "daily_with_site": ("daily_with_site", None),
+    "report_forecast": ("report_forecast", None),
+    "list_sites": ("list_sites", None),
+    "list_tasks": ("list_tasks", None),
+    "default_site": ("default_site", None),
 }
 
 
