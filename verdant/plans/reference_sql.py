@@ -61,27 +61,33 @@ def _read(name: str) -> tuple[str, tuple[str, ...]]:
     return sql, needs
 
 
-def _order(name: str, seen: dict[str, None]) -> None:
+def _order(name: str, seen: dict[str, None], swap: dict[str, str]) -> None:
     if name in seen:
         return
-    for dep in _read(name)[1]:
-        _order(dep, seen)
+    for dep in _read(swap.get(name, name))[1]:
+        _order(dep, seen, swap)
     seen[name] = None
 
 
-def compose(name: str, final: str | None = None) -> str:
-    """One statement computing relation ``name`` (or ``final`` over it)."""
+def compose(name: str, final: str | None = None, swap: dict[str, str] | None = None) -> str:
+    """One statement computing relation ``name`` (or ``final`` over it).
+
+    ``swap`` computes a relation from another file, so that a chain of
+    relations can start from a different input (for example readings from
+    payloads instead of the hourly feed).
+    """
+    swap = swap or {}
     seen: dict[str, None] = {}
-    _order(name, seen)
-    ctes = ",\n".join(f"{n} AS (\n{_read(n)[0]}\n)" for n in seen)
+    _order(name, seen, swap)
+    ctes = ",\n".join(f"{n} AS (\n{_read(swap.get(n, n))[0]}\n)" for n in seen)
     return f"WITH {ctes}\n{final or f'SELECT * FROM {name}'}"
 
 
 _DECISION = "park_id, task_id, schedule_date, recommendation, reason"
 
-# Query name -> (relation, final statement over it) for every job that has
-# a reference statement.
-STATEMENTS: dict[str, tuple[str, str | None]] = {
+# Query name -> (relation, final statement over it[, swapped relations])
+# for every job that has a reference statement.
+STATEMENTS: dict[str, tuple] = {
     "daily_rollup": ("daily_rollup", None),
     "clean_daily": ("clean_daily", None),
     "impute_median": ("impute_median", None),
@@ -149,10 +155,24 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "list_sites": ("list_sites", None),
     "list_tasks": ("list_tasks", None),
     "default_site": ("default_site", None),
+    "check_foreign_keys": ("check_foreign_keys", None),
+    "check_constraints": ("check_constraints", None),
+    "sites_without_data": ("sites_without_data", None),
+    "check_calendar": ("check_calendar", None),
+    "quarantine_orphans": ("quarantine_orphans", None),
+    "reconcile_row_counts": ("reconcile_row_counts", None),
+    "table_census": ("table_census", None),
+    "recover_site_ids": ("recover_site_ids", None),
+    "seed_reference_tables": ("stored_tasks", None),
+    "archive_observation_run": ("flagged_observations", None),
+    "forecast_run": ("decisions", f"SELECT {_DECISION} FROM decisions", {"readings": "payload_readings"}),
+    "extract_transform_run": ("clean_daily", None, {"readings": "payload_readings"}),
+    "load_from_checkpoint": ("decisions", f"SELECT {_DECISION} FROM decisions", {"clean_daily": "checkpoint_daily"}),
+    "refresh_revised_days": ("refreshed_decisions", None, {"known_daily": "merged_known_daily"}),
 }
 
 
 def statement(query: str) -> str:
     """Reference statement of job ``query`` over views named like the stored tables."""
-    relation, final = STATEMENTS[query]
-    return compose(relation, final)
+    relation, final, *swap = STATEMENTS[query]
+    return compose(relation, final, swap[0] if swap else None)

@@ -63,16 +63,15 @@ def archive_observations(payloads: DataFrame) -> DataFrame:
     )
 
 
-def irrigation_flag(observations: DataFrame, min_et0_mm: float = 2.0, max_rain_mm: float = 3.0) -> DataFrame:
+def irrigation_needed(min_et0_mm: float = 2.0, max_rain_mm: float = 3.0) -> F.Column:
     """Whether a day needs irrigation: ET0 at least 2 mm and rain under 3 mm.
 
     SQL three-valued logic: a missing value gives null unless the other
     comparison is already false.
     """
-    return observations.select(
-        "park_id",
-        "observation_date",
-        ((F.col("et0_fao_evapotranspiration") >= min_et0_mm) & (F.col("precipitation_sum") < max_rain_mm)).alias(
-            "irrigation_needed"
-        ),
-    )
+    return (F.col("et0_fao_evapotranspiration") >= min_et0_mm) & (F.col("precipitation_sum") < max_rain_mm)
+
+
+def irrigation_flag(observations: DataFrame) -> DataFrame:
+    """(park_id, observation_date, irrigation_needed) of each observation day."""
+    return observations.select("park_id", "observation_date", irrigation_needed().alias("irrigation_needed"))
