@@ -129,7 +129,8 @@ def metric_value(row: Column, field: Column) -> Column:
 
 
 def compare(actual: Column, operator: Column, threshold: Column) -> Column:
-    """Two-valued comparison: false for null values or an unknown operator."""
+    """Two-valued comparison: false for null or NaN values and for an unknown operator."""
+    actual = F.nanvl(actual, F.lit(None).cast("double"))
     return F.coalesce(
         F.when(operator == "gt", actual > threshold)
         .when(operator == "gte", actual >= threshold)
