@@ -76,10 +76,15 @@ def clip_counts(daily: DataFrame) -> DataFrame:
 def keep_greatest_name(daily: DataFrame) -> DataFrame:
     """One row per (park_id, forecast_date): the one with the greatest park_name.
 
-    ``max`` of a struct led by the name picks that row whole; the aggregate
-    is partial, so only one candidate per task and key crosses the shuffle.
+    ``max`` of a struct led by the name picks that row whole. The rows are
+    hash-partitioned by site first: a site has at most one row per sent
+    name and day, so no partition outgrows its days, and the same
+    partitioning then serves the per-site windows of rule evaluation
+    without a second exchange.
     """
-    picked = daily.groupBy(*SITE_DAY).agg(F.max(F.struct("park_name", *METRIC_NAMES)).alias("_row"))
+    picked = daily.repartition("park_id").groupBy(*SITE_DAY).agg(
+        F.max(F.struct("park_name", *METRIC_NAMES)).alias("_row")
+    )
     return picked.select(*SITE_DAY, "_row.park_name", *[f"_row.{m}" for m in METRIC_NAMES])
 
 

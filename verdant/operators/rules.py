@@ -71,22 +71,21 @@ def flatten_rules(tasks_raw: DataFrame, options: RuleOptions = RuleOptions()) ->
     null, and ``span_days`` (phases 2 and 4 only) is max(1, ceil(hours / 24))
     with 24 hours when the span is absent or null.
     """
-    docs = tasks_raw.select(
-        F.col("task_id").cast("int").alias("task_id"),
-        F.when(rule_document_defect("weather_constraints").isNull(),
-               parse_rule_document("weather_constraints")).alias("doc"),
-    ).filter(F.col("doc").isNotNull())
-
-    parts = []
-    for idx, kind in enumerate(RULE_KINDS):
-        phase = idx + 1
-        items = F.try_variant_get(F.col("doc"), f"$.{kind}", "array<variant>")
-        parts.append(
-            docs.select("task_id", F.lit(phase).alias("phase"), F.posexplode(items).alias("position", "rule"))
+    docs = (
+        tasks_raw.select(
+            F.col("task_id").cast("int").alias("task_id"),
+            parse_rule_document("weather_constraints").alias("doc"),
+            rule_document_defect("weather_constraints").alias("defect"),
         )
-    flat = parts[0]
-    for p in parts[1:]:
-        flat = flat.unionByName(p)
+        .filter(F.col("defect").isNull() & F.col("doc").isNotNull())
+    )
+    kinds = F.array(*[
+        F.struct(F.lit(i + 1).alias("phase"), F.try_variant_get(F.col("doc"), f"$.{kind}", "array<variant>").alias("items"))
+        for i, kind in enumerate(RULE_KINDS)
+    ])
+    flat = docs.select("task_id", F.inline(kinds)).select(
+        "task_id", "phase", F.posexplode("items").alias("position", "rule")
+    )
 
     rule = F.col("rule")
     hours = F.when(
@@ -201,20 +200,32 @@ def _task_sets_literal(rows) -> Column:
     return F.array(*items).cast(f"array<struct<task_id:int,rules:{RULES_TYPE}>>")
 
 
+def inline_rule_sets(task_sets: DataFrame, max_inline: int = MAX_INLINE_TASKS):
+    """The task rule sets as driver rows when there are at most ``max_inline`` tasks, else None.
+
+    At most ``max_inline + 1`` rows are ever fetched, so the size is checked
+    by the same action that brings the rows.
+    """
+    rows = task_sets.limit(max_inline + 1).collect()
+    return rows if len(rows) <= max_inline else None
+
+
 def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, max_inline: int = MAX_INLINE_TASKS,
-                    tasks_per_bucket: int = TASKS_PER_BUCKET) -> DataFrame:
+                    tasks_per_bucket: int = TASKS_PER_BUCKET, inlined=None) -> DataFrame:
     """Every row of ``rows`` once with every row of ``task_sets`` (task_id, rules).
 
-    The task list is counted first. Up to ``max_inline`` tasks it is carried
-    as one literal array that each row expands, so no join or shuffle is
-    needed. A longer list is paired by a replicated equi-join: tasks are
-    hashed into buckets, each row is repeated once per bucket, and both
-    sides are salted so the join spreads over many partitions.
+    Up to ``max_inline`` tasks the list is carried as one literal array that
+    each row expands, so no join or shuffle is needed (``inlined`` passes
+    rows already fetched by :func:`inline_rule_sets`). A longer list is
+    paired by a replicated equi-join: tasks are hashed into buckets, each
+    row is repeated once per bucket, and both sides are salted so the join
+    spreads over many partitions.
     """
+    if inlined is None:
+        inlined = inline_rule_sets(task_sets, max_inline)
+    if inlined is not None:
+        return rows.select("*", F.inline(_task_sets_literal(inlined)))
     n = task_sets.count()
-    if n <= max_inline:
-        literal = _task_sets_literal(task_sets.collect())
-        return rows.select("*", F.inline(literal))
     buckets = -(-n // tasks_per_bucket)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     left = rows.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).withColumn(
@@ -333,9 +344,14 @@ def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options:
     ``daily`` holds one row per (park_id, forecast_date) with the four
     metrics; every task of ``tasks_raw`` is decided for every row.
     """
-    k = max_span_days(rules)
+    sets = task_rule_sets(tasks_raw, rules)
+    inlined = inline_rule_sets(sets)
+    if inlined is not None:
+        k = max((r["span_days"] or 0 for t in inlined for r in t["rules"]), default=0)
+    else:
+        k = max_span_days(rules)
     rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), k)
-    grid = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules))
+    grid = pair_with_tasks(rows, sets, inlined=inlined)
     decided = grid.withColumn("_win", winning_candidate(options))
     cols = [
         F.col("park_id").cast("bigint").alias("park_id"),
