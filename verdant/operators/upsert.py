@@ -88,7 +88,7 @@ def merge_schedule(stored: DataFrame, batch: DataFrame, run_time: Column, larges
     )
 
 
-def _overwrite_dates(store: Store, name: str, merged: DataFrame) -> None:
+def stage_and_overwrite_dates(store: Store, name: str, merged: DataFrame) -> None:
     """Stage ``merged`` and use it to replace exactly its date partitions of table ``name``."""
     spark = store.spark
     date_column = PARTITIONS[name]
@@ -119,7 +119,7 @@ def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None =
     stored = store.read("weather_forecast")
     merged = merge_daily(_touched(stored, batch, "forecast_date"), batch, _run_time(run_time),
                          _largest_id(stored, "forecast_id"))
-    _overwrite_dates(store, "weather_forecast", merged)
+    stage_and_overwrite_dates(store, "weather_forecast", merged)
 
 
 def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
@@ -127,7 +127,7 @@ def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None
     stored = store.read("maintenance_schedule")
     merged = merge_schedule(_touched(stored, batch, "schedule_date"), batch, _run_time(run_time),
                             _largest_id(stored, "schedule_id"))
-    _overwrite_dates(store, "maintenance_schedule", merged)
+    stage_and_overwrite_dates(store, "maintenance_schedule", merged)
 
 
 def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> None:
@@ -135,7 +135,7 @@ def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> No
     stored = store.read(name)
     date_column = PARTITIONS[name]
     merged = upsert_by_key(_touched(stored, batch, date_column), batch.select(*stored.columns), key)
-    _overwrite_dates(store, name, merged)
+    stage_and_overwrite_dates(store, name, merged)
 
 
 def replace_table(store: Store, name: str, rows: DataFrame) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.config import METRIC_NAMES
-from verdant.operators import cleaning, quality, rollup as rollup_ops, rules as rule_ops, upsert
+from verdant.operators import cleaning, quality, refresh, rollup as rollup_ops, rules as rule_ops, upsert
 from verdant.operators.upsert import DAILY_KEY, SCHEDULE_KEY
 from verdant.sources import archive, checkpoint, payloads, sites as site_src, tables
 from verdant.functions.text import parse_truncated_int, strip_text
@@ -189,35 +189,6 @@ def load_from_checkpoint(spark: SparkSession, base: str, store_root: str | None
 
 # ------------------------------------------------------------------ incremental refresh
 
-def revised_band(revised: DataFrame, before: int, after: int) -> DataFrame:
-    """Site-days from ``before`` days before to ``after`` days after some revised day of the site."""
-    offsets = F.sequence(F.lit(-before), F.lit(after))
-    return revised.select("park_id", F.explode(offsets).alias("_o"), "forecast_date").select(
-        "park_id", F.date_add("forecast_date", F.col("_o")).alias("forecast_date")
-    ).distinct()
-
-
-def refresh_decisions(merged: DataFrame, revised: DataFrame, known: DataFrame, tasks_raw: DataFrame,
-                      rules: DataFrame) -> DataFrame:
-    """Decisions of every site-day a revision can change, from the merged daily table.
-
-    A decision on day X reads days X - B .. X + A (B the longest look-back,
-    A the longest look-ahead), so a revised day R changes decisions on
-    R - A .. R + B, which in turn read R - A - B .. R + A + B. Only those
-    rows are evaluated.
-    """
-    a = rule_ops.max_span_days(rules.filter(F.col("phase") == rule_ops.PHASE_DEFER))
-    b = rule_ops.max_span_days(rules.filter(F.col("phase") == rule_ops.PHASE_RECENT))
-    keys = revised.select("park_id", "forecast_date")
-    band = revised_band(keys, a, b)
-    context = merged.join(revised_band(keys, a + b, a + b), ["park_id", "forecast_date"], "left_semi").join(
-        known, "park_id", "left_semi"
-    )
-    decided = rule_ops.evaluate(context, tasks_raw, rules)
-    return decided.join(band.withColumnRenamed("forecast_date", "schedule_date"), ["park_id", "schedule_date"],
-                        "left_semi")
-
-
 def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None = None,
                          run_time: dt.datetime | None = None) -> DataFrame:
     """Merge the run's daily rows into the stored daily table and recompute only affected decisions."""
@@ -226,7 +197,7 @@ def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None
     revised = materialize(t.clean)
     upsert.upsert_daily(store, revised, run_time)
     merged = store.read("weather_forecast").select("park_id", "forecast_date", *METRIC_NAMES)
-    decisions = materialize(refresh_decisions(merged, revised, t.known_ids, t.tasks_raw, t.rules))
+    decisions = materialize(refresh.refresh_decisions(merged, revised, t.known_ids, t.tasks_raw, t.rules))
     upsert.upsert_schedule(store, decisions, run_time)
     return decisions
 

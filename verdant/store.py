@@ -23,6 +23,10 @@ SCHEMAS = {
     "weather_forecast": f"forecast_id bigint, park_id bigint, forecast_date date, {_METRICS}, created_at timestamp",
     "maintenance_schedule": "schedule_id bigint, park_id bigint, task_id int, schedule_date date, "
                             "recommendation string, reason string, created_at timestamp",
+    "daily_partial": "park_id bigint, park_name string, forecast_date date, "
+                     + ", ".join(f"{m}_sum double, {m}_n bigint" for m in METRIC_NAMES)
+                     + ", applied_batch bigint",
+    "fill_value": "metric string, fill_value double",
     "daily_observation": "park_id bigint, observation_date date, soil_moisture_0_to_1cm double, "
                          "soil_temperature_0cm double, precipitation_sum double, temperature_2m_max double, "
                          "temperature_2m_min double, et0_fao_evapotranspiration double, payload_id bigint, "
@@ -34,6 +38,7 @@ PARTITIONS = {
     "weather_forecast": "forecast_date",
     "maintenance_schedule": "schedule_date",
     "daily_observation": "observation_date",
+    "daily_partial": "forecast_date",
 }
 
 # The tables every run needs; others are created by the jobs that use them.
