@@ -178,3 +178,11 @@ def test_flatten_rules_defaults(spark):
     assert rows[(1, 0)].reason == "Condition met: skip_if" and rows[(1, 0)].span_days is None
     assert rows[(2, 0)].reason == "Condition met: skip_if_recent" and rows[(2, 0)].span_days == 1
     assert rows[(4, 0)].reason == "" and rows[(4, 0)].span_days == 3
+
+
+def test_day_spans_option_keeps_hour_spans_without_day_keys(spark):
+    doc = {"defer_if_upcoming": [rule("precipitation", "gt", 0.5, "storm", lookahead_hours=48)]}
+    tasks = task_table(spark, [doc])
+    opts = R.RuleOptions(day_spans=True)
+    out = R.evaluate(daily_rows(spark, changes={2: {"precipitation": 1.0}}), tasks, R.flatten_rules(tasks, opts), opts)
+    assert decision_on(out) == ("deferred", "(In 2d) storm")

@@ -100,7 +100,8 @@ def flatten_rules(tasks_raw: DataFrame, options: RuleOptions = RuleOptions()) ->
             F.schema_of_variant(days).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"),
             F.try_variant_get(days, "$", "double"),
         )
-        span = F.coalesce(F.greatest(F.lit(1), F.floor(day_number)).cast("int"), span)
+        # greatest() skips nulls, so an absent day span must be tested first.
+        span = F.when(day_number.isNotNull(), F.greatest(F.lit(1), F.floor(day_number)).cast("int")).otherwise(span)
     default_reason = F.element_at(
         F.create_map(*[x for i, k in enumerate(RULE_KINDS) for x in (F.lit(i + 1), F.lit(DEFAULT_REASONS[k]))]),
         F.col("phase"),

@@ -169,6 +169,13 @@ STATEMENTS: dict[str, tuple] = {
     "extract_transform_run": ("clean_daily", None, {"readings": "payload_readings"}),
     "load_from_checkpoint": ("decisions", f"SELECT {_DECISION} FROM decisions", {"clean_daily": "checkpoint_daily"}),
     "refresh_revised_days": ("refreshed_decisions", None, {"known_daily": "merged_known_daily"}),
+    "build_schedule_day_spans": (
+        "decisions", f"SELECT {_DECISION} FROM decisions", {"flatten_rules": "flatten_rules_day_spans"}
+    ),
+    "build_schedule_ignore_missing": (
+        "decisions", f"SELECT {_DECISION} FROM decisions",
+        {"filled_daily": "unfilled_daily", "rule_candidates": "rule_candidates_ignore_missing"},
+    ),
 }
 
 
