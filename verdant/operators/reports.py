@@ -200,3 +200,22 @@ def report_forecast(daily: DataFrame, sites: DataFrame, park_id: int, guides: di
     )
     return long.withColumn("guides", F.element_at(guide_map, F.col("metric")))
 
+
+
+def next_recommended_day(star: DataFrame) -> DataFrame:
+    """Per (park_id, task_id): the earliest schedule_date whose status is exactly recommended."""
+    return star.filter(F.col("recommendation") == F.lit("recommended")).groupBy("park_id", "task_id").agg(
+        F.min("schedule_date").alias("next_date")
+    )
+
+
+def decision_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored rows (repeats included) whose key has a fresh decision with another status or reason."""
+    key = ["park_id", "task_id", "schedule_date"]
+    new = fresh.select(*key, F.col("recommendation").alias("new_recommendation"), F.col("reason").alias("new_reason"))
+    joined = stored.select("schedule_id", *key, F.col("recommendation").alias("old_recommendation"),
+                           F.col("reason").alias("old_reason")).join(new, key)
+    return joined.filter(
+        ~F.col("old_recommendation").eqNullSafe(F.col("new_recommendation"))
+        | ~F.col("old_reason").eqNullSafe(F.col("new_reason"))
+    )

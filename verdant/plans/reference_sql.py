@@ -169,6 +169,33 @@ STATEMENTS: dict[str, tuple] = {
     "extract_transform_run": ("clean_daily", None, {"readings": "payload_readings"}),
     "load_from_checkpoint": ("decisions", f"SELECT {_DECISION} FROM decisions", {"clean_daily": "checkpoint_daily"}),
     "refresh_revised_days": ("refreshed_decisions", None, {"known_daily": "merged_known_daily"}),
+    "rejected_sites": (
+        "known_sites",
+        "SELECT park_id, regexp_replace(name, '^{WS}+|{WS}+$', '', 'g') AS name, latitude, longitude, "
+        "'coordinates_do_not_parse' AS reason FROM park_sites WHERE park_id NOT IN (SELECT park_id FROM known_sites)",
+    ),
+    "rejected_checkpoint_lines": ("rejected_checkpoint_lines", None),
+    "rejected_archive_payloads": ("rejected_archive_payloads", None),
+    "today_headline": (
+        "decision_star",
+        "SELECT count(*) AS total, count(*) FILTER (WHERE recommendation = 'recommended') AS recommended, "
+        "count(*) FILTER (WHERE recommendation = 'deferred') AS deferred, "
+        "count(*) FILTER (WHERE recommendation = 'skipped') AS skipped "
+        "FROM decision_star WHERE schedule_date = DATE '2025-03-15'",
+    ),
+    "next_recommended_day": (
+        "decision_star",
+        "SELECT park_id, task_id, min(schedule_date) AS next_date FROM decision_star "
+        "WHERE recommendation = 'recommended' AND schedule_date >= DATE '2025-03-15' GROUP BY park_id, task_id",
+    ),
+    "decision_changes": (
+        "decisions",
+        "SELECT m.schedule_id, m.park_id, m.task_id, m.schedule_date, m.recommendation AS old_recommendation, "
+        "m.reason AS old_reason, d.recommendation AS new_recommendation, d.reason AS new_reason "
+        "FROM maintenance_schedule m JOIN decisions d ON d.park_id = m.park_id AND d.task_id = m.task_id "
+        "AND d.schedule_date = m.schedule_date "
+        "WHERE m.recommendation IS DISTINCT FROM d.recommendation OR m.reason IS DISTINCT FROM d.reason",
+    ),
     "build_schedule_day_spans": (
         "decisions", f"SELECT {_DECISION} FROM decisions", {"flatten_rules": "flatten_rules_day_spans"}
     ),
@@ -182,4 +209,6 @@ STATEMENTS: dict[str, tuple] = {
 def statement(query: str) -> str:
     """Reference statement of job ``query`` over views named like the stored tables."""
     relation, final, *swap = STATEMENTS[query]
+    if final:
+        final = final.replace("{WS}", _WS)
     return compose(relation, final, swap[0] if swap else None)

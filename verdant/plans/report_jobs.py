@@ -138,3 +138,15 @@ def default_site(spark: SparkSession, base: str) -> DataFrame:
     """The first site by name (then id): the forecast page's default selection."""
     t = Tables(spark, base)
     return t.sites.orderBy("name", "park_id").limit(1).select("park_id", "name")
+
+
+def next_recommended_day(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per site and task: the first stored day on or after as_of when the task is recommended."""
+    t = Tables(spark, base)
+    return reports.next_recommended_day(_star(t, as_of, None))
+
+
+def decision_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Stored decisions whose status or reason differs from a fresh run for the same key."""
+    t = Tables(spark, base)
+    return reports.decision_changes(t.load("maintenance_schedule"), t.decisions())
