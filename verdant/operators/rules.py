@@ -338,22 +338,137 @@ def decision_columns(win: Column) -> list[Column]:
     return [recommendation.alias("recommendation"), text.alias("reason")]
 
 
+CANDIDATE_TYPE = "struct<phase:int,position:int,field:string,reason:string,hit:struct<k:int,v:double>>"
+
+# Rule sets with at most this many rules are compiled into plain column
+# expressions (whole-stage code generation); larger ones are evaluated by
+# higher-order functions over each task's rule array.
+MAX_COMPILED_RULES = 400
+
+_COMPARATORS = {"gt": ">", "gte": ">=", "lt": "<", "lte": "<=", "eq": "="}
+
+
+def _sql_text(value) -> str:
+    """A Spark SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(value) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _hit_sql(field, operator, value) -> str:
+    """Whether the row's metric compares true; false for an unknown field, operator, null or NaN."""
+    if field not in METRIC_NAMES or operator not in _COMPARATORS or value is None:
+        return "false"
+    return f"coalesce(nanvl({field}, CAST(NULL AS DOUBLE)) {_COMPARATORS[operator]} {_sql_double(value)}, false)"
+
+
+def _observed_sql(field) -> str:
+    return field if field in METRIC_NAMES else "CAST(NULL AS DOUBLE)"
+
+
+def _candidate_sql(r, k: str, v: str) -> str:
+    return (
+        f"named_struct('phase', {int(r['phase'])}, 'position', {int(r['position'])}, "
+        f"'field', {_sql_text(r['field'])}, 'reason', {_sql_text(r['reason'])}, "
+        f"'hit', named_struct('k', CAST({k} AS INT), 'v', CAST({v} AS DOUBLE)))"
+    )
+
+
+def _compiled_decisions(daily: DataFrame, inlined, options: RuleOptions) -> DataFrame:
+    """One row per daily row and task with ``_win``, the first firing candidate, from compiled expressions.
+
+    Each distinct comparison becomes one boolean column and each distinct
+    look-back or look-ahead (comparison, span) one range-window column that
+    finds the nearest firing day, so the work per row does not depend on
+    how many tasks share a rule. Every task's decision is a ``coalesce`` of
+    its rules' candidates in (phase, position) order. The expressions are
+    generated as SQL text, so building the plan costs a few calls whatever
+    the number of rules.
+    """
+    hits: dict[tuple, str] = {}
+    windows: dict[tuple, str] = {}
+    for t in inlined:
+        for r in t["rules"]:
+            cond = (r["field"], r["operator"], r["value"])
+            hits.setdefault(cond, f"_h{len(hits)}")
+    rows = daily.selectExpr(
+        "park_id", "forecast_date", *METRIC_NAMES, "unix_date(forecast_date) AS _day",
+        *[f"{_hit_sql(*cond)} AS {name}" for cond, name in hits.items()],
+    )
+    spans = []
+    for t in inlined:
+        for r in t["rules"]:
+            if r["phase"] not in (PHASE_RECENT, PHASE_DEFER):
+                continue
+            cond = (r["field"], r["operator"], r["value"])
+            key = (cond, r["phase"], int(r["span_days"] or 1))
+            if key in windows:
+                continue
+            windows[key] = f"_w{len(windows)}"
+            n = key[2]
+            marked = f"CASE WHEN {hits[cond]} THEN named_struct('d', _day, 'v', {_observed_sql(r['field'])}) END"
+            if r["phase"] == PHASE_RECENT:
+                frame, agg = f"RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING", "max"
+            else:
+                frame, agg = f"RANGE BETWEEN 1 FOLLOWING AND {n} FOLLOWING", "min"
+            spans.append(f"{agg}({marked}) OVER (PARTITION BY park_id ORDER BY _day {frame}) AS {windows[key]}")
+    if spans:
+        rows = rows.selectExpr("*", *spans)
+    decisions = []
+    for t in inlined:
+        candidates = []
+        for r in sorted(t["rules"], key=lambda x: (x["phase"], x["position"])):
+            cond = (r["field"], r["operator"], r["value"])
+            hit, here = hits[cond], _observed_sql(r["field"])
+            if r["phase"] == PHASE_SKIP_IF:
+                candidates.append(f"CASE WHEN {hit} THEN {_candidate_sql(r, '0', here)} END")
+            elif r["phase"] == PHASE_REQUIRE:
+                fails = f"({here} IS NOT NULL AND NOT {hit})" if options.ignore_missing else f"NOT {hit}"
+                candidates.append(f"CASE WHEN {fails} THEN {_candidate_sql(r, '0', here)} END")
+            else:
+                found = windows[(cond, r["phase"], int(r["span_days"] or 1))]
+                k = f"_day - {found}.d" if r["phase"] == PHASE_RECENT else f"{found}.d - _day"
+                candidates.append(f"CASE WHEN {found} IS NOT NULL THEN {_candidate_sql(r, k, f'{found}.v')} END")
+        if not candidates:
+            win = "NULL"
+        elif len(candidates) == 1:
+            win = candidates[0]
+        else:
+            win = f"coalesce({', '.join(candidates)})"
+        decisions.append(f"named_struct('task_id', {int(t['task_id'])}, '_win', CAST({win} AS {CANDIDATE_TYPE}))")
+    return rows.selectExpr("park_id", "forecast_date", f"inline(array({', '.join(decisions)}))")
+
+
 def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options: RuleOptions = RuleOptions(),
              audit: bool = False) -> DataFrame:
     """Decisions for every daily row and task.
 
     ``daily`` holds one row per (park_id, forecast_date) with the four
-    metrics; every task of ``tasks_raw`` is decided for every row.
+    metrics; every task of ``tasks_raw`` is decided for every row. Small
+    rule sets are compiled into column expressions; large ones are
+    evaluated per task with higher-order functions over the rule arrays.
     """
     sets = task_rule_sets(tasks_raw, rules)
     inlined = inline_rule_sets(sets)
-    if inlined is not None:
-        k = max((r["span_days"] or 0 for t in inlined for r in t["rules"]), default=0)
+    n_rules = sum(len(t["rules"]) for t in inlined) if inlined is not None else None
+    if inlined is not None and n_rules <= MAX_COMPILED_RULES:
+        decided = _compiled_decisions(daily, inlined, options)
     else:
-        k = max_span_days(rules)
-    rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), k)
-    grid = pair_with_tasks(rows, sets, inlined=inlined)
-    decided = grid.withColumn("_win", winning_candidate(options))
+        if inlined is not None:
+            k = max((r["span_days"] or 0 for t in inlined for r in t["rules"]), default=0)
+        else:
+            k = max_span_days(rules)
+        rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), k)
+        grid = pair_with_tasks(rows, sets, inlined=inlined)
+        decided = grid.withColumn("_win", winning_candidate(options))
+    return _decision_output(decided, audit)
+
+
+def _decision_output(decided: DataFrame, audit: bool) -> DataFrame:
     cols = [
         F.col("park_id").cast("bigint").alias("park_id"),
         F.col("task_id").cast("int").alias("task_id"),
