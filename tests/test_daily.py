@@ -84,6 +84,20 @@ def test_exact_median_matches_spark_median_on_many_values(spark):
     assert abs(ours["x"] - ref["x"]) < 1e-12 and abs(ours["y"] - ref["y"]) < 1e-12
 
 
+def test_exact_median_narrows_until_the_gathered_values_are_few(spark):
+    df = spark.range(0, 30001).select(
+        (F.sin(F.col("id")) * 1000).alias("x"),
+        F.when(F.col("id") % 3 == 0, None).otherwise((F.col("id") % 101).cast("double")).alias("y"),
+        (F.col("id") * 0.5).alias("z"),
+    )
+    from verdant.operators.median import exact_medians
+
+    ours = exact_medians(df, ["x", "y", "z"], accuracy=50, max_gather=40)
+    ref = df.agg(*[F.median(c).alias(c) for c in ("x", "y", "z")]).first()
+    for c in ("x", "y", "z"):
+        assert abs(ours[c] - ref[c]) < 1e-9
+
+
 def test_all_null_metric_has_no_fill(spark):
     fills = cleaning.median_fill_values(_daily(spark, [None, None]))
     assert fills["soil_moisture_0_to_1cm"] is None

@@ -1,12 +1,14 @@
 """Exact and approximate medians of many columns without gathering a column.
 
-Spark's exact ``median`` keeps every distinct value of a group in one
-task. ``exact_medians`` instead brackets the middle ranks with a
-quantile sketch and then counts and gathers only the values strictly
-inside the bracket, whose number is bounded by the sketch's rank error
-(about ``4 n / accuracy``). Both passes are ordinary partial aggregates.
-A bracket that misses the middle ranks (the sketch's bound failed) falls
-back to Spark's exact median, so the result is always exact.
+Spark's exact ``median`` keeps every value of a group in one task.
+``exact_medians`` instead brackets the middle ranks with a quantile sketch,
+counts the values below, at and above the bracket ends, and narrows the
+bracket with further sketches over the values inside it until at most
+``MAX_GATHER`` values remain; only those are gathered. Every pass is an
+ordinary partial aggregate, and the gathered set has a fixed bound
+whatever the table size. If a sketch's rank bound fails, the bracket is
+widened to the whole value range and narrowing continues, so the result is
+always exact.
 """
 
 from __future__ import annotations
@@ -15,6 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
+# Most values gathered to finish one column's median.
+MAX_GATHER = 50_000
+# Narrowing passes before the values of a stubborn bracket are gathered anyway
+# (only reached when very many distinct values share a tiny range).
+MAX_PASSES = 8
 
 
 def _middle_ranks(n: int) -> tuple[int, int]:
@@ -22,64 +29,101 @@ def _middle_ranks(n: int) -> tuple[int, int]:
     return (n + 1) // 2, n // 2 + 1
 
 
-def exact_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
-    """Exact median of the non-null values of each column (null when none)."""
-    if not columns:
-        return {}
-    eps = 2.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    first = df.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(c, [lo_q, hi_q], accuracy).alias(f"q_{i}") for i, c in enumerate(columns)],
-    ).first()
-
-    second_aggs = []
-    brackets = {}
-    for i, c in enumerate(columns):
-        n = first[f"n_{i}"]
-        if not n:
-            continue
-        lo, hi = first[f"q_{i}"]
-        brackets[c] = (n, lo, hi)
+def _bracket_counts(df: DataFrame, brackets: dict[str, tuple[float, float]]) -> dict:
+    aggs = []
+    for i, (c, (lo, hi)) in enumerate(brackets.items()):
         col = F.col(c)
-        second_aggs += [
+        aggs += [
             F.count_if(col < lo).alias(f"lt_lo_{i}"),
             F.count_if(col <= lo).alias(f"le_lo_{i}"),
             F.count_if(col < hi).alias(f"lt_hi_{i}"),
             F.count_if(col <= hi).alias(f"le_hi_{i}"),
-            F.array_sort(F.collect_list(F.when((col > lo) & (col < hi), col))).alias(f"in_{i}"),
         ]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"lt_lo_{i}"], row[f"le_lo_{i}"], row[f"lt_hi_{i}"], row[f"le_hi_{i}"])
+            for i, c in enumerate(brackets)}
+
+
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCURACY,
+                  max_gather: int = MAX_GATHER) -> dict[str, float | None]:
+    """Exact median of the non-null values of each column (null when none)."""
     result: dict[str, float | None] = {c: None for c in columns}
-    if not second_aggs:
+    if not columns:
         return result
-    second = df.agg(*second_aggs).first()
-
-    fallback = []
-    for i, c in enumerate(columns):
-        if c not in brackets:
-            continue
-        n, lo, hi = brackets[c]
-        lt_lo, le_lo = second[f"lt_lo_{i}"], second[f"le_lo_{i}"]
-        lt_hi, le_hi = second[f"lt_hi_{i}"], second[f"le_hi_{i}"]
-        inside = second[f"in_{i}"]
-        r1, r2 = _middle_ranks(n)
-        if not (lt_lo < r1 and le_hi >= r2):
-            fallback.append(c)
-            continue
+    eps = 2.0 / accuracy
+    first = df.agg(
+        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+        *[F.min(c).alias(f"min_{i}") for i, c in enumerate(columns)],
+        *[F.max(c).alias(f"max_{i}") for i, c in enumerate(columns)],
+        *[F.percentile_approx(c, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias(f"q_{i}")
+          for i, c in enumerate(columns)],
+    ).first()
+    sizes = {c: first[f"n_{i}"] for i, c in enumerate(columns) if first[f"n_{i}"]}
+    full = {c: (first[f"min_{i}"], first[f"max_{i}"]) for i, c in enumerate(columns)}
+    brackets = {c: tuple(first[f"q_{i}"]) for i, c in enumerate(columns) if c in sizes}
+    passes = 0
+    stubborn = []
+    while brackets:
+        passes += 1
+        counts = _bracket_counts(df, brackets)
+        gather, narrow = {}, {}
+        for c, (lo, hi) in brackets.items():
+            lt_lo, le_lo, lt_hi, le_hi = counts[c]
+            r1, r2 = _middle_ranks(sizes[c])
+            if not (lt_lo < r1 and le_hi >= r2):
+                if passes >= MAX_PASSES:
+                    stubborn.append(c)
+                else:
+                    # The sketch's bound failed; restart from the whole range.
+                    brackets[c] = full[c]
+                    narrow[c] = None
+                continue
+            inside = lt_hi - le_lo
+            if inside <= max_gather or passes >= MAX_PASSES:
+                gather[c] = (lo, hi, le_lo, lt_hi)
+            else:
+                # Ranks of the middle values among the values strictly inside.
+                narrow[c] = ((r1 - le_lo) / inside, (r2 - le_lo) / inside)
+        if gather:
+            lists = df.agg(*[
+                F.array_sort(F.collect_list(F.when((F.col(c) > lo) & (F.col(c) < hi), F.col(c)))).alias(f"g_{i}")
+                for i, (c, (lo, hi, _, _)) in enumerate(gather.items())
+            ]).first()
+            for i, (c, (lo, hi, le_lo, lt_hi)) in enumerate(gather.items()):
+                values = lists[f"g_{i}"]
 
-        def value_at(r: int) -> float:
-            if r <= le_lo:
-                return lo
-            if r > lt_hi:
-                return hi
-            return inside[r - le_lo - 1]
+                def value_at(r: int) -> float:
+                    if r <= le_lo:
+                        return lo
+                    if r > lt_hi:
+                        return hi
+                    return values[r - le_lo - 1]
 
-        a, b = value_at(r1), value_at(r2)
-        result[c] = a + (b - a) * 0.5
-    if fallback:
-        row = df.agg(*[F.median(c).alias(c) for c in fallback]).first()
-        for c in fallback:
-            result[c] = row[c]
+                r1, r2 = _middle_ranks(sizes[c])
+                a, b = value_at(r1), value_at(r2)
+                result[c] = a + (b - a) * 0.5
+                del brackets[c]
+        for c in stubborn:
+            brackets.pop(c, None)
+        targets = {c: q for c, q in narrow.items() if q is not None}
+        if targets:
+            rows = df.agg(*[
+                F.percentile_approx(
+                    F.when((F.col(c) > brackets[c][0]) & (F.col(c) < brackets[c][1]), F.col(c)),
+                    [max(0.0, q1 - eps), min(1.0, q2 + eps)], accuracy,
+                ).alias(f"q_{i}")
+                for i, (c, (q1, q2)) in enumerate(targets.items())
+            ]).first()
+            for i, c in enumerate(targets):
+                lo, hi = rows[f"q_{i}"]
+                old_lo, old_hi = brackets[c]
+                # Stay inside the old bracket: its ends are exact rank markers.
+                brackets[c] = (max(lo, old_lo), min(hi, old_hi))
+    if stubborn:
+        # Repeated sketch failures (not expected in practice): Spark's exact median.
+        row = df.agg(*[F.median(c).alias(f"m_{i}") for i, c in enumerate(stubborn)]).first()
+        for i, c in enumerate(stubborn):
+            result[c] = row[f"m_{i}"]
     return result
 
 
