@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from verdant.functions import labels
 from verdant.operators import ordering, reports
 
 STAR_SCHEMA = "schedule_id bigint, park_id bigint, task_id int, schedule_date date, recommendation string, " \
@@ -38,7 +39,26 @@ def test_odd_statuses_count_only_in_totals(spark):
 
 def test_area_label(spark):
     df = spark.createDataFrame([(2345678,), (None,), (-1234,), (0,)], "area_size int")
-    assert [r.a for r in df.select(reports.area_label().alias("a")).collect()] == ["2,345,678", "—", "-1,234", "0"]
+    assert [r.a for r in df.select(labels.area_label().alias("a")).collect()] == ["2,345,678", "—", "-1,234", "0"]
+
+
+def test_display_labels(spark):
+    df = spark.createDataFrame([("deferred", "Oak Park", "Mowing", "turf", dt.date(2025, 3, 9), 0.12345)],
+                               "recommendation string, park_name string, task_name string, category string, "
+                               "schedule_date date, v double")
+    row = df.select(labels.status_label().alias("s"), labels.site_label().alias("n"), labels.task_label().alias("t"),
+                    labels.day_label().alias("d"), labels.metric_label("v", 3).alias("m")).first()
+    assert tuple(row) == ("Deferred", "OAK PARK", "Mowing · turf", "Mar 09", "0.123")
+
+
+def test_sql_with_named_parameters(spark, small_dir):
+    from verdant.sources import tables
+
+    out = tables.query(spark, small_dir, "SELECT count(*) AS n FROM maintenance_schedule WHERE schedule_date = :d",
+                       {"d": dt.date(2025, 3, 15)}, names=["maintenance_schedule"]).first()
+    direct = tables.load(spark, small_dir, "maintenance_schedule").filter(
+        F.col("schedule_date") == F.lit(dt.date(2025, 3, 15))).count()
+    assert out.n == direct
 
 
 def test_optional_filters(spark):

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.config import CHART_GUIDES, FAVORABLE_REASON, METRIC_NAMES, MISSING_AREA_LABEL, STATUSES
+from verdant.config import CHART_GUIDES, FAVORABLE_REASON, METRIC_NAMES, STATUSES
+from verdant.functions.labels import area_label
 from verdant.functions.text import strip_text
 
 
@@ -136,12 +137,6 @@ def status_mix(star: DataFrame) -> DataFrame:
     )
 
 
-def area_label(area: Column | str = "area_size") -> Column:
-    """Area with comma thousands separators and no decimals, or a dash when missing."""
-    area = F.col(area) if isinstance(area, str) else area
-    return F.coalesce(F.format_number(area, 0), F.lit(MISSING_AREA_LABEL))
-
-
 def site_status_counts(star: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site with its decision counts (total and per status), zeros when it has none.
 
@@ -180,12 +175,14 @@ def report_overview(star: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def daily_with_site(daily: DataFrame, sites: DataFrame, park_id: int | None = None) -> DataFrame:
-    """Stored daily rows with their site name, for one site (any id, 0 included) or all."""
+def daily_with_site(daily: DataFrame, sites: DataFrame, park_id: int | None = None,
+                    park_name: str | None = None) -> DataFrame:
+    """Stored daily rows with their site name, for one site (by any id, 0 included, or by name) or all."""
     rows = daily if park_id is None else daily.filter(F.col("park_id") == F.lit(park_id))
-    return rows.join(sites.select("park_id", F.col("name").alias("park_name")), "park_id").select(
-        "park_id", "park_name", "forecast_date", *METRIC_NAMES
-    )
+    names = sites.select("park_id", F.col("name").alias("park_name"))
+    if park_name is not None:
+        names = names.filter(F.col("park_name") == F.lit(park_name))
+    return rows.join(names, "park_id").select("park_id", "park_name", "forecast_date", *METRIC_NAMES)
 
 
 def report_forecast(daily: DataFrame, sites: DataFrame, park_id: int, guides: dict | None = None) -> DataFrame:
