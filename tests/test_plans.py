@@ -37,3 +37,16 @@ def test_rollup_reads_only_needed_columns(spark, small_dir):
 def test_page_is_a_top_k(spark, small_dir):
     plan = plan_text(report_jobs.page_records(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_upsert_reads_only_touched_date_partitions(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from verdant.operators import upsert
+    from verdant.plans.run_jobs import open_store
+
+    store = open_store(spark, small_dir)
+    batch = Tables(spark, small_dir).known_clean.filter(F.col("forecast_date") >= F.lit(dt.date(2025, 4, 1)))
+    touched = upsert._touched(store.read("weather_forecast"), batch, "forecast_date")
+    plan = touched._jdf.queryExecution().optimizedPlan().toString()
+    assert "dynamicpruning" in plan
