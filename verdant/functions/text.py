@@ -56,11 +56,6 @@ def parse_truncated_int(c: Column | str) -> Column:
     return parse_decimal(c).try_cast("int")
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the trimmed text is an integer of digits, optionally signed."""
-    return strip_text(c).rlike(INTEGER_PATTERN)
-
-
 def parse_integer(c: Column | str) -> Column:
     """Trimmed integer text as a bigint, else null."""
     t = strip_text(c)
@@ -71,9 +66,3 @@ def parse_iso_date(c: Column | str) -> Column:
     """Trimmed text as a date when it is a real calendar date written YYYY-MM-DD."""
     t = strip_text(c)
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-
-
-def blank_to_null(c: Column | str) -> Column:
-    """Null for text that is empty after trimming, else the trimmed text."""
-    t = strip_text(c)
-    return F.when(t != "", t)

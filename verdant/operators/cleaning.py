@@ -6,8 +6,6 @@ clipping sees filled values, and de-duplication runs last.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +15,6 @@ from verdant.operators.median import approx_medians, exact_medians
 SITE_DAY = ("park_id", "forecast_date")
 
 
-@dataclass
-class CleaningReport:
-    """What the repairs changed; small, built on the driver from aggregates."""
-
-    fill: dict[str, tuple[int, float | None]] = field(default_factory=dict)  # metric -> (nulls, fill value)
-    clipped: dict[str, tuple[int, int]] = field(default_factory=dict)  # metric -> (below, above)
-
-
 def null_counts(daily: DataFrame) -> dict[str, int]:
     row = daily.agg(*[F.count_if(F.col(m).isNull()).alias(m) for m in METRIC_NAMES]).first()
     return {m: int(row[m]) for m in METRIC_NAMES}

@@ -34,8 +34,6 @@ from verdant.functions.rulejson import parse_rule_document, rule_document_defect
 
 PHASE_SKIP_IF, PHASE_RECENT, PHASE_REQUIRE, PHASE_DEFER, PHASE_NONE = 1, 2, 3, 4, 5
 
-RULE_COLUMNS = ("task_id", "phase", "position", "field", "operator", "value", "reason", "span_days")
-
 RULE_TYPE = "struct<phase:int,position:int,field:string,operator:string,value:double,reason:string,span_days:int>"
 RULES_TYPE = f"array<{RULE_TYPE}>"
 

@@ -96,12 +96,3 @@ class Tables:
 def known_only(daily: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Rows whose park_id is a known site (semi-join; the planner sizes the site side)."""
     return daily.join(known_ids, "park_id", "left_semi")
-
-
-def as_rows(df: DataFrame, schema: str) -> DataFrame:
-    """Cast and order columns to a declared ``name type, ...`` schema."""
-    cols = []
-    for part in schema.split(","):
-        name, typ = part.strip().split(" ", 1)
-        cols.append(F.col(name).cast(typ).alias(name))
-    return df.select(*cols)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from verdant.operators import rules as rule_ops
+from verdant.operators import cleaning, rules as rule_ops
 from verdant.operators.rules import RuleOptions
-from verdant.plans.context import Tables
+from verdant.plans.context import Tables, known_only
 
 
 def build_schedule(spark: SparkSession, base: str) -> DataFrame:
@@ -23,9 +22,6 @@ def build_schedule_day_spans(spark: SparkSession, base: str) -> DataFrame:
 def build_schedule_ignore_missing(spark: SparkSession, base: str) -> DataFrame:
     """Decisions without the median fill; rules on missing values are ignored."""
     t = Tables(spark, base)
-    from verdant.operators import cleaning
-    from verdant.plans.context import known_only
-
     unfilled = known_only(cleaning.keep_greatest_name(cleaning.clip(t.rollup)), t.known_ids)
     return t.decisions(RuleOptions(ignore_missing=True), daily=unfilled)
 
