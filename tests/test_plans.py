@@ -47,6 +47,6 @@ def test_upsert_reads_only_touched_date_partitions(spark, small_dir):
 
     store = open_store(spark, small_dir)
     batch = Tables(spark, small_dir).known_clean.filter(F.col("forecast_date") >= F.lit(dt.date(2025, 4, 1)))
-    touched = upsert._touched(store.read("weather_forecast"), batch, "forecast_date")
+    touched = upsert.touched_partitions(store, "weather_forecast", batch)
     plan = touched._jdf.queryExecution().optimizedPlan().toString()
     assert "dynamicpruning" in plan

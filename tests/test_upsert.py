@@ -13,8 +13,8 @@ RUN2 = dt.datetime(2025, 3, 21, 6, 0)
 OLD = dt.datetime(2025, 1, 1)
 
 
-def _store(spark):
-    store = Store(spark, work_folder(spark, "test-store"))
+def _store(spark, buckets=None):
+    store = Store(spark, work_folder(spark, "test-store"), buckets)
     store.create_tables(reset=True)
     return store
 
@@ -89,3 +89,20 @@ def test_reset_empties_tables(spark):
     store.create_tables(reset=True)
     assert store.read("weather_forecast").count() == 0
     assert store.read("maintenance_schedule").filter(F.lit(True)).count() == 0
+
+
+def test_bucketed_store_upserts_like_a_plain_one(spark):
+    day = dt.date(2025, 3, 1)
+    stored = spark.createDataFrame([(100 + i, i, day, float(i), 0.1, 0.0, 0.0, OLD) for i in range(40)],
+                                   SCHEMAS["weather_forecast"])
+    batch = spark.createDataFrame([(i, day, 99.0, 0.2, 0.1, 0.1) for i in range(0, 60, 3)],
+                                  "park_id bigint, forecast_date date, soil_temperature_0cm double, "
+                                  "soil_moisture_0_to_1cm double, evapotranspiration double, precipitation double")
+    results = []
+    for buckets in (1, 8):
+        store = _store(spark, buckets)
+        store.write("weather_forecast", stored)
+        upsert.upsert_daily(store, batch, RUN1)
+        results.append(sorted(store.read("weather_forecast").collect()))
+        assert Store(spark, store.root, 3).site_buckets == buckets
+    assert results[0] == results[1] and len(results[0]) == 46

@@ -72,3 +72,10 @@ PAGE_SIZE = 15
 
 # Shown for a site without an area.
 MISSING_AREA_LABEL = "—"
+
+# Session setting naming how many site buckets a new store partitions its
+# fact tables by (besides the date). One bucket suits small deployments;
+# large ones use hundreds, so an incremental load rewrites only the
+# (date, bucket) partitions it touches rather than every site's rows of a date.
+SITE_BUCKETS_SETTING = "verdant.store.siteBuckets"
+DEFAULT_SITE_BUCKETS = 1

@@ -1,12 +1,13 @@
-"""Keyed upserts of stored fact tables kept as date-partitioned Parquet.
+"""Keyed upserts of stored fact tables kept as partitioned Parquet.
 
-A stored fact table is a Parquet folder partitioned by its date column.
-An upsert touches only the dates present in the batch: the stored rows of
-those dates (found by partition pruning) are merged with the batch, the
-merged rows are staged in the shared checkpoint folder, and the staged
-rows replace exactly those date partitions (dynamic partition overwrite).
-Other partitions are never read or rewritten. Matched keys keep their
-stored row id; new keys get consecutive ids above the largest stored id.
+A stored fact table is a Parquet folder partitioned by its date column and
+a site bucket. An upsert touches only the (date, bucket) partitions present
+in the batch: the stored rows of those partitions (found by partition
+pruning) are merged with the batch, the merged rows are staged in the
+shared checkpoint folder, and the staged rows replace exactly those
+partitions (dynamic partition overwrite). Other partitions are never read
+or rewritten. Matched keys keep their stored row id; new keys get
+consecutive ids above the largest stored id.
 
 This is single-writer and not atomic across partitions: a failure during
 the final overwrite can leave some dates replaced and others not, and
@@ -88,26 +89,27 @@ def merge_schedule(stored: DataFrame, batch: DataFrame, run_time: Column, larges
     )
 
 
-def stage_and_overwrite_dates(store: Store, name: str, merged: DataFrame) -> None:
-    """Stage ``merged`` and use it to replace exactly its date partitions of table ``name``."""
+def stage_and_overwrite_partitions(store: Store, name: str, merged: DataFrame) -> None:
+    """Stage ``merged`` and use it to replace exactly its (date, bucket) partitions of table ``name``."""
     spark = store.spark
-    date_column = PARTITIONS[name]
+    keys = list(PARTITIONS[name])
     staging = work_folder(spark, "upsert-staging")
-    merged.write.mode("overwrite").parquet(staging)
+    merged.withColumn("site_bucket", store.bucket()).write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
-        .repartition(date_column)
+        .repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column)
+        .partitionBy(*keys)
         .parquet(store.path(name))
     )
 
 
-def _touched(stored: DataFrame, batch: DataFrame, date_column: str) -> DataFrame:
-    """Stored rows of the batch's dates; on a date-partitioned table only those partitions are read."""
-    dates = batch.select(date_column).distinct()
-    return stored.join(dates, date_column, "left_semi")
+def touched_partitions(store: Store, name: str, batch: DataFrame) -> DataFrame:
+    """Stored rows of the (date, bucket) partitions the batch touches; only those partitions are read."""
+    date_column = PARTITIONS[name][0]
+    keys = batch.select(F.col(date_column), store.bucket().alias("site_bucket")).distinct()
+    return store.read(name, partitions=True).join(keys, [date_column, "site_bucket"], "left_semi").drop("site_bucket")
 
 
 def _run_time(run_time: dt.datetime | None) -> Column:
@@ -116,26 +118,24 @@ def _run_time(run_time: dt.datetime | None) -> Column:
 
 def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Upsert daily rows on (park_id, forecast_date) into the stored ``weather_forecast``."""
-    stored = store.read("weather_forecast")
-    merged = merge_daily(_touched(stored, batch, "forecast_date"), batch, _run_time(run_time),
-                         _largest_id(stored, "forecast_id"))
-    stage_and_overwrite_dates(store, "weather_forecast", merged)
+    largest = _largest_id(store.read("weather_forecast"), "forecast_id")
+    merged = merge_daily(touched_partitions(store, "weather_forecast", batch), batch, _run_time(run_time), largest)
+    stage_and_overwrite_partitions(store, "weather_forecast", merged)
 
 
 def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Upsert decisions on (park_id, task_id, schedule_date) into the stored ``maintenance_schedule``."""
-    stored = store.read("maintenance_schedule")
-    merged = merge_schedule(_touched(stored, batch, "schedule_date"), batch, _run_time(run_time),
-                            _largest_id(stored, "schedule_id"))
-    stage_and_overwrite_dates(store, "maintenance_schedule", merged)
+    largest = _largest_id(store.read("maintenance_schedule"), "schedule_id")
+    merged = merge_schedule(touched_partitions(store, "maintenance_schedule", batch), batch, _run_time(run_time),
+                            largest)
+    stage_and_overwrite_partitions(store, "maintenance_schedule", merged)
 
 
 def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> None:
-    """Whole-row upsert on ``key`` into a date-partitioned table without row ids."""
-    stored = store.read(name)
-    date_column = PARTITIONS[name]
-    merged = upsert_by_key(_touched(stored, batch, date_column), batch.select(*stored.columns), key)
-    stage_and_overwrite_dates(store, name, merged)
+    """Whole-row upsert on ``key`` into a partitioned table without row ids."""
+    stored = touched_partitions(store, name, batch)
+    merged = upsert_by_key(stored, batch.select(*stored.columns), key)
+    stage_and_overwrite_partitions(store, name, merged)
 
 
 def replace_table(store: Store, name: str, rows: DataFrame) -> None:

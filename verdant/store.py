@@ -1,9 +1,10 @@
 """A deployment's stored tables: one folder holding the dimension and fact tables.
 
-Fact tables are Parquet partitioned by their date column so that keyed
-upserts rewrite only the dates they touch. Dimensions are small Parquet
-tables. Rejected input goes to ``quarantine/<name>`` and the daily
-checkpoint to ``checkpoint``.
+Fact tables are Parquet partitioned by their date column and a site
+bucket (a hash of ``park_id``), so that keyed upserts rewrite only the
+(date, bucket) partitions they touch. Dimensions are small Parquet tables.
+Rejected input goes to ``quarantine/<name>`` and the daily checkpoint to
+``checkpoint``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.config import METRIC_NAMES
+from verdant.config import DEFAULT_SITE_BUCKETS, METRIC_NAMES, SITE_BUCKETS_SETTING
 
 _METRICS = ", ".join(f"{m} double" for m in METRIC_NAMES)
 
@@ -33,14 +34,19 @@ SCHEMAS = {
                          "irrigation_needed boolean",
 }
 
-# Partition column of each fact table.
+# Partition columns of each fact table: its date and the site bucket.
 PARTITIONS = {
-    "weather_forecast": "forecast_date",
-    "maintenance_schedule": "schedule_date",
-    "daily_observation": "observation_date",
-    "daily_partial": "forecast_date",
+    "weather_forecast": ("forecast_date", "site_bucket"),
+    "maintenance_schedule": ("schedule_date", "site_bucket"),
+    "daily_observation": ("observation_date", "site_bucket"),
+    "daily_partial": ("forecast_date", "site_bucket"),
 }
 
+
+def site_bucket(buckets: int, park_id: str = "park_id") -> F.Column:
+    """The site bucket of a row, a stable hash of its site id."""
+    return F.pmod(F.xxhash64(F.col(park_id)), F.lit(buckets)).cast("int")
+
 # The tables every run needs; others are created by the jobs that use them.
 CORE_TABLES = ("park", "maintenance_task", "weather_forecast", "maintenance_schedule")
 
@@ -50,11 +56,33 @@ def _columns(name: str) -> list[str]:
 
 
 class Store:
-    """The stored tables under ``root``."""
+    """The stored tables under ``root``.
+
+    The number of site buckets is fixed when the store is first used and
+    kept in its ``layout`` table, so a table's partition layout never
+    changes; later sessions read it back whatever their own setting.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, site_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._requested_buckets = site_buckets
+        self._site_buckets: int | None = None
+
+    @property
+    def site_buckets(self) -> int:
+        if self._site_buckets is None:
+            if not self.exists("layout"):
+                chosen = self._requested_buckets or int(
+                    self.spark.conf.get(SITE_BUCKETS_SETTING, str(DEFAULT_SITE_BUCKETS)))
+                layout = self.spark.createDataFrame([(chosen,)], "site_buckets int").coalesce(1)
+                layout.write.mode("ignore").parquet(self.path("layout"))
+            self._site_buckets = int(self.spark.read.parquet(self.path("layout")).first()["site_buckets"])
+        return self._site_buckets
+
+    def bucket(self, park_id: str = "park_id") -> F.Column:
+        """The site-bucket column of this store's fact tables."""
+        return site_bucket(self.site_buckets, park_id)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -72,16 +100,21 @@ class Store:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table with its declared schema and column order."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).select(*_columns(name))
+    def read(self, name: str, partitions: bool = False) -> DataFrame:
+        """A stored table with its declared schema and column order (plus ``site_bucket`` if asked)."""
+        if name not in PARTITIONS:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).select(*_columns(name))
+        rows = self.spark.read.schema(SCHEMAS[name] + ", site_bucket int").parquet(self.path(name))
+        return rows.select(*_columns(name), *(["site_bucket"] if partitions else []))
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
-        """Write a whole table; fact tables are partitioned by date."""
-        writer = df.select(*_columns(name)).write.mode(mode)
+        """Write a whole table; fact tables are partitioned by date and site bucket."""
+        rows = df.select(*_columns(name))
         if name in PARTITIONS:
-            writer = writer.partitionBy(PARTITIONS[name])
-        writer.parquet(self.path(name))
+            rows.withColumn("site_bucket", self.bucket()).write.mode(mode).partitionBy(*PARTITIONS[name]).parquet(
+                self.path(name))
+        else:
+            rows.write.mode(mode).parquet(self.path(name))
 
     def create_tables(self, reset: bool = False) -> None:
         """Create the four core tables if absent; with ``reset`` empty them first."""
