@@ -84,3 +84,50 @@ def test_page_returns_the_requested_slice(spark):
     ref = [r.id for r in df.orderBy(*order).collect()][30:45]
     page = ordering.page(df, order, 2, 15).orderBy("page_pos").collect()
     assert [r.id for r in page] == ref and [r.page_pos for r in page] == list(range(1, 16))
+
+
+def _streaks_by_hand(rows):
+    blocked = {}
+    for _, park, task, day, status, _, _ in rows:
+        if status in ("deferred", "skipped") and day is not None:
+            blocked.setdefault((park, task), {}).setdefault(day, False)
+            if status == "deferred":
+                blocked[(park, task)][day] = True
+    out = set()
+    for (park, task), days in blocked.items():
+        run = []
+        for day in sorted(days):
+            if run and day != run[-1] + dt.timedelta(days=1):
+                out.add((park, task, run[0], run[-1], len(run), sum(days[d] for d in run)))
+                run = []
+            run.append(day)
+        out.add((park, task, run[0], run[-1], len(run), sum(days[d] for d in run)))
+    return {(p, t, s, e, n, dd, n - dd) for p, t, s, e, n, dd in out}
+
+
+def test_blocked_streaks_match_a_day_by_day_walk(spark):
+    rng = random.Random(7)
+    d0 = dt.date(2025, 2, 20)
+    statuses = ["recommended", "deferred", "skipped", " skipped", "Deferred", None]
+    rows, sid = [], 0
+    for park in (1, 2, 0):
+        for task in (1, 2, 3):
+            for k in range(40):
+                if rng.random() < 0.15:
+                    continue  # a day with no stored row ends a run
+                for _ in range(rng.choice([1, 1, 1, 2, 3])):  # repeated rows of one day
+                    sid += 1
+                    rows.append((sid, park, task, d0 + dt.timedelta(days=k), rng.choice(statuses), None, "T"))
+    rows.append((sid + 1, 1, 1, None, "deferred", None, "T"))  # a row without a date belongs to no run
+    star = spark.createDataFrame(rows, STAR_SCHEMA).repartition(5)
+    got = {tuple(r) for r in reports.blocked_streaks(star).collect()}
+    assert got == _streaks_by_hand(rows)
+    assert len(got) > 20
+
+
+def test_blocked_streaks_cross_month_and_year_ends(spark):
+    days = [dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 2, 28),
+            dt.date(2025, 3, 1)]
+    rows = [(i, 5, 1, d, "skipped", None, "T") for i, d in enumerate(days)]
+    got = sorted(tuple(r)[2:] for r in reports.blocked_streaks(spark.createDataFrame(rows, STAR_SCHEMA)).collect())
+    assert got == [(days[0], days[2], 3, 0, 3), (days[3], days[4], 2, 0, 2)]

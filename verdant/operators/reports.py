@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.config import CHART_GUIDES, FAVORABLE_REASON, METRIC_NAMES, STATUSES
@@ -206,6 +206,35 @@ def next_recommended_day(star: DataFrame) -> DataFrame:
     )
 
 
+def blocked_streaks(star: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a (park_id, task_id) is deferred or skipped.
+
+    A day is blocked when any of its rows has status exactly deferred or
+    skipped; repeated rows of a day count once, rows without a date belong
+    to no day, and a day with no blocked row (or no row at all) ends the run. Repeats are collapsed by a
+    map-side aggregate first, so the window only ever sorts one row per
+    site, task and day. Within a site and task, blocked days minus their
+    dense rank is constant along a run of consecutive days, which labels the
+    run without a self-join.
+    """
+    key = ["park_id", "task_id"]
+    blocked = F.col("recommendation").isin("deferred", "skipped") & F.col("schedule_date").isNotNull()
+    days = star.filter(blocked).groupBy(*key, "schedule_date").agg(
+        F.count_if(F.col("recommendation") == F.lit("deferred")).alias("deferred_rows")
+    )
+    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy("schedule_date"))
+    runs = days.withColumn("run", F.date_sub(F.col("schedule_date"), rank.cast("int")))
+    return runs.groupBy(*key, "run").agg(
+        F.min("schedule_date").alias("start_date"),
+        F.max("schedule_date").alias("end_date"),
+        F.count_if(F.col("deferred_rows") > 0).alias("deferred_days"),
+        F.count_if(F.col("deferred_rows") == 0).alias("skipped_only_days"),
+    ).select(
+        *key, "start_date", "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("days"), "deferred_days", "skipped_only_days",
+    )
+
+
 def decision_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows (repeats included) whose key has a fresh decision with another status or reason."""
     key = ["park_id", "task_id", "schedule_date"]

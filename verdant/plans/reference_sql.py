@@ -188,6 +188,17 @@ STATEMENTS: dict[str, tuple] = {
         "SELECT park_id, task_id, min(schedule_date) AS next_date FROM decision_star "
         "WHERE recommendation = 'recommended' AND schedule_date >= DATE '2025-03-15' GROUP BY park_id, task_id",
     ),
+    "blocked_streaks": (
+        "decision_star",
+        "SELECT park_id, task_id, min(schedule_date) AS start_date, max(schedule_date) AS end_date, "
+        "count(*) AS days, count(*) FILTER (WHERE deferred) AS deferred_days, "
+        "count(*) FILTER (WHERE NOT deferred) AS skipped_only_days FROM ("
+        "SELECT park_id, task_id, schedule_date, deferred, "
+        "schedule_date - CAST(row_number() OVER (PARTITION BY park_id, task_id ORDER BY schedule_date) AS INTEGER) AS run "
+        "FROM (SELECT park_id, task_id, schedule_date, bool_or(recommendation = 'deferred') AS deferred "
+        "FROM decision_star WHERE recommendation IN ('deferred', 'skipped') AND schedule_date IS NOT NULL GROUP BY park_id, task_id, schedule_date)) "
+        "GROUP BY park_id, task_id, run",
+    ),
     "decision_changes": (
         "decisions",
         "SELECT m.schedule_id, m.park_id, m.task_id, m.schedule_date, m.recommendation AS old_recommendation, "

@@ -146,6 +146,12 @@ def next_recommended_day(spark: SparkSession, base: str, as_of: dt.date = AS_OF)
     return reports.next_recommended_day(_star(t, as_of, None))
 
 
+def blocked_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive stored days a task stays deferred or skipped at a site, for planning crews."""
+    t = Tables(spark, base)
+    return reports.blocked_streaks(_star(t, None, None))
+
+
 def decision_changes(spark: SparkSession, base: str) -> DataFrame:
     """Stored decisions whose status or reason differs from a fresh run for the same key."""
     t = Tables(spark, base)
