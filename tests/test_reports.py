@@ -131,3 +131,19 @@ def test_blocked_streaks_cross_month_and_year_ends(spark):
     rows = [(i, 5, 1, d, "skipped", None, "T") for i, d in enumerate(days)]
     got = sorted(tuple(r)[2:] for r in reports.blocked_streaks(spark.createDataFrame(rows, STAR_SCHEMA)).collect())
     assert got == [(days[0], days[2], 3, 0, 3), (days[3], days[4], 2, 0, 2)]
+
+
+def test_recommended_days_are_distinct_sorted_and_empty_when_none(spark):
+    d = dt.date(2025, 3, 15)
+    rows = [
+        (1, 1, 1, d + dt.timedelta(days=3), "recommended", None, "T"),
+        (2, 1, 1, d, "recommended", None, "T"),
+        (3, 1, 1, d, "recommended", None, "T"),
+        (4, 1, 1, d + dt.timedelta(days=1), "deferred", None, "T"),
+        (5, 1, 2, d, "skipped", None, "T"),
+        (6, 1, 2, d, "Recommended", None, "T"),
+        (7, 2, 1, None, "recommended", None, "T"),
+    ]
+    got = {(r.park_id, r.task_id): (r.recommended_days, r.recommended_count)
+           for r in reports.recommended_days(spark.createDataFrame(rows, STAR_SCHEMA)).collect()}
+    assert got == {(1, 1): ([d, d + dt.timedelta(days=3)], 2), (1, 2): ([], 0)}

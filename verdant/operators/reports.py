@@ -206,6 +206,19 @@ def next_recommended_day(star: DataFrame) -> DataFrame:
     )
 
 
+def recommended_days(star: DataFrame) -> DataFrame:
+    """Per (park_id, task_id) with rows in ``star``: its distinct recommended days, ascending, as one list.
+
+    Pairs with no recommended day get an empty list. ``star`` is expected to
+    be limited to a date window, which bounds each list by the window's
+    length; repeated rows are collapsed by the map-side partial aggregate.
+    """
+    rec = F.when(F.col("recommendation") == F.lit("recommended"), F.col("schedule_date"))
+    return star.filter(F.col("schedule_date").isNotNull()).groupBy("park_id", "task_id").agg(
+        F.array_sort(F.collect_set(rec)).alias("recommended_days")
+    ).select("park_id", "task_id", "recommended_days", F.size("recommended_days").alias("recommended_count"))
+
+
 def blocked_streaks(star: DataFrame) -> DataFrame:
     """Runs of consecutive days on which a (park_id, task_id) is deferred or skipped.
 

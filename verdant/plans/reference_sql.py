@@ -188,6 +188,13 @@ STATEMENTS: dict[str, tuple] = {
         "SELECT park_id, task_id, min(schedule_date) AS next_date FROM decision_star "
         "WHERE recommendation = 'recommended' AND schedule_date >= DATE '2025-03-15' GROUP BY park_id, task_id",
     ),
+    "task_window_forecast": (
+        "decision_star",
+        "SELECT park_id, task_id, recommended_days, len(recommended_days) AS recommended_count FROM ("
+        "SELECT park_id, task_id, coalesce(list_sort(list_distinct(list(schedule_date) "
+        "FILTER (WHERE recommendation = 'recommended'))), []) AS recommended_days FROM decision_star "
+        "WHERE schedule_date BETWEEN DATE '2025-03-15' AND DATE '2025-03-28' GROUP BY park_id, task_id)",
+    ),
     "blocked_streaks": (
         "decision_star",
         "SELECT park_id, task_id, min(schedule_date) AS start_date, max(schedule_date) AS end_date, "

@@ -21,6 +21,8 @@ AS_OF = dt.date(2025, 3, 15)
 OVERVIEW_HALF_WIDTH = 7
 # Days after as_of shown by the explorer by default.
 EXPLORER_DAYS = 15
+# Days, as_of included, covered by the per-task recommended-day lists.
+FORECAST_WINDOW_DAYS = 14
 
 
 def _star(t: Tables, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -146,6 +148,13 @@ def next_recommended_day(spark: SparkSession, base: str, as_of: dt.date = AS_OF)
     return reports.next_recommended_day(_star(t, as_of, None))
 
 
+def task_window_forecast(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
+                         days: int = FORECAST_WINDOW_DAYS) -> DataFrame:
+    """Per site and task: the days from as_of through the next two weeks when the task is recommended, as one list."""
+    t = Tables(spark, base)
+    return reports.recommended_days(_star(t, as_of, as_of + dt.timedelta(days=days - 1)))
+
+
 def blocked_streaks(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive stored days a task stays deferred or skipped at a site, for planning crews."""
     t = Tables(spark, base)
