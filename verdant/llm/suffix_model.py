@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ DEPTH = 2
 LEAST_DIVERGENCE = 0.02
 # Taken off each count of a word after a context, for words that were not seen there.
 DISCOUNT = 0.75
-# Distinct words that a task counts before it passes them on, and words that it turns into numbers at a time.
-COUNTED = 1 << 18
-CHUNK = 1 << 20
+# Distinct words that a task counts before it passes them on, words that it scores at a time, and pairs that it counts.
+COUNTED = 1 << 19
+CHUNK = 1 << 19
+PAIRS = 1 << 22
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -62,6 +64,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """Consecutive texts as (row of the first, their words and ends, where each text stops among those)."""
+    first, words, stops = 0, [], []
+    for row, text in enumerate(texts, 1):
+        words += lower_words(text.as_py())
+        words.append(END)
+        stops.append(len(words))
+        if len(words) >= CHUNK or row == len(texts):
+            yield first, words, np.array(stops)
+            first, words, stops = row, [], []
+
+
 @dataclass
 class SuffixTree:
     """``number`` has the frequent words in order of their counts. Nodes are sorted by their code.
@@ -80,18 +94,22 @@ class SuffixTree:
     scores: np.ndarray
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The words' numbers, -1 for rare ones, between the ends before and after them."""
-        end = self.number[END]
-        found = np.fromiter(map(self.number.get, words, [-1] * len(words)), np.int64, len(words))
-        return np.concatenate([[end], found, [end]])
+        """The words' numbers, -1 for rare ones, with an end before them."""
+        return np.fromiter(chain([self.number[END]], map(self.number.get, words, repeat(-1))), np.int64, len(words) + 1)
 
     def code(self, numbers: np.ndarray, depth: int) -> np.ndarray:
-        """For each word after the first, the code of the ``depth`` words before it; -1 if one is no context word."""
-        code = np.zeros(len(numbers) - 1, np.int64)
+        """For each word after the first, the code of the ``depth`` words before it.
+
+        It is -1 if one of them is no context word, or lies in the text before.
+        """
+        nearer, code = numbers[:-1], None
         for back in range(depth):
-            word = np.r_[np.full(back, -1), numbers[:len(numbers) - 1 - back]]
-            ok = (word >= 0) & (word < self.contexts) & (code >= 0)
-            code = np.where(ok, code + (word + 1) * (self.contexts + 1) ** back, -1)
+            word = np.concatenate([np.full(back, -1), numbers[:len(numbers) - 1 - back]])
+            ok = (word >= 0) & (word < self.contexts)
+            if code is not None:
+                ok &= (code >= 0) & (nearer != self.number[END])
+            code = np.where(ok, (code if back else 0) + (word + 1) * (self.contexts + 1) ** back, -1)
+            nearer = word
         return code
 
     def _find(self, table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +120,10 @@ class SuffixTree:
         """The node of the longest suffix before each word after the first; -1 is the root."""
         state = np.full(len(numbers) - 1, -1)
         for depth in range(1, DEPTH + 1):
-            at, known = self._find(self.nodes, self.code(numbers, depth))
-            state[known] = at[known]
+            code = self.code(numbers, depth)
+            some = np.flatnonzero(code >= 0)
+            at, known = self._find(self.nodes, code[some])
+            state[some[known]] = at[known]
         return state
 
     def score(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -141,8 +161,8 @@ def _followers(docs: DataFrame, tree: SuffixTree, depth: int, least: float) -> t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [np.empty(0, np.int64)], 0
         for b in batches:
-            for text in b.column("text"):
-                numbers = shared.value.numbers(lower_words(text.as_py()))
+            for _, words, _ in _chunks(b.column("text")):
+                numbers = shared.value.numbers(words)
                 code, word = shared.value.code(numbers, depth), numbers[1:]
                 kept = code >= 0
                 if depth > 1:
@@ -150,7 +170,7 @@ def _followers(docs: DataFrame, tree: SuffixTree, depth: int, least: float) -> t
                 code, word = code[kept] * width, word[kept] + 1
                 held.append(np.concatenate([code, (code + word)[word > 0]]))
                 size += held[-1].size
-                if size >= CHUNK:
+                if size >= PAIRS:
                     yield count(held)
                     held, size = [np.empty(0, np.int64)], 0
         yield count(held)
@@ -233,20 +253,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = tree.value
         for b in batches:
-            rows = []
-            for text in b.column("text"):
-                words = lower_words(text.as_py())
+            for first, words, stops in _chunks(b.column("text")):
                 numbers = t.numbers(words)
-                word = numbers[1:]
+                word, starts = numbers[1:], np.r_[0, stops[:-1]]
                 known = word >= 0
-                rows.append((len(word), 0 if empty else int(known.sum()), float(t.root[word[known]].sum()),
-                             float(t.score(t.states(numbers), word).sum()),
-                             [words[i] for i in np.flatnonzero(~known)]))
-            n, seen, base, score, rare = zip(*rows) if rows else ((),) * 5
-            yield pa.record_batch([b.column("doc_id"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
-                                   pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-                                   pa.array(rare, pa.list_(pa.binary()))],
-                                  ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                rare = np.flatnonzero(~known)
+                sums = [np.add.reduceat(x, starts) for x in (
+                    (known & (not empty)).astype(np.int64), np.where(known, t.root[word], 0.0), t.score(t.states(numbers), word))]
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.r_[0, stops]).astype(np.int32)),
+                                                 pa.array([words[i] for i in rare], pa.binary()))
+                yield pa.record_batch([b.column("doc_id").slice(first, len(stops)), pa.array(stops - starts),
+                                       *map(pa.array, sums), lists],
+                                      ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
