@@ -8,43 +8,66 @@ single documents skips the rest.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
+from verdant.llm.tables import stored
+
+ORC_OPTIONS = {"compression": "lz4", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
-# Distinct words whose ids a task remembers.
-CACHE_WORDS = 1 << 19
+# Distinct words whose ids a worker remembers.
+CACHE_WORDS = 1 << 20
+# A full stop or comma behind a letter or digit; set apart, it leaves fewer distinct words.
+MARK = re.compile(r"[.,](?<=[^\W_].)")
+# Texts with these are left in their case: special tokens, and letters whose lower case depends on their place.
+KEEP_CASE = ("<|", "Σ", "İ")
 
 
 class WordEncoder(dict):
     """Encodes texts word by word and remembers words.
 
-    Only for tokenizers that drop white space and never join characters across
-    it; then a text's ids are those of its words in turn.
+    Only for tokenizers that drop white space and letter case, never join
+    characters across white space, and take a run of letters and the mark
+    behind it apart; then a text's ids are those of its words in turn.
     """
 
     def __init__(self, data: bytes):
         super().__init__()
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_buffer(data)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        if word.isascii() and word.isalpha() and word.islower():
+            # Letters from a to z are one piece for the model as they are.
+            ids = [t.id for t in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers. Other white space than blanks and line ends is left to the tokenizer."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        """The ids as little-endian unsigned 32-bit integers. White space other than blanks and line ends stays in the words."""
+        text = text or ""
+        if not any(c in text for c in KEEP_CASE):
+            text = text.lower()
+        return b"".join(map(self.__getitem__, MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _encoder(data: bytes) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(data)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
@@ -58,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
@@ -89,11 +112,10 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.orc(path)
     kind = files.schema["doc_id"].dataType.simpleString()
-    read = (files.withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int"))
-            .mapInArrow(run, f"doc_id {kind}, file int, n_tokens long, ids_crc32 long"))
+    read = stored(files.withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int"))
+                  .mapInArrow(run, f"doc_id {kind}, file int, n_tokens long, ids_crc32 long"), "token-index")
     # One row per file: few enough for one task and for a broadcast.
-    sizes = files.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int").alias("file"),
-                         F.size("tokens").cast("long").alias("n")).groupBy("file").agg(F.sum("n").alias("n"))
+    sizes = read.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id", "ids_crc32", "n_tokens")
