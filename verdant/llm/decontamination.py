@@ -40,10 +40,10 @@ def _codes(text: str) -> np.ndarray:
 
 def _grams(codes: np.ndarray) -> np.ndarray:
     """A hash for each run of Q = 8 characters, doubled up from single ones."""
-    h, power = codes.astype(np.uint64), MULTIPLIER
+    h, power = codes.astype(np.uint64), int(MULTIPLIER)
     for step in (1, 2, 4):
-        h = h[:-step] * power + h[step:]
-        power = power * power
+        h = h[:-step] * np.uint64(power) + h[step:]
+        power = power * power % (1 << 64)
     return h * MULTIPLIER
 
 
@@ -66,15 +66,25 @@ class ItemIndex:
         sizes = np.array([len(c) for _, c in kept], np.int64)
         # A budget must leave at least one q-gram that the edits can't destroy.
         budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q)
+        least = sizes - Q + 1 - budgets * Q
         grams = [_grams(c) for _, c in kept]
         flat = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        item = np.repeat(np.arange(len(kept)), [len(g) for g in grams]) if grams else np.empty(0, np.int64)
+        offset = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
+        # Half of the bound is spent on leaving out each item's commonest q-grams: a region that shares ``least`` of
+        # all shares at least the rest of the others. That spares most chance hits and loses no region.
+        _, kind, count = np.unique(flat, return_inverse=True, return_counts=True)
+        by_count = np.lexsort((-count[kind], item))
+        place = np.empty(len(flat), np.int64)
+        place[by_count] = np.arange(len(flat)) - np.searchsorted(item, item[by_count])
+        rare = place >= (least // 2)[item]
+        least = least - least // 2
+        flat, item, offset = flat[rare], item[rare], offset[rare]
         order = np.argsort(flat, kind="stable")
         known = np.zeros(1 << FILTER_BITS, bool)
         known[flat >> np.uint64(64 - FILTER_BITS)] = True
-        item = np.repeat(np.arange(len(kept)), [len(g) for g in grams])[order] if grams else np.empty(0, np.int64)
-        offset = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.empty(0, np.int64)
-        return cls([i for i, _ in kept], [c for _, c in kept], budgets, sizes - Q + 1 - budgets * Q, flat[order],
-                   item, offset, known)
+        return cls([i for i, _ in kept], [c for _, c in kept], budgets, least, flat[order],
+                   item[order], offset[order], known)
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) of every region of the normalized texts that is within an item's budget."""
@@ -104,18 +114,23 @@ class ItemIndex:
         text = np.searchsorted(starts, at, "right") - 1
         width = np.maximum(self.budgets[item], 1)
         # A diagonal may begin before the buffer, hence the shift.
-        band = (at - offset + len(buffer)) // width
-        keys = np.concatenate([np.stack([text, item, b]) for b in (band, band - 1)], axis=1)
-        order = np.lexsort(keys[::-1])
-        keys, places = keys[:, order], np.tile(offset, 2)[order]
-        edge = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0), True]) if keys.size else np.array([0])
+        shift = 2 * max(map(len, self.codes))
+        band = (at - offset + shift) // width
+        bands = int(band.max(initial=0)) + 1
+        key = (text * len(self.ids) + item) * bands + band
+        key = np.concatenate([key, key - 1])
+        order = np.argsort(key, kind="stable")
+        key, places = key[order], np.tile(offset, 2)[order]
+        edge = np.flatnonzero(np.r_[True, key[1:] != key[:-1], True]) if key.size else np.array([0])
+        full = np.flatnonzero(np.diff(edge) >= self.least[key[edge[:-1]] // bands % len(self.ids)])
         found: dict[tuple[int, int], list] = {}
-        for a, b in zip(edge[:-1], edge[1:]):
-            t, i, k = map(int, keys[:, a])
-            if b - a < self.least[i] or len(np.unique(places[a:b])) < self.least[i]:
+        for a, b in zip(edge[full], edge[full + 1]):
+            pair, k = divmod(int(key[a]), bands)
+            t, i = divmod(pair, len(self.ids))
+            if len(np.unique(places[a:b])) < self.least[i]:
                 continue
             e = int(self.budgets[i])
-            low = k * max(e, 1) - len(buffer) - int(starts[t]) - e
+            low = k * max(e, 1) - shift - int(starts[t]) - e
             region = batch[t][1][max(low, 0):max(0, low + len(self.codes[i]) + 4 * max(e, 1))]
             start, end, edits = align(self.codes[i], region)
             if edits <= e:
@@ -134,6 +149,9 @@ def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     The region is a band's width longer than the item, so this is a banded
     alignment; free at both ends of the region.
     """
+    same = region.tobytes().find(item.tobytes())
+    if same >= 0 and same % item.itemsize == 0:
+        return same // item.itemsize, same // item.itemsize + len(item), 0
     n = len(region)
     steps = np.arange(n + 1)
     cost, start = np.zeros(n + 1, np.int64), steps.copy()
