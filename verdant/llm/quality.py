@@ -60,12 +60,14 @@ def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     """The vectors of all slots from the contexts in every text of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, slots, sums = index_vectors(seed), _Slots(), np.zeros((SLOTS, DIMENSIONS), np.int64)
+        places = np.nonzero(index)[1].reshape(SLOTS, NONZERO)
+        signs = np.take_along_axis(index, places, axis=1).astype(float)
 
         def add(words: np.ndarray, neighbours: np.ndarray) -> None:
-            order = np.argsort(words, kind="stable")
-            words = words[order]
-            starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
-            sums[words[starts]] += np.add.reduceat(index[neighbours[order]], starts, axis=0)
+            cells = words.astype(np.int64) * DIMENSIONS
+            for place, sign in zip(places.T, signs.T):
+                found = np.bincount(cells + place[neighbours], sign[neighbours], SLOTS * DIMENSIONS)
+                sums[:] += found.astype(np.int64).reshape(SLOTS, DIMENSIONS)
 
         def flush(texts: list[np.ndarray]) -> None:
             left = np.concatenate([t[:-1] for t in texts])
