@@ -195,11 +195,13 @@ def _leak_rows(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             hits = list(index.value.search(b.column("text").to_pylist()))
-            rows, items, start, end, edits = zip(*hits) if hits else ((),) * 5
+            if not hits:
+                continue
+            rows, items, start, end, edits = zip(*hits)
             yield pa.record_batch(
                 [b.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([index.value.ids[i] for i in items]),
                  pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(edits, pa.int32())],
-                ["doc_id", "item_id", "start", "end", "edits"]) if hits else b.slice(0, 0).select([])
+                ["doc_id", "item_id", "start", "end", "edits"])
     return run
 
 

@@ -123,25 +123,25 @@ def mix_sources(docs: DataFrame, targets, shards: int = 8, seed: int = 0, max_pa
     starts = cells.select("source", "__cell", F.coalesce(F.sum("__words").over(before), F.lit(0)).alias("__start"))
     starts = (starts.alias("c").join(plan.alias("p"), F.col("c.source").eqNullSafe(F.col("p.source")))
               .select(F.col("c.source").alias("__source"), F.col("c.__cell").alias("__c"), "__start", "source_size",
-                      "target", "block", "quotas"))
+                      "target", F.col("block").alias("__block"), F.col("quotas").alias("__quotas")))
     order = Window.partitionBy("source", "__cell").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = sized.withColumn("__inside", F.sum("size").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size"))
     rows = placed.join(starts, placed["source"].eqNullSafe(starts["__source"]) & (placed["__cell"] == starts["__c"]))
-    return _take(rows, shards, seed, max_passes).drop("__cell", "__inside", "__source", "__c", "__start", "block",
-                                                      "quotas")
+    return _take(rows, shards, seed, max_passes).drop("__cell", "__inside", "__source", "__c", "__start", "__block",
+                                                      "__quotas")
 
 
 def _take(rows: DataFrame, shards: int, seed: int, max_passes: int) -> DataFrame:
     """Words, whole copies and first shard of documents whose place on their source's line is known."""
     start = F.col("__start") + F.col("__inside")
-    words = F.least(F.element_at("quotas", shards) * F.col("block"), F.col("source_size") * max_passes)
+    words = F.least(F.element_at("__quotas", shards) * F.col("__block"), F.col("source_size") * max_passes)
     passes = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     rest = F.greatest(F.lit(0), F.least(F.col("size"), words - passes * F.col("source_size") - start))
     taken = (passes * F.col("size") + rest).cast("long")
     chance: Column = F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(1 << 20)) / float(1 << 20)
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(
         F.when((F.col("target") > 0) | (F.col("source_size") == 0), 1).otherwise(0))
-    shard = F.size(F.filter("quotas", lambda q: q * F.col("block") <= start))
+    shard = F.size(F.filter("__quotas", lambda q: q * F.col("__block") <= start))
     return (rows.withColumn("taken", taken).withColumn("copies", copies.cast("int"))
             .withColumn("first_shard", F.when((F.col("taken") > 0) & (shard < shards), shard)))

@@ -22,8 +22,8 @@ MAX_WALK = 64
 
 def _feistel(x: Column, n: Column, seed: int) -> Column:
     """A permutation of 0..a*b-1, where a and b are near the square root of ``n`` and a*b >= n."""
-    a = F.ceil(F.sqrt(n.cast("double")))
-    b = F.ceil(n / a)
+    a = F.greatest(F.ceil(F.sqrt(n.cast("double"))), F.lit(1))
+    b = F.greatest(F.ceil(n / a), F.lit(1))
     left, right = F.floor(x / b), x % b
     for i in range(ROUNDS):
         if i % 2:

@@ -216,7 +216,9 @@ def _add_level(tree: SuffixTree, depth: int, code: np.ndarray, word: np.ndarray,
     p += rest[group] * below
     left, left_below = (np.maximum(1 - np.bincount(group, x, len(codes)), 1e-12) for x in (p, below))
     divergence = np.bincount(group, p * np.log(p / below), len(codes)) + left * np.log(left / left_below)
-    keep = (total >= max(2, least)) & (divergence >= LEAST_DIVERGENCE)
+    # Chance alone makes a context diverge by about its kinds of followers over its count.
+    chance = np.bincount(group, minlength=len(codes)) / total
+    keep = (total >= max(2, least)) & (divergence - chance >= LEAST_DIVERGENCE)
     nodes = np.r_[tree.nodes, codes[keep]]
     order = np.argsort(nodes)
     moved = np.argsort(order)
