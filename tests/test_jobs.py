@@ -146,3 +146,70 @@ def test_forecast_run_is_idempotent_and_resumes_from_checkpoint(spark, small_dir
     for n, rows in tables.items():
         assert sorted(store.read(n).drop("created_at").collect()) == rows
     assert store.read("maintenance_schedule").filter(F.col("created_at") == F.lit(RUN2)).count() == len(first)
+
+
+def test_empty_payloads_leave_no_folder_behind(spark, small_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    for name in ("park_sites", "maintenance_tasks", "weather_forecast", "maintenance_schedule"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    for name in ("forecast_payloads", "daily_checkpoint"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{base}/{name}.parquet")
+    with pytest.raises(quality.QualityError):
+        run_jobs.forecast_run(spark, base, str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists()
+    kept = run_jobs.open_store(spark, base, str(tmp_path / "kept")).counts()
+    with pytest.raises(quality.QualityError):
+        run_jobs.load_from_checkpoint(spark, base, str(tmp_path / "kept"), reset=True)
+    assert Store(spark, str(tmp_path / "kept")).counts() == kept and min(kept.values()) > 0
+
+
+def test_all_missing_ids_are_reported(spark, tmp_path):
+    child, parent = spark.range(50).toDF("park_id"), spark.range(3).toDF("park_id")
+    report = quality.foreign_key_report([("fine", parent, child, "park_id"), ("site", child, parent, "park_id")])
+    with pytest.raises(quality.QualityError, match="'site' failed; 47 missing ids"):
+        quality.fail_on_first(report, str(tmp_path / "ids"))
+    assert {r.missing_id for r in spark.read.parquet(str(tmp_path / "ids")).collect()} == set(range(3, 50))
+
+
+def test_append_keeps_every_stored_decision(spark, small_dir):
+    root = work_folder(spark, "test-append")
+    stored = Counter(spark.read.parquet(f"{small_dir}/maintenance_schedule.parquet").collect())
+    once = run_jobs.append_schedule(spark, small_dir, root, RUN1).collect()
+    added = Counter(once) - stored
+    assert not stored - Counter(once) and added.total() == Tables(spark, small_dir).decisions().count()
+    assert min(r.schedule_id for r in added) > max(r.schedule_id for r in stored)
+    assert len({r.schedule_id for r in added}) == added.total()
+    twice = run_jobs.append_schedule(spark, small_dir, root, RUN2).collect()
+    assert len(twice) == len(once) + added.total() and not Counter(once) - Counter(twice)
+
+
+def test_archive_run_decides_in_the_units_of_the_rules(spark, tmp_path):
+    base, day = str(tmp_path / "tables"), dt.date(2025, 3, 1)
+    rule = '{"skip_if": [{"field": "soil_temperature_0cm", "operator": "lt", "value": 41, "reason": "cold"}],' \
+           ' "require": [{"field": "precipitation", "operator": "gte", "value": 1, "reason": "rain"}]}'
+    values = "soil_moisture_0_to_1cm array<double>, soil_temperature_0cm array<double>, precipitation_sum array<double>, " \
+             "temperature_2m_max array<double>, temperature_2m_min array<double>, et0_fao_evapotranspiration array<double>"
+    frames = {
+        "park_sites": ([(1, "A", "38", "-85", None, None, None)], "park_id long, name string, latitude string, "
+                       "longitude string, location string, area_size string, park_type string"),
+        "maintenance_tasks": ([(1, "Mow", None, None, None, rule)], "task_id int, task_name string, category string, "
+                              "description string, frequency_days string, weather_constraints string"),
+        "weather_forecast": ([], "forecast_id long, park_id long, forecast_date date, soil_temperature_0cm double, "
+                             "soil_moisture_0_to_1cm double, evapotranspiration double, precipitation double, created_at timestamp"),
+        "maintenance_schedule": ([], "schedule_id long, park_id long, task_id int, schedule_date date, recommendation string, "
+                                 "reason string, created_at timestamp"),
+        "archive_payloads": ([(i, park, day, day, RUN1, (["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-09"], [0.2] * 4,
+                               [4.0, 6.0, 6.0, 6.0], [30.0, 25.0, None, 30.0], [9.0] * 4, [1.0] * 4, [2.0] * 4))
+                              for i, park in enumerate((1, 99))],
+                             "payload_id long, park_id long, start_date date, end_date date, fetched_at timestamp, "
+                             f"daily struct<{('time array<string>, ' + values).replace(' array', ':array')}>"),
+    }
+    for name, (rows, schema) in frames.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
+    for _ in range(2):
+        rows = run_jobs.archive_observation_run(spark, base, day, dt.date(2025, 3, 4), str(tmp_path / "store")).collect()
+        assert {r.schedule_date.day: (r.recommendation, r.reason) for r in rows} == {
+            1: ("skipped", "cold"), 2: ("skipped", "Requirement not met: rain"),
+            3: ("recommended", "All weather conditions are favorable.")}
+    store = Store(spark, str(tmp_path / "store"))
+    assert [store.read(n).count() for n in ("daily_observation", "maintenance_schedule", "decision_audit")] == [3, 3, 3]

@@ -40,13 +40,14 @@ def test_page_is_a_top_k(spark, small_dir):
 
 
 def test_upsert_reads_only_touched_date_partitions(spark, small_dir):
-    from pyspark.sql import functions as F
-
     from verdant.operators import upsert
     from verdant.plans.run_jobs import open_store
+    from verdant.storage import materialize
 
     store = open_store(spark, small_dir)
-    batch = Tables(spark, small_dir).known_clean.filter(F.col("forecast_date") >= F.lit(dt.date(2025, 4, 1)))
-    touched = upsert.touched_partitions(store, "weather_forecast", batch)
-    plan = touched._jdf.queryExecution().optimizedPlan().toString()
-    assert "dynamicpruning" in plan
+    batch = materialize(Tables(spark, small_dir).known_clean.filter("forecast_date between '2025-03-01' and '2025-03-02'"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_text(upsert.touched_partitions(store, "weather_forecast", batch))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters:")[1]
+    assert "forecast_date" in filters and ">= 2025-03-01" in filters and "<= 2025-03-02" in filters

@@ -1,6 +1,7 @@
 """Rule evaluation: hand-derived decisions for one site around day D."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +187,13 @@ def test_day_spans_option_keeps_hour_spans_without_day_keys(spark):
     opts = R.RuleOptions(day_spans=True)
     out = R.evaluate(daily_rows(spark, changes={2: {"precipitation": 1.0}}), tasks, R.flatten_rules(tasks, opts), opts)
     assert decision_on(out) == ("deferred", "(In 2d) storm")
+
+
+def test_very_long_reasons_and_no_tasks(spark):
+    for reason in ("x" * 100_000, 'a "quoted" \\ part ' * 5_000):
+        doc = {"skip_if": [rule("precipitation", "gte", 0, reason)]}
+        tasks = task_table(spark, [doc, json.dumps(doc) + " {}"])
+        flat = R.flatten_rules(tasks).collect()
+        assert [(r.task_id, r.reason) for r in flat] == [(1, reason)]
+    none = task_table(spark, [{}]).limit(0)
+    assert R.evaluate(daily_rows(spark), none, R.flatten_rules(none)).count() == 0

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from verdant.config import RULE_KINDS
 from verdant.functions.text import strip_text
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# Escapes go first, so that a string literal is a plain run of characters; a repeated group would overflow the stack.
+_ESCAPE = r"\\."
+_STRING_LITERAL = r'"[^"]*"'
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _SCALAR_TOKEN = r'^(""|-?[0-9.eE+-]+|true|false|null)$'
 
 
 def _single_value(text: Column) -> Column:
     """True when ``text`` (already parsed as JSON) holds nothing after its first value."""
-    blanked = F.regexp_replace(text, _STRING_LITERAL, '""')
+    blanked = F.regexp_replace(F.regexp_replace(text, _ESCAPE, ""), _STRING_LITERAL, '""')
     brackets = F.regexp_replace(blanked, r"[^\[\]{}]", "")
     n = F.length(brackets)
     # Running depth over all brackets but the last: reaching zero early

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from verdant.storage import materialize
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "row_pos") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "row_pos", kind: str = "int") -> DataFrame:
     """``df`` with ``name``: the 1-based rank of each row in ``order`` (ties in input order).
 
     The order keys should make the order total (end with a unique key).
@@ -35,7 +35,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "row_pos") ->
     )
     return (
         sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast(kind))
         .drop("_part", "_seq", "_offset")
     )
 

@@ -23,9 +23,9 @@ class QualityError(RuntimeError):
 def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Distinct non-null ``child_key`` values with no row in ``parent`` (one column ``missing_id``)."""
     parent_key = parent_key or child_key
-    ids = child.select(F.col(child_key).cast("bigint").alias("missing_id")).filter(F.col("missing_id").isNotNull())
+    ids = child.select(F.col(child_key).cast("bigint").alias("missing_id")).dropna().distinct()
     known = parent.select(F.col(parent_key).cast("bigint").alias("missing_id"))
-    return ids.join(known, "missing_id", "left_anti").distinct()
+    return ids.join(known, "missing_id", "left_anti")
 
 
 def foreign_key_report(relations: list[tuple[str, DataFrame, DataFrame, str]]) -> DataFrame:
@@ -42,15 +42,18 @@ def foreign_key_report(relations: list[tuple[str, DataFrame, DataFrame, str]]) -
     return out
 
 
-def fail_on_first(report: DataFrame, sample: int = 20) -> None:
-    """Raise for the first relation with orphans, naming up to ``sample`` missing ids."""
-    first = report.agg(F.min("check_order").alias("o")).first()["o"]
+def fail_on_first(report: DataFrame, path: str, named: int = 20) -> None:
+    """Raise for the first relation with orphans.
+
+    All missing ids are written to ``path``; the error gives their number, the path and the first ``named`` ids.
+    """
+    first = report.agg(F.min_by(F.struct("check_order", "relation"), "check_order").alias("o")).first()["o"]
     if first is None:
         return
-    rows = report.filter(F.col("check_order") == first).orderBy("missing_id").limit(sample).collect()
-    relation = rows[0]["relation"]
-    ids = ", ".join(str(r["missing_id"]) for r in rows)
-    raise QualityError(f"foreign key check '{relation}' failed; missing ids: {ids}")
+    report.write.mode("overwrite").parquet(path)
+    missing = report.sparkSession.read.parquet(path).filter(F.col("check_order") == first["check_order"])
+    ids = ", ".join(str(r["missing_id"]) for r in missing.orderBy("missing_id").limit(named).collect())
+    raise QualityError(f"foreign key check '{first['relation']}' failed; {missing.count()} missing ids in {path}: {ids}")
 
 
 def constraint_report(schedule: DataFrame, tasks_raw: DataFrame) -> DataFrame:

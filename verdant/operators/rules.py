@@ -438,7 +438,8 @@ def _compiled_decisions(daily: DataFrame, inlined, options: RuleOptions) -> Data
         else:
             win = f"coalesce({', '.join(candidates)})"
         decisions.append(f"named_struct('task_id', {int(t['task_id'])}, '_win', CAST({win} AS {CANDIDATE_TYPE}))")
-    return rows.selectExpr("park_id", "forecast_date", f"inline(array({', '.join(decisions)}))")
+    return rows.selectExpr("park_id", "forecast_date", f"inline(CAST(array({', '.join(decisions)}) AS "
+                           f"array<struct<task_id:int,_win:{CANDIDATE_TYPE}>>))")
 
 
 def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options: RuleOptions = RuleOptions(),
@@ -529,11 +530,8 @@ def neighbour_days(daily: DataFrame, k: int) -> DataFrame:
     site has; missing days simply find no partner.
     """
     keys = daily.select("park_id", "forecast_date")
-    offsets = [F.lit(i) for i in range(-k, k + 1) if i != 0]
-    if not offsets:
-        return keys.select("park_id", "forecast_date", F.lit(None).cast("int").alias("offset_days"),
-                           F.lit(None).cast("date").alias("neighbour_date")).limit(0)
-    probes = keys.select("park_id", "forecast_date", F.explode(F.array(*offsets)).alias("offset_days")).withColumn(
+    offsets = F.array_remove(F.sequence(F.lit(-k), F.lit(k)), 0)
+    probes = keys.select("park_id", "forecast_date", F.explode(offsets).alias("offset_days")).withColumn(
         "neighbour_date", F.date_add("forecast_date", F.col("offset_days"))
     )
     targets = keys.select("park_id", F.col("forecast_date").alias("neighbour_date"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from verdant.config import METRIC_NAMES
 from verdant.operators.ordering import with_position
-from verdant.storage import work_folder
+from verdant.storage import materialize, work_folder
 from verdant.store import PARTITIONS, Store
 
 DAILY_KEY = ["park_id", "forecast_date"]
@@ -36,8 +36,8 @@ SCHEDULE_TABLE_COLUMNS = ["schedule_id", "park_id", "task_id", "schedule_date",
 
 def _new_ids(rows: DataFrame, key: list[str], id_column: str, start_after: Column) -> DataFrame:
     """Consecutive ids above ``start_after`` for ``rows``, numbered in key order."""
-    ranked = with_position(rows, [F.col(k) for k in key], "_rank")
-    return ranked.withColumn(id_column, (start_after + F.col("_rank")).cast("bigint")).drop("_rank")
+    ranked = with_position(rows, [F.col(k) for k in key], "_rank", "bigint")
+    return ranked.withColumn(id_column, start_after + F.col("_rank")).drop("_rank")
 
 
 def _largest_id(stored: DataFrame, id_column: str) -> Column:
@@ -97,7 +97,8 @@ def stage_and_overwrite_partitions(store: Store, name: str, merged: DataFrame) -
     merged.withColumn("site_bucket", store.bucket()).write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
-        .repartition(*keys)
+        # Large partitions are split over tasks, small ones are written together.
+        .hint("rebalance", *[F.col(k) for k in keys])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -106,10 +107,16 @@ def stage_and_overwrite_partitions(store: Store, name: str, merged: DataFrame) -
 
 
 def touched_partitions(store: Store, name: str, batch: DataFrame) -> DataFrame:
-    """Stored rows of the (date, bucket) partitions the batch touches; only those partitions are read."""
+    """Stored rows of the (date, bucket) partitions the batch touches; only those partitions are read.
+
+    The batch's first and last date bound the scan as literals, whatever plan the join gets. ``batch`` should be
+    materialised, as it is read several times.
+    """
     date_column = PARTITIONS[name][0]
     keys = batch.select(F.col(date_column), store.bucket().alias("site_bucket")).distinct()
-    return store.read(name, partitions=True).join(keys, [date_column, "site_bucket"], "left_semi").drop("site_bucket")
+    first, last = batch.agg(F.min(date_column), F.max(date_column)).first()
+    stored = store.read(name, partitions=True).filter(F.col(date_column).between(F.lit(first), F.lit(last)))
+    return stored.join(keys, [date_column, "site_bucket"], "left_semi").drop("site_bucket")
 
 
 def _run_time(run_time: dt.datetime | None) -> Column:
@@ -118,6 +125,7 @@ def _run_time(run_time: dt.datetime | None) -> Column:
 
 def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Upsert daily rows on (park_id, forecast_date) into the stored ``weather_forecast``."""
+    batch = materialize(batch)
     largest = _largest_id(store.read("weather_forecast"), "forecast_id")
     merged = merge_daily(touched_partitions(store, "weather_forecast", batch), batch, _run_time(run_time), largest)
     stage_and_overwrite_partitions(store, "weather_forecast", merged)
@@ -125,12 +133,20 @@ def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None =
 
 def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Upsert decisions on (park_id, task_id, schedule_date) into the stored ``maintenance_schedule``."""
+    batch = materialize(batch)
     largest = _largest_id(store.read("maintenance_schedule"), "schedule_id")
     merged = merge_schedule(touched_partitions(store, "maintenance_schedule", batch), batch, _run_time(run_time),
                             largest)
     stage_and_overwrite_partitions(store, "maintenance_schedule", merged)
 
 
+def append_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
+    """Add decisions to the stored ``maintenance_schedule`` under new ids, leaving every stored row as it is."""
+    largest = _largest_id(store.read("maintenance_schedule"), "schedule_id")
+    rows = batch.select(*SCHEDULE_KEY, "recommendation", "reason").withColumn("created_at", _run_time(run_time))
+    store.write("maintenance_schedule", _new_ids(rows, SCHEDULE_KEY, "schedule_id", largest), "append")
+
+
 def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> None:
     """Whole-row upsert on ``key`` into a partitioned table without row ids."""
     stored = touched_partitions(store, name, batch)

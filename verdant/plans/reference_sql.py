@@ -164,7 +164,12 @@ STATEMENTS: dict[str, tuple] = {
     "table_census": ("table_census", None),
     "recover_site_ids": ("recover_site_ids", None),
     "seed_reference_tables": ("stored_tasks", None),
-    "archive_observation_run": ("flagged_observations", None),
+    "archive_season_run": (
+        "decisions", f"SELECT {_DECISION} FROM decisions",
+        {"clean_daily": "archive_daily", "flatten_rules": "flatten_rules_day_spans",
+         "rule_candidates": "rule_candidates_ignore_missing"},
+    ),
+    "scan_sql": ("district_decisions", None),
     "forecast_run": ("decisions", f"SELECT {_DECISION} FROM decisions", {"readings": "payload_readings"}),
     "extract_transform_run": ("clean_daily", None, {"readings": "payload_readings"}),
     "load_from_checkpoint": ("decisions", f"SELECT {_DECISION} FROM decisions", {"clean_daily": "checkpoint_daily"}),

@@ -24,6 +24,7 @@ from verdant.operators.upsert import DAILY_KEY, SCHEDULE_KEY
 from verdant.sources import archive, checkpoint, payloads, sites as site_src, tables
 from verdant.functions.text import parse_truncated_int, strip_text
 from verdant.plans.context import Tables
+from verdant.plans.quality_jobs import CALENDAR_END, CALENDAR_START
 from verdant.storage import materialize, work_folder
 from verdant.store import Store
 
@@ -139,7 +140,7 @@ def load_daily(store: Store, daily: DataFrame, sites_raw: DataFrame, tasks_raw:
         ("daily_site", daily, known, "park_id"),
         ("schedule_site", decisions, known, "park_id"),
         ("schedule_task", decisions, tasks_raw, "task_id"),
-    ]))
+    ]), store.quarantine_path("missing_ids"))
     expected = materialize(
         quality.keyed_reconciliation("weather_forecast", store.read("weather_forecast"), known_daily, DAILY_KEY)
         .unionByName(quality.keyed_reconciliation("maintenance_schedule", store.read("maintenance_schedule"),
@@ -158,27 +159,33 @@ def forecast_run(spark: SparkSession, base: str, store_root: str | None = None,
     With ``resume`` and a finished checkpoint in the store, the payloads are
     not read again and the run restarts from the checkpoint.
     """
-    store = open_store(spark, base, store_root)
+    store = Store(spark, store_root or work_folder(spark, "store"))
     sites_raw = tables.load(spark, base, "park_sites")
     tasks_raw = tables.load(spark, base, "maintenance_tasks")
-    seed_dimensions(store, sites_raw, tasks_raw)
     if not (resume and store.exists("checkpoint/_SUCCESS")):
+        # Stops on empty input before anything is written.
         extract_to_checkpoint(spark, tables.load(spark, base, "forecast_payloads"), sites_raw, store)
+    store = open_store(spark, base, store.root)
+    seed_dimensions(store, sites_raw, tasks_raw)
     daily = checkpoint.read_checkpoint(spark, store.checkpoint_path)
     return load_daily(store, daily, sites_raw, tasks_raw, "fail", run_time)
 
 
-def load_from_checkpoint(spark: SparkSession, base: str, store_root: str | None = None, reset: bool = True,
+def load_from_checkpoint(spark: SparkSession, base: str, store_root: str | None = None, reset: bool = False,
                          run_time: dt.datetime | None = None) -> DataFrame:
     """Second half from landed checkpoint lines; returns the decisions.
 
     Lines whose site id or date does not parse go to the quarantine; of
     lines sharing a key the last in file order is used; daily rows of
-    unknown sites are quarantined and get no decision.
+    unknown sites are quarantined and get no decision. Without usable lines
+    the run stops before it writes or resets anything. ``reset`` empties the
+    stored tables first.
     """
-    store = Store(spark, store_root or work_folder(spark, "store"))
-    store.create_tables(reset=reset)
     lines = tables.load(spark, base, "daily_checkpoint")
+    quality.check_non_empty(checkpoint.parse_checkpoint_lines(lines), "the daily checkpoint")
+    store = open_store(spark, base, store_root)
+    if reset:
+        store.create_tables(reset=True)
     checkpoint.rejected_lines(lines).write.mode("overwrite").parquet(store.quarantine_path("checkpoint_lines"))
     daily = checkpoint.keep_last_line(checkpoint.parse_checkpoint_lines(lines)).drop("line_no")
     sites_raw = tables.load(spark, base, "park_sites")
@@ -205,35 +212,48 @@ def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None
 # ------------------------------------------------------------------ archive variant
 
 def archive_observation_run(spark: SparkSession, base: str, start: dt.date | None = None,
-                            end: dt.date | None = None, store_root: str | None = None) -> DataFrame:
-    """Archive payloads of known sites over a date range to stored, flagged daily observations.
-
-    Rejected payloads go to the quarantine, the calendar coverage of the
-    range is reported as a warning, the irrigation flag is derived, and the
-    observations are upserted on (park_id, observation_date). Returns the
-    loaded observations.
+                            end: dt.date | None = None, store_root: str | None = None,
+                            run_time: dt.datetime | None = None) -> DataFrame:
+    """Decide tasks from observed weather: archive payloads of known sites from ``start`` to ``end``.
+
+    The range is yesterday and today unless given. Observations are upserted
+    with their irrigation flag, decisions with the rule and value behind each
+    in ``decision_audit``. Rules use their day spans and ignore missing values.
+    Rejected payloads and observations of unknown sites go to the quarantine;
+    null and clipped values and missing days are logged. Returns the decisions.
     """
-    store = Store(spark, store_root or work_folder(spark, "store"))
-    store.ensure("daily_observation")
+    end = end or dt.date.today()
+    start = start or end - dt.timedelta(days=1)
+    store = open_store(spark, base, store_root)
     raw = tables.load(spark, base, "archive_payloads")
+    tasks_raw = tables.load(spark, base, "maintenance_tasks")
     known = site_src.known_site_ids(tables.load(spark, base, "park_sites"))
     archive.rejected_archive_payloads(raw).write.mode("overwrite").parquet(store.quarantine_path("archive"))
-    obs = archive.archive_observations(raw).join(known, "park_id", "left_semi")
-    if start is not None:
-        obs = obs.filter(F.col("observation_date") >= F.lit(start))
-    if end is not None:
-        obs = obs.filter(F.col("observation_date") <= F.lit(end))
+    dated = archive.archive_observations(raw).filter(F.col("observation_date").between(F.lit(start), F.lit(end)))
+    obs, unknown = quality.split_known(materialize(dated), known)
+    unknown.write.mode("overwrite").parquet(store.quarantine_path("archive_orphans"))
     flagged = materialize(obs.withColumn("irrigation_needed", archive.irrigation_needed()))
-    if start is not None and end is not None:
-        coverage = quality.check_calendar(flagged.withColumnRenamed("observation_date", "forecast_date"), known,
-                                          start, end)
-        gaps = coverage.filter(F.size("missing_dates") > 0).count()
-        if gaps:
-            log.warning("%s sites miss archive days between %s and %s", gaps, start, end)
+    values = materialize(archive.daily_values(flagged))
+    log.info("null values: %s", cleaning.null_counts(values))
+    for row in cleaning.clip_counts(values).collect():
+        log.info("clipped %s: %s below, %s above", row["metric"], row["below_count"], row["above_count"])
+    gaps = quality.check_calendar(values, known, start, end).filter(F.size("missing_dates") > 0).count()
+    if gaps:
+        log.warning("%s sites miss archive days between %s and %s", gaps, start, end)
+    options = rule_ops.RuleOptions(day_spans=True, ignore_missing=True)
+    audit = materialize(rule_ops.evaluate(cleaning.clip(values), tasks_raw, rule_ops.flatten_rules(tasks_raw, options),
+                                          options, audit=True))
+    for name in ("daily_observation", "decision_audit"):
+        store.ensure(name)
     upsert.upsert_rows(store, "daily_observation", flagged, ["park_id", "observation_date"])
-    return flagged
+    upsert.upsert_schedule(store, audit, run_time)
+    upsert.upsert_rows(store, "decision_audit", audit, SCHEDULE_KEY)
+    return audit.select(*SCHEDULE_KEY, "recommendation", "reason")
 
 
+def archive_season_run(spark: SparkSession, base: str) -> DataFrame:
+    """The archive run over the season that the calendar check covers."""
+    return archive_observation_run(spark, base, CALENDAR_START, CALENDAR_END)
 
 
 # ------------------------------------------------------------------ keyed loads
@@ -254,3 +274,12 @@ def upsert_schedule(spark: SparkSession, base: str, store_root: str | None = Non
     store = open_store(spark, base, store_root)
     upsert.upsert_schedule(store, materialize(t.decisions()), run_time)
     return store.read("maintenance_schedule")
+
+
+def append_schedule(spark: SparkSession, base: str, store_root: str | None = None,
+                    run_time: dt.datetime | None = None) -> DataFrame:
+    """Append the run's decisions to the stored ones, which all stay as they are; returns the table."""
+    t = Tables(spark, base)
+    store = open_store(spark, base, store_root)
+    upsert.append_schedule(store, materialize(t.decisions()), run_time)
+    return store.read("maintenance_schedule")

@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.config import ROUND_DIGITS
+from verdant.operators.rollup import nan_to_null
+
+MM_PER_INCH = 25.4
+
 # The six daily variables of an archive payload, in payload order.
 ARCHIVE_VARIABLES = (
     "soil_moisture_0_to_1cm",
@@ -63,6 +68,18 @@ def archive_observations(payloads: DataFrame) -> DataFrame:
     )
 
 
+def daily_values(observations: DataFrame) -> DataFrame:
+    """Observations as daily rows in the rules' units: °F and inches. NaN becomes null."""
+    values = {
+        "soil_temperature_0cm": nan_to_null("soil_temperature_0cm") * 9 / 5 + 32,
+        "soil_moisture_0_to_1cm": nan_to_null("soil_moisture_0_to_1cm"),
+        "evapotranspiration": nan_to_null("et0_fao_evapotranspiration") / MM_PER_INCH,
+        "precipitation": nan_to_null("precipitation_sum") / MM_PER_INCH,
+    }
+    return observations.select("park_id", F.col("observation_date").alias("forecast_date"),
+                               *[F.round(v, ROUND_DIGITS).alias(m) for m, v in values.items()])
+
+
 def irrigation_needed(min_et0_mm: float = 2.0, max_rain_mm: float = 3.0) -> F.Column:
     """Whether a day needs irrigation: ET0 at least 2 mm and rain under 3 mm.
 

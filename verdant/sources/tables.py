@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
+LANDED_TABLES = ("park_sites", "maintenance_tasks", "hourly_readings", "forecast_payloads", "daily_checkpoint",
+                 "weather_forecast", "maintenance_schedule", "archive_payloads")
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -17,15 +19,11 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def query(spark: SparkSession, base: str, text: str, args: dict | None = None,
-          names: list[str] | None = None) -> DataFrame:
-    """Run SQL with named parameters (``:name``) over the tables of ``base``.
+          names: tuple[str, ...] = LANDED_TABLES) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over the tables ``names`` of ``base``.
 
-    Each table is visible under its own name as a temporary view; ``names``
-    limits which tables are registered (all ``*.parquet`` folders when
-    omitted, which needs a listable local or mounted folder).
+    Each table is visible under its own name as a temporary view.
     """
-    if names is None:
-        names = sorted(n[: -len(".parquet")] for n in os.listdir(base) if n.endswith(".parquet"))
     for name in names:
         load(spark, base, name).createOrReplaceTempView(name)
     return spark.sql(text, args=args or {})

@@ -24,9 +24,13 @@ SCHEMAS = {
     "weather_forecast": f"forecast_id bigint, park_id bigint, forecast_date date, {_METRICS}, created_at timestamp",
     "maintenance_schedule": "schedule_id bigint, park_id bigint, task_id int, schedule_date date, "
                             "recommendation string, reason string, created_at timestamp",
-    "daily_partial": "park_id bigint, park_name string, forecast_date date, "
-                     + ", ".join(f"{m}_sum double, {m}_n bigint" for m in METRIC_NAMES)
-                     + ", applied_batch bigint",
+    "arrived_reading": f"reading_id bigint, park_id bigint, park_name string, reading_ts timestamp, {_METRICS}, "
+                       "forecast_date date",
+    "payload_reading": f"payload_id bigint, park_id bigint, park_name string, reading_ts timestamp, {_METRICS}, "
+                       "requested_on date",
+    "payload_quarantine": "payload_id bigint, park_id bigint, reason string, requested_on date",
+    "decision_audit": "park_id bigint, task_id int, schedule_date date, recommendation string, reason string, "
+                      "phase int, position int, offset_days int, rule_field string, observed double",
     "fill_value": "metric string, fill_value double",
     "daily_observation": "park_id bigint, observation_date date, soil_moisture_0_to_1cm double, "
                          "soil_temperature_0cm double, precipitation_sum double, temperature_2m_max double, "
@@ -39,7 +43,10 @@ PARTITIONS = {
     "weather_forecast": ("forecast_date", "site_bucket"),
     "maintenance_schedule": ("schedule_date", "site_bucket"),
     "daily_observation": ("observation_date", "site_bucket"),
-    "daily_partial": ("forecast_date", "site_bucket"),
+    "arrived_reading": ("forecast_date", "site_bucket"),
+    "payload_reading": ("requested_on", "site_bucket"),
+    "payload_quarantine": ("requested_on", "site_bucket"),
+    "decision_audit": ("schedule_date", "site_bucket"),
 }
 
 
