@@ -40,11 +40,17 @@ class _Slots(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= CHUNK:
             self.clear()
-        slot = self[token] = zlib.crc32(token.encode("utf-8", "surrogatepass")) % SLOTS
+        slot = self[token] = zlib.crc32(token.encode("utf-8", "surrogatepass")) % (SLOTS - 1) + 1
         return slot
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, TOKEN.findall(text or "")), np.int16)
+        """The slots of a text's tokens; slot 0 stands for a token that was one of the two before it."""
+        found = np.fromiter(map(self.__getitem__, TOKEN.findall(text or "")), np.int16)
+        again = np.zeros(len(found), bool)
+        for back in (1, 2):
+            again[back:] |= found[back:] == found[:-back]
+        found[again] = 0
+        return found
 
 
 def index_vectors(seed: int = 0) -> np.ndarray:
