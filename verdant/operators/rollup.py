@@ -41,11 +41,16 @@ def daily_rollup(readings: DataFrame, tz: str = LOCAL_TIME_ZONE, ts_column: str
         local_date(ts_column, tz).alias("forecast_date"),
         *[nan_to_null(m.name).alias(m.name) for m in METRICS],
     )
-    aggs = []
-    for m in METRICS:
-        if m.daily == "mean":
-            agg = F.avg(m.name)
-        else:
-            agg = F.coalesce(F.sum(m.name), F.lit(0.0))
-        aggs.append(F.round(agg, ROUND_DIGITS).alias(m.name))
-    return clean.groupBy(*DAILY_KEY).agg(*aggs)
+    return clean.groupBy(*DAILY_KEY).agg(*_day_values())
+
+
+def payload_days(readings: DataFrame, tz: str = LOCAL_TIME_ZONE) -> DataFrame:
+    """One row per (payload_id, park_id, local date) of payload readings, whatever site name was sent."""
+    days = readings.withColumn("forecast_date", local_date("reading_ts", tz))
+    return days.groupBy("payload_id", "park_id", "forecast_date").agg(*_day_values())
+
+
+def _day_values() -> list[F.Column]:
+    """The day's value of each metric: a mean that skips nulls, or a sum that is 0.0 for nothing."""
+    values = {m.name: F.avg(m.name) if m.daily == "mean" else F.coalesce(F.sum(m.name), F.lit(0.0)) for m in METRICS}
+    return [F.round(v, ROUND_DIGITS).alias(name) for name, v in values.items()]

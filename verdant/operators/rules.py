@@ -298,9 +298,9 @@ def _candidate(rule: Column, options: RuleOptions) -> Column:
     )
 
 
-def winning_candidate(options: RuleOptions = RuleOptions()) -> Column:
-    """Struct of the first firing rule for the current row, or null."""
-    fired = F.filter(
+def firing_candidates(options: RuleOptions = RuleOptions()) -> Column:
+    """The rules that fire for the current row, in (phase, position) order, each with its nearest hit."""
+    return F.filter(
         F.transform(
             F.col("rules"),
             lambda r: F.struct(
@@ -313,7 +313,11 @@ def winning_candidate(options: RuleOptions = RuleOptions()) -> Column:
         ),
         lambda c: c["hit"].isNotNull(),
     )
-    return F.get(fired, 0)
+
+
+def winning_candidate(options: RuleOptions = RuleOptions()) -> Column:
+    """Struct of the first firing rule for the current row, or null."""
+    return F.get(firing_candidates(options), 0)
 
 
 def decision_columns(win: Column) -> list[Column]:
@@ -510,6 +514,24 @@ def rule_hits(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> DataF
     )
 
 
+def rule_impact(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, the decisions it applies to, those it decides and those it alone keeps from being recommended.
+
+    Only firing rules are exploded, and their counts are summed within each
+    task before the shuffle, which then carries one row per rule.
+    """
+    key = ["task_id", "phase", "position"]
+    rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), max_span_days(rules))
+    fired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules)).select("task_id", firing_candidates().alias("fired"))
+    each = fired.select("task_id", F.size("fired").alias("firing"), F.posexplode("fired").alias("place", "rule"))
+    counts = each.select("task_id", "rule.phase", "rule.position", "place", "firing").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("applies"),
+        F.count_if(F.col("place") == 0).alias("wins"),
+        F.count_if(F.col("firing") == 1).alias("sole"),
+    )
+    return rules.select(*key).join(counts, key, "left").na.fill(0, ["applies", "wins", "sole"])
+
+
 def phase_winners(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, phase: int) -> DataFrame:
     """For one phase alone: the first firing rule of each decision, with its offset and reason.
 

@@ -147,6 +147,14 @@ def append_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None
     store.write("maintenance_schedule", _new_ids(rows, SCHEDULE_KEY, "schedule_id", largest), "append")
 
 
+def replace_facts(store: Store, daily: DataFrame, decisions: DataFrame, run_time: dt.datetime | None = None) -> None:
+    """Replace both stored fact tables whole; rows are numbered from 1 in key order."""
+    for name, rows, key, id_column in (("weather_forecast", daily, DAILY_KEY, "forecast_id"),
+                                       ("maintenance_schedule", decisions, SCHEDULE_KEY, "schedule_id")):
+        dated = rows.withColumn("created_at", _run_time(run_time))
+        store.write(name, _new_ids(dated, key, id_column, F.lit(0).cast("bigint")))
+
+
 def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> None:
     """Whole-row upsert on ``key`` into a partitioned table without row ids."""
     stored = touched_partitions(store, name, batch)

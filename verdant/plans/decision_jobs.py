@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdant.operators import cleaning, rules as rule_ops
+from verdant.operators import cleaning, rules as rule_ops, visits
 from verdant.operators.rules import RuleOptions
 from verdant.plans.context import Tables, known_only
 
@@ -53,6 +53,18 @@ def rule_hits(spark: SparkSession, base: str) -> DataFrame:
     return rule_ops.rule_hits(t.known_clean, t.tasks_raw, t.rules)
 
 
+def rule_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How often each rule applies, decides, and alone keeps a task from being recommended."""
+    t = Tables(spark, base)
+    return rule_ops.rule_impact(t.known_clean, t.tasks_raw, t.rules)
+
+
+def work_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The visits to plan per site and task: recommended days spaced by the task's recurrence."""
+    t = Tables(spark, base)
+    return visits.plan_visits(t.decisions(), t.tasks)
+
+
 def _phase(spark: SparkSession, base: str, phase: int, with_offset: bool) -> DataFrame:
     t = Tables(spark, base)
     out = rule_ops.phase_winners(t.known_clean, t.tasks_raw, t.rules, phase)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from verdant.config import METRIC_NAMES
 from verdant.operators import cleaning, quality, refresh, rollup as rollup_ops, rules as rule_ops, upsert
 from verdant.operators.upsert import DAILY_KEY, SCHEDULE_KEY
-from verdant.sources import archive, checkpoint, payloads, sites as site_src, tables
+from verdant.sources import archive, checkpoint, payloads, seed_files, sites as site_src, tables, tasks as task_src
 from verdant.functions.text import parse_truncated_int, strip_text
 from verdant.plans.context import Tables
 from verdant.plans.quality_jobs import CALENDAR_END, CALENDAR_START
@@ -67,6 +67,48 @@ def seed_reference_tables(spark: SparkSession, base: str, store_root: str | None
     return store.read("maintenance_task")
 
 
+def setup_from_seed_files(spark: SparkSession, sites_csv: str, tasks_csv: str, store_root: str | None = None,
+                          reset: bool = False) -> DataFrame:
+    """First start: number the sites and tasks of two CSV files in file order and store both dimensions.
+
+    Sites whose coordinates do not parse are dropped after numbering, so ids
+    keep gaps. They and malformed rule documents are logged and kept in the
+    quarantine. Stored rows of the same ids are replaced; ``reset`` empties
+    both tables first. Returns the stored rows of both tables.
+    """
+    store = Store(spark, store_root or work_folder(spark, "store"))
+    sites_raw = seed_files.read_seed_file(spark, sites_csv, seed_files.SITE_CELLS, "park_id")
+    tasks_raw = seed_files.read_seed_file(spark, tasks_csv, seed_files.TASK_CELLS, "task_id")
+    for name, rows in (("seed_sites", site_src.rejected_sites(sites_raw)),
+                       ("seed_tasks", task_src.check_rule_json(tasks_raw))):
+        rows.write.mode("overwrite").parquet(store.quarantine_path(name))
+        for row in spark.read.parquet(store.quarantine_path(name)).toLocalIterator():
+            log.warning("%s: %s", name, row.asDict())
+
+    def filled(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumns({n: F.nullif(F.col(n), F.lit("")) for n in names})
+
+    sites = filled(site_src.scan_sites(sites_raw), "name", "location", "park_type")
+    tasks = filled(task_src.scan_tasks(tasks_raw), "task_name", "category", "description").drop("rules_valid")
+    for name, rows, key in (("park", sites, "park_id"), ("maintenance_task", tasks, "task_id")):
+        store.ensure(name)
+        stored = store.read(name).filter(F.lit(not reset))
+        upsert.replace_table(store, name, upsert.upsert_by_key(stored, rows.select(*stored.columns), [key]))
+    return _dimension_rows(store)
+
+
+def _dimension_rows(store: Store) -> DataFrame:
+    """Stored sites and tasks under common column names."""
+    sites = store.read("park").select(
+        F.lit("park").alias("table_name"), F.col("park_id").alias("row_id"), "name", F.col("park_type").alias("kind"),
+        F.col("location").alias("detail"), F.col("area_size").alias("amount"), "latitude", "longitude")
+    tasks = store.read("maintenance_task").select(
+        F.lit("maintenance_task").alias("table_name"), F.col("task_id").cast("bigint").alias("row_id"),
+        F.col("task_name").alias("name"), F.col("category").alias("kind"), F.col("description").alias("detail"),
+        F.col("frequency_days").alias("amount"), "weather_constraints")
+    return sites.unionByName(tasks, allowMissingColumns=True)
+
+
 # ------------------------------------------------------------------ first half
 
 @dataclass
@@ -194,6 +236,32 @@ def load_from_checkpoint(spark: SparkSession, base: str, store_root: str | None
     return load_daily(store, daily, sites_raw, tasks_raw, "quarantine", run_time)
 
 
+def rebuild_from_landings(spark: SparkSession, base: str, store_root: str | None = None,
+                          run_time: dt.datetime | None = None) -> DataFrame:
+    """Replace both stored fact tables by what all landed forecast payloads give; returns the daily rows.
+
+    Of payloads that cover a site's day, even in part, the one requested last
+    gives the whole row, then the one with the greatest id. Rejected payloads
+    go to the quarantine. Without an accepted one the run stops before it
+    writes anything.
+    """
+    t = Tables(spark, base)
+    classified = materialize(t.classified_payloads)
+    accepted = classified.filter(F.col("reason").isNull())
+    quality.check_non_empty(accepted, "the set of accepted forecast payloads")
+    days = rollup_ops.payload_days(payloads.payload_to_readings(accepted)).join(
+        accepted.select("payload_id", "requested_at"), "payload_id")
+    newest = materialize(days.groupBy("park_id", "forecast_date").agg(
+        F.max(F.struct("requested_at", "payload_id", *METRIC_NAMES)).alias("_day"))
+        .select("park_id", "forecast_date", *[f"_day.{m}" for m in METRIC_NAMES], "_day.payload_id"))
+    daily = materialize(cleaning.clip(cleaning.impute(newest, cleaning.median_fill_values(newest))))
+    decisions = materialize(t.decisions(daily=daily))
+    store = Store(spark, store_root or work_folder(spark, "store"))
+    payloads.rejected_payloads(classified).write.mode("overwrite").parquet(store.quarantine_path("payloads"))
+    upsert.replace_facts(store, daily, decisions, run_time)
+    return daily
+
+
 # ------------------------------------------------------------------ incremental refresh
 
 def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None = None,
