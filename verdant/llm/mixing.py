@@ -5,6 +5,8 @@ each source an integer number of blocks for every shard of the mix: the seats
 go to the highest quotients target / (2 k - 1). A source's documents lie in a
 seeded order on a line of words, and the source's blocks are taken from the
 start of that line, passing over it again when the target exceeds the source.
+A target of one full pass or more always covers the whole line, also where
+whole blocks end before it.
 """
 
 from __future__ import annotations
@@ -136,6 +138,9 @@ def _take(rows: DataFrame, shards: int, seed: int, max_passes: int) -> DataFrame
     """Words, whole copies and first shard of documents whose place on their source's line is known."""
     start = F.col("__start") + F.col("__inside")
     words = F.least(F.element_at("__quotas", shards) * F.col("__block"), F.col("source_size") * max_passes)
+    # Whole blocks may end shortly before the source does.
+    full = F.col("target") >= F.col("source_size")
+    words = F.when(full, F.greatest(words, F.col("source_size"))).otherwise(words)
     passes = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     rest = F.greatest(F.lit(0), F.least(F.col("size"), words - passes * F.col("source_size") - start))
     taken = (passes * F.col("size") + rest).cast("long")
@@ -143,5 +148,6 @@ def _take(rows: DataFrame, shards: int, seed: int, max_passes: int) -> DataFrame
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(
         F.when((F.col("target") > 0) | (F.col("source_size") == 0), 1).otherwise(0))
     shard = F.size(F.filter("__quotas", lambda q: q * F.col("__block") <= start))
+    shard = F.when(full, F.least(shard, F.lit(shards - 1))).otherwise(shard)
     return (rows.withColumn("taken", taken).withColumn("copies", copies.cast("int"))
             .withColumn("first_shard", F.when((F.col("taken") > 0) & (shard < shards), shard)))
