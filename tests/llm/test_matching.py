@@ -58,6 +58,15 @@ def test_near_duplicates_reach_the_smallest_id(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_stays_with_null_and_repeated_ids(spark):
+    rng = random.Random(8)
+    base = [prose(rng, 300) for _ in range(6)]
+    rows = [(None, t) for t in base[:3]] + [(5, t) for t in base[2:]] + [(None, base[0]), (5, base[5]), (7, base[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()), key=repr)
+    assert kept == sorted([(None, t) for t in base[:2]] + [(5, t) for t in base[2:]], key=repr)
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PART", 8)
     rng = random.Random(2)

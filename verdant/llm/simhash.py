@@ -138,22 +138,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     prints = materialize(fingerprints(docs, shingle_words))
     first = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    ids = materialize(_lowest_of_each(first, max_distance).select("fingerprint", F.col("lowest").alias("component_id")))
+    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _lowest_of_each(first: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, component, lowest) for ``first`` (distinct fingerprint, first_id).
+
+    ``component`` is the smallest fingerprint that links reach, ``lowest`` the smallest first_id among them.
+    """
     members = materialize(connected_components(near_links(first.select("fingerprint"), max_distance))
                           .withColumnRenamed("node", "fingerprint"))
     # The smallest node of a component has no row of its own.
     everyone = members.select("fingerprint", "component").union(
         members.select("component", "component").distinct())
     lowest = materialize(everyone.join(first, "fingerprint").groupBy("component").agg(F.min("first_id").alias("lowest")))
-    reached = materialize(everyone.join(lowest, "component").select("fingerprint", "lowest"))
-    ids = materialize(first.join(reached, "fingerprint", "left")
-                      .select("fingerprint", F.coalesce("lowest", "first_id").alias("component_id")))
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    reached = materialize(everyone.join(lowest, "component").select("fingerprint", "component", "lowest"))
+    return first.join(reached, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("lowest", "first_id").alias("lowest"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays.
+    """``docs`` without near duplicates: of each component the document with the smallest id stays, null ids last.
 
-    Rows that repeat that id count as copies of it. A component that has only null ids keeps one row.
+    Ids may be null or repeated: documents are told apart by id and text, so each component keeps exactly one row.
     """
-    kept = near_duplicates(docs, shingle_words, max_distance).select(F.col("component_id").alias("__kept")).distinct()
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates(["doc_id"]))
+    # The id column carries id and text hash through the fingerprints.
+    text_hash = F.xxhash64("text")
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                                 text_hash.alias("hash")).alias("doc_id"), "text")
+    first = materialize(fingerprints(named, shingle_words).groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    kept = _lowest_of_each(first, max_distance).select(
+        F.col("lowest.id").alias("__id"), F.col("lowest.hash").alias("__kept")).distinct()
+    hashed = docs.withColumn("__hash", text_hash)
+    return (hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["__id"]) & (hashed["__hash"] == kept["__kept"]), "left_semi")
+            .dropDuplicates(["doc_id", "__hash"]).drop("__hash"))
