@@ -1,5 +1,6 @@
 """Models and encoders: round trips, exact parts against plain code, and held-out results."""
 
+import itertools
 import math
 import os
 import random
@@ -41,14 +42,40 @@ def test_language_model_is_a_distribution(spark):
                                   for i in range(60)], DOCS)
     counts = suffix_model.word_counts(docs).cache()
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
-    tree = suffix_model.learn(docs, counts, totals)
-    assert len(tree.nodes) > 5
+    tree = {r.key: r for r in suffix_model.learn(docs, counts, totals).collect()}
+    hashes = suffix_model.WordHashes()
     unseen = np.log10(1 / (totals.n + totals.distinct + 1))
-    for state in range(-1, len(tree.nodes)):
-        words = np.arange(-1, len(tree.root))
-        logs = tree.score(np.full(len(words), state), words)
-        logs[0] += unseen
-        assert (10**logs).sum() == pytest.approx(1)
+
+    def part(words, column):
+        key = int(suffix_model.runs(words, hashes, len(words))[0][-1][-1])
+        return tree[key][column] if key in tree else 0
+
+    letters, states = [c.encode() for c in "abcdevwxyz"], 0
+    pasts = [[w] for w in [*letters, suffix_model.END]]
+    pasts += [list(p) for n in (2, 3) for p in itertools.product(letters[3:7], repeat=n)]
+    for past in pasts:
+        suffixes = [past[i:] for i in range(len(past))]
+        states += part(past, "backoff") != 0
+        backoff = sum(part(s, "backoff") for s in suffixes)
+        logs = [unseen + backoff]
+        for w in [*letters, suffix_model.END]:
+            logs.append(part([w], "base") + backoff + sum(part([*s, w], "gain") for s in suffixes))
+        assert sum(10**x for x in logs) == pytest.approx(1)
+    assert states > 5
+
+
+def test_language_model_keeps_what_it_learned_in_a_larger_corpus(spark):
+    """Three words decide the next one; other texts around them must not push them out of the tree."""
+    rng = random.Random(9)
+    phrases = [f"{a} {b} {c} {a}{b}{c}" for a in "ab" for b in "cd" for c in "ef"]
+    texts = [" ".join(rng.choice(phrases) for _ in range(10)) for _ in range(60)]
+    noise = [" ".join(f"w{rng.randrange(3000)}" for _ in range(1000)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    larger = docs.union(spark.createDataFrame(list(enumerate(noise)), DOCS))
+    for training in (docs, larger):
+        r = suffix_model.score_texts(docs, training).agg(F.sum("score").alias("score"), F.sum("n_tokens").alias("n")).first()
+        # Each phrase is one choice of eight.
+        assert r.score / r.n > 1.5 * math.log10(1 / 8) / 4
 
 
 def test_language_model_without_training_texts(spark):

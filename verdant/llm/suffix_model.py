@@ -1,26 +1,28 @@
 """A probabilistic suffix tree over words that gives texts their log probability.
 
 The root holds each word's share of the training corpus. A node below it is a
-context of one or two preceding words, kept only if the words that follow it
+context of up to three preceding words, kept only if the words that follow it
 are distributed differently from what its own suffix predicts. A word is
 scored in the state of the longest suffix of its past that has a node.
 
-Words and contexts must have a minimum share of the corpus to enter the tree,
-so the tree has a bounded size for any corpus. All rarer words are counted as
-well: their counts stay in a distributed table, and the scores of their
-occurrences are joined in.
+Contexts and the words after them need a fixed number of occurrences, so the
+tree grows with the corpus. It is a distributed table of word runs. Each run
+has a gain, and a text's log probability is the sum of the gains of all runs
+in it. Runs that make up much of the corpus, a bounded number, are looked up in
+memory; all others are joined in.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, repeat
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import xxhash
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from verdant.llm.tables import stored
@@ -28,19 +30,25 @@ from verdant.llm.text import lower_words
 
 # Ends every text and stands before its first word. No word holds white space.
 END = b"\n"
-# Words in the tree, and words that follow a context, make up at least this share of the corpus each.
-LEAST_SHARE = 1 / (1 << 20)
-# A context makes up at least this share.
-LEAST_CONTEXT = 1e-4
-DEPTH = 2
+# Runs that make up at least this share of the corpus are looked up in memory.
+COMMON_SHARE = 1 / (1 << 20)
+# Occurrences of a context, and of a word after it.
+LEAST_CONTEXT = 20
+LEAST_FOLLOWER = 2
+DEPTH = 3
 # Nats per word by which a context must differ from its suffix.
 LEAST_DIVERGENCE = 0.02
 # Taken off each count of a word after a context, for words that were not seen there.
 DISCOUNT = 0.75
-# Distinct words that a task counts before it passes them on, words that it scores at a time, and pairs that it counts.
+# Distinct words that a task counts before it passes them on, words that it scores at a time, and runs that it counts.
 COUNTED = 1 << 19
 CHUNK = 1 << 19
-PAIRS = 1 << 22
+RUNS = 1 << 21
+# Seed of Spark's xxhash64, and the factor that joins the hashes of a run's words.
+SEED = 42
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Bits of a hash that find its place in a filter.
+FILTER_BITS = 27
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -76,166 +84,129 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
             first, words, stops = row, [], []
 
 
-@dataclass
-class SuffixTree:
-    """``number`` has the frequent words in order of their counts. Nodes are sorted by their code.
+class WordHashes(dict):
+    """Hashes of words, remembered for the next time."""
 
-    A node's code is built from the numbers of its words, the nearest first,
-    plus one. ``pairs`` are (node, next word) in one number.
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= COUNTED:
+            self.clear()
+        self[word] = h = xxhash.xxh64_intdigest(word, SEED)
+        return h
+
+
+def runs(words: list[bytes], hashes: WordHashes, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the runs of 1 to ``longest`` words that end at each word, and the words each has before it in its text.
+
+    The first entry of each array is the end that stands before the first text.
     """
+    single = np.fromiter(chain([hashes[END]], map(hashes.__getitem__, words)), np.uint64, len(words) + 1)
+    at = np.arange(len(single))
+    ends = np.maximum.accumulate(np.where(single == np.uint64(hashes[END]), at, 0))
+    found = [single]
+    for _ in range(1, longest):
+        found.append(np.r_[np.uint64(0), found[-1][:-1]] * FACTOR + single)
+    return [x.view(np.int64) for x in found], at - np.r_[0, ends[:-1]]
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all of ``keys`` (key) and few others. Its size is fixed; a full one only spares no work."""
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = (keys.groupBy(F.shiftright(place, 5).cast("int").alias("at"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))).alias("bits"))
+            .toArrow())
+    out = np.zeros(1 << FILTER_BITS - 5, np.uint32)
+    out[bits["at"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
+    return out
 
-    number: dict[bytes, int]
-    root: np.ndarray
-    contexts: int
-    nodes: np.ndarray
-    parent: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    scores: np.ndarray
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The words' numbers, -1 for rare ones, with an end before them."""
-        return np.fromiter(chain([self.number[END]], map(self.number.get, words, repeat(-1))), np.int64, len(words) + 1)
-
-    def code(self, numbers: np.ndarray, depth: int) -> np.ndarray:
-        """For each word after the first, the code of the ``depth`` words before it.
-
-        It is -1 if one of them is no context word, or lies in the text before.
-        """
-        nearer, code = numbers[:-1], None
-        for back in range(depth):
-            word = np.concatenate([np.full(back, -1), numbers[:len(numbers) - 1 - back]])
-            ok = (word >= 0) & (word < self.contexts)
-            if code is not None:
-                ok &= (code >= 0) & (nearer != self.number[END])
-            code = np.where(ok, (code if back else 0) + (word + 1) * (self.contexts + 1) ** back, -1)
-            nearer = word
-        return code
-
-    def _find(self, table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-        return at, (table[at] == keys) if len(table) else np.zeros(len(keys), bool)
-
-    def states(self, numbers: np.ndarray) -> np.ndarray:
-        """The node of the longest suffix before each word after the first; -1 is the root."""
-        state = np.full(len(numbers) - 1, -1)
-        for depth in range(1, DEPTH + 1):
-            code = self.code(numbers, depth)
-            some = np.flatnonzero(code >= 0)
-            at, known = self._find(self.nodes, code[some])
-            state[some[known]] = at[known]
-        return state
-
-    def score(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability in its state. For rare words (-1), the part that their root share doesn't give."""
-        total, state = np.zeros(len(word)), state.copy()
-        open_ = np.arange(len(word))
-        while open_.size:
-            at_root = state[open_] < 0
-            rooted = open_[at_root & (word[open_] >= 0)]
-            total[rooted] += self.root[word[rooted]]
-            open_ = open_[~at_root]
-            at, known = self._find(self.pairs, state[open_] * len(self.root) + word[open_])
-            known &= word[open_] >= 0
-            total[open_[known]] += self.scores[at[known]]
-            open_ = open_[~known]
-            total[open_] += self.backoff[state[open_]]
-            state[open_] = self.parent[state[open_]]
-        return total
-
-
-def _followers(docs: DataFrame, tree: SuffixTree, depth: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(code, next word, n) of contexts of ``depth`` words and frequent words after them, at least ``least`` times.
-
-    Next word -1 stands for any word, rare ones included.
-
-    Deeper contexts are counted only below nodes of the tree. At most 1 / LEAST_SHARE rows reach the driver.
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
+def _followers(docs: DataFrame, below: DataFrame, depth: int) -> DataFrame:
+    """(key, context, suffix, n) of the runs of a context of ``depth`` words and a word after it.
+
+    ``suffix`` is the run without its first word. ``below`` has all runs that are one word shorter and occur often
+    enough; a run can't occur more often than its parts, so others are passed over.
     """
-    shared, width = docs.sparkSession.sparkContext.broadcast(tree), len(tree.root) + 1
+    share = docs.sparkSession.sparkContext.broadcast
+    contexts, suffixes = share(_filter(below.filter(F.col("n") >= LEAST_CONTEXT))), share(_filter(below))
 
     def count(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(keys // width), pa.array((keys % width - 1).astype(np.int32)), pa.array(n)],
-                               ["code", "next", "n"])
+        table = np.concatenate(held, axis=1)
+        _, first, n = np.unique(table[0], return_index=True, return_counts=True)
+        return pa.record_batch([*map(pa.array, table[:, first]), pa.array(n)], ["key", "context", "suffix", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.empty(0, np.int64)], 0
+        held, size, hashes = [np.empty((3, 0), np.int64)], 0, WordHashes()
         for b in batches:
             for _, words, _ in _chunks(b.column("text")):
-                numbers = shared.value.numbers(words)
-                code, word = shared.value.code(numbers, depth), numbers[1:]
-                kept = code >= 0
-                if depth > 1:
-                    kept[kept] = shared.value._find(shared.value.nodes, shared.value.code(numbers, depth - 1)[kept])[1]
-                code, word = code[kept] * width, word[kept] + 1
-                held.append(np.concatenate([code, (code + word)[word > 0]]))
-                size += held[-1].size
-                if size >= PAIRS:
+                found, before = runs(words, hashes, depth + 1)
+                at = np.flatnonzero(before >= depth)
+                at = at[_passes(contexts.value, found[depth - 1][at - 1])]
+                at = at[_passes(suffixes.value, found[depth - 1][at])]
+                held.append(np.stack([found[depth][at], found[depth - 1][at - 1], found[depth - 1][at]]))
+                size += at.size
+                if size >= RUNS:
                     yield count(held)
-                    held, size = [np.empty(0, np.int64)], 0
+                    held, size = [np.empty((3, 0), np.int64)], 0
         yield count(held)
 
-    rows = (docs.select("text").mapInArrow(run, "code long, next int, n long").groupBy("code", "next")
-            .agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2.0, least)).toArrow())
-    code, word, n = (rows.column(c).to_numpy().astype(np.int64) for c in ("code", "next", "n"))
-    order = np.lexsort((word, code))
-    return code[order], word[order], n[order]
-
-
-def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> SuffixTree:
-    """Grow the tree from ``docs`` (text), level by level. ``totals``: n, all words and ends; distinct, their kinds."""
-    least = totals.n * LEAST_SHARE
-    frequent = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
-    frequent = sorted(zip(frequent["n"].to_pylist(), frequent["word"].to_pylist()), reverse=True) or [(0, END)]
-    n = np.array([c for c, _ in frequent], float)
-    contexts = max(int((n >= max(2, totals.n * LEAST_CONTEXT)).sum()), 1)
-    none, nothing = np.empty(0, np.int64), np.empty(0)
-    tree = SuffixTree({w: i for i, (_, w) in enumerate(frequent)}, np.log10((n + 1) / (totals.n + totals.distinct + 1)),
-                      contexts, none, none, nothing, none, nothing)
+    return (docs.select("text").mapInArrow(run, "key long, context long, suffix long, n long").groupBy("key")
+            .agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
+            .filter(F.col("n") >= LEAST_FOLLOWER))
+
+
+def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
+    """Grow the tree from ``docs`` (text), level by level: (key, n, base, gain, backoff) of every run that has one.
+
+    ``totals``: n, all words and ends; distinct, their kinds. ``base`` is a single word's log10 probability, null for
+    longer runs. ``gain`` is what the run adds to its last word's, ``backoff`` what it adds to the next word's.
+    """
+    share = F.log((F.col("n") + 1) / F.lit(float(totals.n + totals.distinct + 1)))
+    level = stored(counts.select(F.xxhash64("word").alias("key"), "n", share.alias("logp")), "words")
+    parts = [level.select("key", "n", (F.col("logp") / np.log(10)).alias("base"), F.lit(0.0).alias("gain"),
+                          F.lit(0.0).alias("backoff"))]
     for depth in range(1, DEPTH + 1):
-        _add_level(tree, depth, *_followers(docs, tree, depth, least), totals.n * LEAST_CONTEXT)
-    return tree
-
-
-def _add_level(tree: SuffixTree, depth: int, code: np.ndarray, word: np.ndarray, n: np.ndarray, least: float) -> None:
-    """Add the contexts of one depth that occur often enough and differ from their suffix."""
-    if not code.size:
-        return
-    # A context's own count comes before those of the words after it, and is at least as large.
-    own = word < 0
-    group, codes, total = (np.cumsum(own) - 1)[~own], code[own], n[own]
-    word, n = word[~own], n[~own]
-    # The suffix of a context lacks its farthest word.
-    suffix = codes % (tree.contexts + 1) ** (depth - 1)
-    at, known = tree._find(tree.nodes, suffix)
-    parent = np.where(known & (depth > 1), at, -1)
-    below = 10 ** tree.score(parent[group], word)
+        level, gains = _add_level(level, _followers(docs, level.filter(F.col("n") >= LEAST_FOLLOWER), depth))
+        parts += gains
+    return reduce(DataFrame.union, parts).groupBy("key").agg(
+        F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
+
+
+def _add_level(below: DataFrame, followers: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The next level (key, n, logp), and gains of its runs and contexts.
+
+    ``logp`` is the last word's log probability after the others, in the longest state so far. Tables are stored after
+    each join, so that Spark can split the partitions of common contexts.
+    """
+    lower = below.select(F.col("key").alias("suffix"), F.col("logp").alias("lower"))
+    pairs = stored(followers.join(lower, "suffix").drop("suffix"), "followers")
+    contexts = below.filter(F.col("n") >= LEAST_CONTEXT).select(F.col("key").alias("context"), F.col("n").alias("total"))
+    seen = pairs.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
     # What the discount takes from each count goes to what the suffix predicts.
-    p = (n - DISCOUNT) / total[group]
-    rest = 1 - np.bincount(group, p, len(codes))
-    p += rest[group] * below
-    left, left_below = (np.maximum(1 - np.bincount(group, x, len(codes)), 1e-12) for x in (p, below))
-    divergence = np.bincount(group, p * np.log(p / below), len(codes)) + left * np.log(left / left_below)
+    rest = seen.join(contexts, "context").select("context", "total", (1 - F.col("seen") / F.col("total")).alias("rest"))
+    p = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.exp("lower")
+    pairs = stored(pairs.join(rest, "context").withColumn("p", p), "predictions")
+
+    def left(x: Column) -> Column:
+        return F.greatest(1 - F.sum(x), F.lit(1e-12))
+
+    q = F.exp("lower")
+    divergence = F.sum(F.col("p") * (F.log("p") - F.col("lower"))) + left(F.col("p")) * F.log(left(F.col("p")) / left(q))
     # Chance alone makes a context diverge by about its kinds of followers over its count.
-    chance = np.bincount(group, minlength=len(codes)) / total
-    keep = (total >= max(2, least)) & (divergence - chance >= LEAST_DIVERGENCE)
-    nodes = np.r_[tree.nodes, codes[keep]]
-    order = np.argsort(nodes)
-    moved = np.argsort(order)
-    old = len(tree.nodes)
-
-    def renumber(x: np.ndarray) -> np.ndarray:
-        return np.where(x >= 0, moved[np.maximum(x, 0)], -1) if len(moved) else x
-
-    node = renumber((np.cumsum(keep) - 1 + old)[group])
-    pairs = np.r_[renumber(tree.pairs // len(tree.root)) * len(tree.root) + tree.pairs % len(tree.root),
-                  (node * len(tree.root) + word)[keep[group]]]
-    scores = np.r_[tree.scores, np.log10(p)[keep[group]]]
-    by_pair = np.argsort(pairs)
-    tree.pairs, tree.scores = pairs[by_pair], scores[by_pair]
-    tree.parent = renumber(np.r_[tree.parent, parent[keep]])[order]
-    tree.backoff = np.r_[tree.backoff, np.log10(rest)[keep]][order]
-    tree.nodes = nodes[order]
+    nodes = stored(pairs.groupBy("context").agg(
+        F.max("total").alias("n"), F.log(F.max("rest")).alias("backoff"),
+        (divergence - F.count("*") / F.max("total")).alias("more")).filter(F.col("more") >= LEAST_DIVERGENCE), "contexts")
+    level = stored(pairs.join(nodes.select("context", "backoff"), "context", "left").select(
+        "key", "n", F.when(F.col("backoff").isNull(), F.col("lower")).otherwise(F.log("p")).alias("logp"),
+        ((F.log("p") - F.col("lower") - F.col("backoff")) / np.log(10)).alias("gain")), "level")
+    none = F.lit(None).cast("double").alias("base")
+    return level.drop("gain"), [
+        level.filter("gain is not null").select("key", "n", none, "gain", F.lit(0.0).alias("backoff")),
+        nodes.select(F.col("context").alias("key"), "n", none, F.lit(0.0).alias("gain"),
+                     (F.col("backoff") / np.log(10)).alias("backoff"))]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -248,35 +219,56 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(word_counts(training), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    tree = docs.sparkSession.sparkContext.broadcast(learn(training, counts, totals))
+    # Every run but one at a text's end has a next word, and an end begins the next text: both parts always count.
+    tree = stored(learn(training, counts, totals).select(
+        "key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain")), "suffix-tree")
+    is_common = F.col("n") >= max(totals.n * COMMON_SHARE, 1)
+    table = tree.filter(is_common).orderBy("key").toArrow()
+    rare = tree.filter(~is_common)
+    share = docs.sparkSession.sparkContext.broadcast
+    common = share((table["key"].to_numpy(), table["base"].is_valid().to_numpy(),
+                    table["base"].fill_null(0.0).to_numpy(), table["gain"].to_numpy()))
+    filters = share((_filter(tree.filter(is_common)), _filter(rare)))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    empty = totals.n == 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = tree.value
+        keys, single, base, gain = common.value
+        hashes = WordHashes()
         for b in batches:
             for first, words, stops in _chunks(b.column("text")):
-                numbers = t.numbers(words)
-                word, starts = numbers[1:], np.r_[0, stops[:-1]]
-                known = word >= 0
-                rare = np.flatnonzero(~known)
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (known & (not empty)).astype(np.int64), np.where(known, t.root[word], 0.0), t.score(t.states(numbers), word))]
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.r_[0, stops]).astype(np.int32)),
-                                                 pa.array([words[i] for i in rare], pa.binary()))
-                yield pa.record_batch([b.column("doc_id").slice(first, len(stops)), pa.array(stops - starts),
-                                       *map(pa.array, sums), lists],
-                                      ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                found, before = runs(words, hashes, DEPTH + 1)
+                sums, rows, others = np.zeros((3, len(stops))), [], []
+                text = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
+                for length, run_keys in enumerate(found, 1):
+                    at = np.flatnonzero(before[1:] >= length - 1)
+                    key, row = run_keys[1:][at], text[at]
+                    maybe = np.flatnonzero(_passes(filters.value[0], key))
+                    place = np.minimum(np.searchsorted(keys, key[maybe]), max(len(keys) - 1, 0))
+                    hit = keys[place] == key[maybe] if len(keys) else np.zeros(len(maybe), bool)
+                    place, hit = place[hit], maybe[hit]
+                    for total, x in zip(sums, (single, base, gain)):
+                        total += np.bincount(row[hit], x[place], len(stops))
+                    other = _passes(filters.value[1], key)
+                    other[hit] = False
+                    rows.append(row[other])
+                    others.append(key[other])
+                row, other = np.concatenate(rows), np.concatenate(others)
+                order = np.argsort(row, kind="stable")
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(row[order], np.arange(len(stops) + 1)).astype(np.int32)), pa.array(other[order]))
+                yield pa.record_batch([b.column("doc_id").slice(first, len(stops)), pa.array(np.diff(stops, prepend=0)),
+                                       pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists],
+                                      ["doc_id", "n_tokens", "known", "base", "gain", "others"])
 
     scored = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+        run, f"doc_id {kind}, n_tokens long, known long, base double, gain double, others array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
-    # Words outside the tree are rare by definition, so no key of this join is hot.
-    share = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(totals.n + totals.distinct + 1)))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("__known"), F.sum(share).alias("__rare")))
-    more = F.coalesce("__rare", F.lit(0.0))
-    return (scored.drop("rare").join(rare, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
-                    F.lit(totals.n).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-                    (F.col("score") + more).alias("score")))
+    # Common runs are left out, so no key of this join is hot.
+    more = (scored.select("row", F.explode("others").alias("key")).join(rare.drop("n"), "key").groupBy("row")
+            .agg(F.count("base").alias("__known"), F.sum("base").alias("__base"), F.sum("gain").alias("__gain")))
+    known = F.col("known") + F.coalesce("__known", F.lit(0))
+    unseen = (F.col("n_tokens") - known) * F.lit(float(-np.log10(totals.n + totals.distinct + 1)))
+    base = F.col("base") + F.coalesce("__base", F.lit(0.0)) + unseen
+    return (scored.drop("others").join(more, "row", "left")
+            .select("doc_id", "n_tokens", known.alias("n_known"), F.lit(totals.n).cast("long").alias("train_tokens"),
+                    base.alias("base_score"), (base + F.col("gain") + F.coalesce("__gain", F.lit(0.0))).alias("score")))
