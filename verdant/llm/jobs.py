@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import (decontamination, licenses, mixing, neighbours, quality, sharding, simhash, suffix_model,
-                         token_files, url_rules)
+from verdant.llm import (decontamination, licenses, merkle, mixing, neighbours, page_text, quality, sharding, simhash,
+                         suffix_model, token_files, url_rules, vector_codes)
+from verdant.llm.tables import stored
+from verdant.llm.text import lower_ascii
 from verdant.storage import work_folder
 
 SHARDS = 8
@@ -117,3 +119,37 @@ def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(words).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"]))), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_texts(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with its own error and that of all vectors with its label."""
+    coded, books = vector_codes.compress(_read(spark, folder, "embeddings"), "label")
+    coded = stored(coded, "vector-codes")
+    largest = F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    errors = stored(coded.groupBy(F.col("label").alias("key")).agg(
+        F.least(F.sum(F.col("error").cast("decimal(28,0)")), largest).cast("long").alias("label_error")), "label-errors")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("key"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against a manifest of all of them, after a third of them lost their capital letters."""
+    docs = _read(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    digests = docs.select("doc_id", "lang", leaf(F.col("text")).alias("digest"),
+                          F.when(fold(F.col("doc_id"), 3) == 0, leaf(lower_ascii(F.col("text")))).alias("altered"))
+    proven = merkle.prove_rows(digests, "lang", ["doc_id"], F.col("digest"))
+    siblings = F.flatten(F.transform("proof", lambda step: step["others"]))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
