@@ -1,12 +1,14 @@
-"""The compiled and the array (higher-order function) forms of rule evaluation agree."""
+"""Random rule sets against a plain evaluation, rule by rule and day by day."""
 
 import datetime as dt
+import math
+import operator
 import random
 
 import pytest
 
 from helpers import DAILY_SCHEMA, task_table
-from verdant.config import METRIC_NAMES
+from verdant.config import DEFAULT_REASONS, FAVORABLE_REASON, METRIC_NAMES
 from verdant.operators import rules as R
 
 FIELDS = [*METRIC_NAMES, "soil_temperature_10cm"]
@@ -49,15 +51,51 @@ def random_daily(spark, rng, sites=3, days=20):
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 
+COMPARE = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le, "eq": operator.eq}
+
+
+def plain_decision(days, day, doc, ignore_missing):
+    """(recommendation, reason, phase, position, offset, field, value seen) of one day, from the site's ``days``."""
+    def seen(r, d):
+        return days.get(d, {}).get(r["field"])
+
+    def true(r, d):
+        value = seen(r, d)
+        return value is not None and r["operator"] in COMPARE and COMPARE[r["operator"]](value, r["value"])
+
+    def span(hours):
+        return range(1, max(1, math.ceil((24 if hours is None else hours) / 24)) + 1)
+
+    for phase, kind in enumerate(KINDS, 1):
+        for i, r in enumerate(doc.get(kind, [])):
+            reason = r.get("reason", DEFAULT_REASONS[kind])
+            if kind == "skip_if" and true(r, day):
+                return "skipped", reason, phase, i, 0, r["field"], seen(r, day)
+            if kind == "require" and not true(r, day) and not (ignore_missing and seen(r, day) is None):
+                return "skipped", f"Requirement not met: {reason}", phase, i, 0, r["field"], seen(r, day)
+            if kind == "skip_if_recent":
+                for k in span(r.get("lookback_hours")):
+                    if true(r, day - dt.timedelta(days=k)):
+                        return "skipped", f"(Past {k}d) {reason}", phase, i, -k, r["field"], seen(r, day - dt.timedelta(days=k))
+            if kind == "defer_if_upcoming":
+                for k in span(r.get("lookahead_hours")):
+                    if true(r, day + dt.timedelta(days=k)):
+                        return "deferred", f"(In {k}d) {reason}", phase, i, k, r["field"], seen(r, day + dt.timedelta(days=k))
+    return "recommended", FAVORABLE_REASON, 5, None, None, None, None
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("ignore_missing", [False, True])
-def test_compiled_and_array_forms_agree(spark, monkeypatch, seed, ignore_missing):
+def test_decisions_equal_a_plain_evaluation(spark, seed, ignore_missing):
     rng = random.Random(seed)
-    tasks = task_table(spark, random_docs(rng, 6))
+    docs = random_docs(rng, 12)
+    tasks = task_table(spark, docs)
     daily = random_daily(spark, rng)
+    sites = {}
+    for r in daily.collect():
+        sites.setdefault(r.park_id, {})[r.forecast_date] = {m: r[m] for m in METRIC_NAMES}
     opts = R.RuleOptions(ignore_missing=ignore_missing)
-    rules = R.flatten_rules(tasks)
-    compiled = sorted(R.evaluate(daily, tasks, rules, opts, audit=True).collect())
-    monkeypatch.setattr(R, "MAX_COMPILED_RULES", 0)
-    arrays = sorted(R.evaluate(daily, tasks, rules, opts, audit=True).collect())
-    assert compiled == arrays
+    got = {(r.park_id, r.schedule_date, r.task_id): tuple(r)[3:]
+           for r in R.evaluate(daily, tasks, R.flatten_rules(tasks), opts, audit=True).collect()}
+    assert got == {(site, day, i): plain_decision(days, day, doc, ignore_missing)
+                   for site, days in sites.items() for day in days for i, doc in enumerate(docs, 1)}

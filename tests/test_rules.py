@@ -156,7 +156,7 @@ def test_audit_reports_winner(spark):
     assert (row.phase, row.position, row.offset_days, row.rule_field, row.observed) == (2, 0, -1, "precipitation", 0.26)
 
 
-def test_replicated_pairing_equals_inlined_pairing(spark):
+def test_replicated_pairing_equals_broadcast_pairing(spark):
     docs = [MOWING, IRRIGATION, FERTILIZING, PLANTING, PRUNING]
     tasks = task_table(spark, docs)
     rules = R.flatten_rules(tasks)
@@ -164,7 +164,7 @@ def test_replicated_pairing_equals_inlined_pairing(spark):
     rows = R.with_neighbours(daily, R.max_span_days(rules))
     sets = R.task_rule_sets(tasks, rules)
     inlined = R.pair_with_tasks(rows, sets)
-    replicated = R.pair_with_tasks(rows, sets, max_inline=2, tasks_per_bucket=2)
+    replicated = R.pair_with_tasks(rows, sets, broadcast_bytes=0, bucket_bytes=500)
     key = ["park_id", "forecast_date", "task_id"]
     assert sorted(inlined.select(*key).collect()) == sorted(replicated.select(*key).collect())
     assert inlined.count() == 25
@@ -197,3 +197,24 @@ def test_very_long_reasons_and_no_tasks(spark):
         assert [(r.task_id, r.reason) for r in flat] == [(1, reason)]
     none = task_table(spark, [{}]).limit(0)
     assert R.evaluate(daily_rows(spark), none, R.flatten_rules(none)).count() == 0
+
+
+@pytest.mark.parametrize("copies", [1, 450])
+def test_reasons_are_returned_as_written(spark, copies):
+    """Whatever they look like, and however many rules there are."""
+    reasons = ["wet ${spark.app.name} ground", "it's \\ 'cold' \"today\"", "${env:HOME} {{x}} $1 %s", "\\u0041 -- ;", "Regen – später"]
+    docs = [{kind: [rule("precipitation", "gte" if kind != "require" else "lt", 0, reason)]}
+            for reason in reasons for kind in ("skip_if", "skip_if_recent", "require", "defer_if_upcoming")]
+    docs[0]["skip_if"] = docs[0]["skip_if"] * copies
+    rows = decide(spark, docs).filter(F.col("schedule_date") == F.lit(D)).orderBy("task_id").collect()
+    heads = ["", "(Past 1d) ", "Requirement not met: ", "(In 1d) "]
+    assert [r.reason for r in rows] == [heads[i % 4] + reasons[i // 4] for i in range(20)]
+
+
+def test_rule_sets_stay_out_of_the_plan(spark):
+    docs = [{"skip_if": [rule("precipitation", "gt", 0.1 + i, f"reason {i} {j}") for j in range(50)]} for i in range(300)]
+    tasks = task_table(spark, docs)
+    out = R.evaluate(daily_rows(spark), tasks, R.flatten_rules(tasks))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "reason 7" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+    assert out.count() == 1500

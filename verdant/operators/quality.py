@@ -144,11 +144,23 @@ def fail_on_mismatch(expected: DataFrame, actual_counts: dict[str, int]) -> None
     """Raise when a stored table's count differs from the expected count, naming both."""
     for row in expected.collect():
         got = actual_counts.get(row["table_name"])
-        if got is not None and got != row["expected"]:
-            raise QualityError(
-                f"row count of {row['table_name']}: stored {got}, expected {row['expected']} "
-                f"({row['retained']} retained + {row['batch']} loaded)"
-            )
+        if got is not None:
+            check_row_count(row["table_name"], row["retained"], row["batch"], got)
+
+
+def check_row_count(table: str, retained: int, batch: int, stored: int) -> None:
+    """Raise when a table holds other than the rows that a keyed load kept and loaded."""
+    if stored != retained + batch:
+        raise QualityError(f"row count of {table}: stored {stored}, expected {retained + batch} "
+                           f"({retained} retained + {batch} loaded)")
+
+
+def missing_days(daily: DataFrame, known_ids: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Known sites that lack days of ``[start, end]``, with those dates; also sites without any day."""
+    found = check_calendar(daily, known_ids, start, end).select("park_id", "missing_dates")
+    every = F.sequence(F.lit(start), F.lit(end))
+    return known_ids.select("park_id").join(found, "park_id", "left").select(
+        "park_id", F.coalesce("missing_dates", every).alias("missing_dates")).filter(F.size("missing_dates") > 0)
 
 
 def check_non_empty(df: DataFrame, what: str) -> None:

@@ -39,6 +39,15 @@ def status_columns(column: Column | str = "recommendation") -> list[Column]:
     return status_counts(column)[1:]
 
 
+def _dated(schedule: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    facts = schedule
+    if start is not None:
+        facts = facts.filter(F.col("schedule_date") >= F.lit(start))
+    if end is not None:
+        facts = facts.filter(F.col("schedule_date") <= F.lit(end))
+    return facts
+
+
 def decision_star(schedule: DataFrame, sites: DataFrame, tasks_raw: DataFrame, start: dt.date | None = None,
                   end: dt.date | None = None) -> DataFrame:
     """Decisions joined to their site (typed registry) and task; unmatched rows drop.
@@ -46,11 +55,7 @@ def decision_star(schedule: DataFrame, sites: DataFrame, tasks_raw: DataFrame, s
     The date range, when given, is applied to the fact before the joins.
     Adds park_name, district, park_type, and trimmed task_name and category.
     """
-    facts = schedule
-    if start is not None:
-        facts = facts.filter(F.col("schedule_date") >= F.lit(start))
-    if end is not None:
-        facts = facts.filter(F.col("schedule_date") <= F.lit(end))
+    facts = _dated(schedule, start, end)
     site_cols = sites.select(
         "park_id", F.col("name").alias("park_name"), F.col("location").alias("district"), "park_type"
     )
@@ -137,42 +142,44 @@ def status_mix(star: DataFrame) -> DataFrame:
     )
 
 
-def site_status_counts(star: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every site with its decision counts (total and per status), zeros when it has none.
+def decision_counts(schedule: DataFrame, sites: DataFrame, tasks_raw: DataFrame, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Decision counts (total and per status) by site and task, with the trimmed task name; unmatched ones drop.
 
-    The fact is aggregated to one row per site first, so the join to the
-    dimension moves one row per site, not one per decision.
+    Decisions are counted first, so the joins move one row per site and task.
     """
-    counts = star.groupBy("park_id").agg(*status_counts())
-    out = sites.join(counts, "park_id", "left")
-    return out.fillna(0, subset=["total", *STATUSES])
+    counts = _dated(schedule, start, end).groupBy("park_id", "task_id").agg(*status_counts())
+    tasks = tasks_raw.select(F.col("task_id").cast("int").alias("task_id"), strip_text("task_name").alias("task_name"))
+    return counts.join(sites.select("park_id"), "park_id").join(tasks, "task_id")
 
 
-def site_summary(star: DataFrame, sites: DataFrame) -> DataFrame:
-    joined = site_status_counts(star, sites)
-    return joined.select(
-        "park_id", "name", F.col("location").alias("district"), "park_type", area_label().alias("area_label"),
-        *[F.col(s).cast("bigint").alias(s) for s in STATUSES],
-    )
+def _summed() -> list[Column]:
+    """The counts of :func:`decision_counts` added up; zeros on empty input."""
+    return [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total", *STATUSES)]
 
 
-def report_overview(star: DataFrame, sites: DataFrame) -> DataFrame:
-    """Overall, per-task and per-site status counts in one long table."""
-    overall = star.agg(*status_counts()).select(
-        F.lit("all").alias("block"), F.lit("all").alias("label"), F.lit(None).cast("string").alias("site_name"),
-        "total", *STATUSES,
-    )
-    by_task = star.groupBy("task_name").agg(*status_counts()).select(
-        F.lit("task").alias("block"), F.col("task_name").alias("label"), F.lit(None).cast("string").alias("site_name"),
-        "total", *STATUSES,
-    )
-    by_site = site_status_counts(star, sites).select(
-        F.lit("site").alias("block"), F.col("park_id").cast("string").alias("label"), F.col("name").alias("site_name"),
-        "total", *STATUSES,
-    )
-    return overall.unionByName(by_task).unionByName(by_site).select(
-        "block", "label", "site_name", *[F.col(c).cast("bigint").alias(c) for c in ("total", *STATUSES)]
-    )
+def site_status_counts(counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every site with its share of :func:`decision_counts`, zeros when it has none."""
+    by_site = counts.groupBy("park_id").agg(*_summed())
+    return sites.join(by_site, "park_id", "left").fillna(0, subset=["total", *STATUSES])
+
+
+def site_summary(counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every site with its formatted area and status counts, from :func:`decision_counts`."""
+    return site_status_counts(counts, sites).select(
+        "park_id", "name", F.col("location").alias("district"), "park_type", area_label().alias("area_label"), *STATUSES)
+
+
+def report_overview(counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Overall, per-task and per-site status counts in one long table, from stored :func:`decision_counts`."""
+    no_name = F.lit(None).cast("string").alias("site_name")
+    shown = ["total", *STATUSES]
+    overall = counts.agg(*_summed()).select(F.lit("all").alias("block"), F.lit("all").alias("label"), no_name, *shown)
+    by_task = counts.groupBy("task_name").agg(*_summed()).select(
+        F.lit("task").alias("block"), F.col("task_name").alias("label"), no_name, *shown)
+    by_site = site_status_counts(counts, sites).select(
+        F.lit("site").alias("block"), F.col("park_id").cast("string").alias("label"), F.col("name").alias("site_name"), *shown)
+    return overall.unionByName(by_task).unionByName(by_site)
 
 
 def daily_with_site(daily: DataFrame, sites: DataFrame, park_id: int | None = None,

@@ -33,17 +33,37 @@ def daily_rollup(readings: DataFrame, tz: str = LOCAL_TIME_ZONE, ts_column: str
     0.0. Values are rounded to ``ROUND_DIGITS`` decimals. The aggregate is
     partial (map-side), so a hot site costs one partial row per task and day.
     """
-    clean = readings.filter(
-        F.col("park_id").isNotNull() & F.col("park_name").isNotNull() & F.col(ts_column).isNotNull()
-    ).select(
-        F.col("park_id").cast("bigint").alias("park_id"),
-        "park_name",
-        local_date(ts_column, tz).alias("forecast_date"),
-        *[nan_to_null(m.name).alias(m.name) for m in METRICS],
-    )
+    clean = readings.dropna(subset=["park_id", "park_name", ts_column]).select(*_dated_values(ts_column, tz))
     return clean.groupBy(*DAILY_KEY).agg(*_day_values())
 
 
+def rollup_deliveries(readings: DataFrame, id_column: str = "reading_id", source: str = "station_id",
+                      tz: str = LOCAL_TIME_ZONE, ts_column: str = "reading_ts") -> DataFrame:
+    """:func:`daily_rollup` of readings that may have been delivered repeatedly, and their number in ``readings``.
+
+    Rows that share ``id_column`` are exact copies, so they meet where the
+    readings of one site, name, day and ``source`` are gathered, at most a
+    day's readings of one source. They are counted once there, and only sums
+    move on: readings are shuffled once, and a hot site is spread over its
+    sources. Groups without a site, name or time are kept, for counts;
+    :func:`whole_days` leaves them out.
+    """
+    gathered = readings.select(id_column, source, *_dated_values(ts_column, tz)).repartition(*DAILY_KEY, source)
+    once = gathered.dropDuplicates([*DAILY_KEY, source, id_column])
+    return once.groupBy(*DAILY_KEY).agg(*_day_values(), F.count(F.lit(1)).alias("readings"))
+
+
+def whole_days(rollup: DataFrame) -> DataFrame:
+    """The daily rollup proper: groups with a site, a name and a date."""
+    return rollup.dropna(subset=list(DAILY_KEY)).drop("readings")
+
+
+def _dated_values(ts_column: str, tz: str) -> list[F.Column]:
+    """The keys and metrics of a reading; NaN counts as null."""
+    return [F.col("park_id").cast("bigint").alias("park_id"), F.col("park_name"),
+            local_date(ts_column, tz).alias("forecast_date"), *[nan_to_null(m.name).alias(m.name) for m in METRICS]]
+
+
 def payload_days(readings: DataFrame, tz: str = LOCAL_TIME_ZONE) -> DataFrame:
     """One row per (payload_id, park_id, local date) of payload readings, whatever site name was sent."""
     days = readings.withColumn("forecast_date", local_date("reading_ts", tz))

@@ -1,12 +1,12 @@
 """Rule evaluation: flattened rules, per-day hits and the winning decision.
 
 Rules are data. Each task's rules are gathered into one ordered array that
-travels with the task list (inlined when the list is small, see
-:func:`pair_with_tasks`), and each site-day carries the metric values of
-its neighbouring calendar days, collected by one range window partitioned
-by site. A decision is then a single pass of higher-order functions over
-the task's rule array; no plan element grows with the number of daily
-rows, and the only shuffle is the window's.
+is joined to the daily rows (see :func:`pair_with_tasks`), and each site-day
+carries the metric values of its neighbouring calendar days, collected by
+one range window partitioned by site. A decision is then a single pass of
+higher-order functions over the task's rule array. Fields, values and
+reasons stay column values throughout, so the plan is the same for one rule
+and for a million, and the only shuffle of daily rows is the window's.
 
 Candidate order: phase (1 skip_if, 2 skip_if_recent, 3 require,
 4 defer_if_upcoming), then position within the phase's array, then day
@@ -34,14 +34,16 @@ from verdant.functions.rulejson import parse_rule_document, rule_document_defect
 
 PHASE_SKIP_IF, PHASE_RECENT, PHASE_REQUIRE, PHASE_DEFER, PHASE_NONE = 1, 2, 3, 4, 5
 
-RULE_TYPE = "struct<phase:int,position:int,field:string,operator:string,value:double,reason:string,span_days:int>"
+# ``metric`` is the field's place among the metrics, null for an unknown field.
+RULE_TYPE = ("struct<phase:int,position:int,field:string,operator:string,value:double,reason:string,span_days:int,"
+             "metric:int>")
 RULES_TYPE = f"array<{RULE_TYPE}>"
 
-# Task lists up to this many rows are inlined into the plan as a literal;
-# longer ones are paired with the daily rows by a replicated equi-join.
-MAX_INLINE_TASKS = 10_000
-# Tasks per bucket of the replicated pairing.
-TASKS_PER_BUCKET = 1_000
+# Task rule sets of up to this many bytes are broadcast; larger ones are
+# paired with the daily rows by a replicated equi-join.
+BROADCAST_BYTES = 32 << 20
+# Bytes of rule sets in one bucket of the replicated pairing.
+BUCKET_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -118,17 +120,13 @@ def flatten_rules(tasks_raw: DataFrame, options: RuleOptions = RuleOptions()) ->
 
 # ---------------------------------------------------------------- comparisons
 
-def metric_value(row: Column, field: Column) -> Column:
-    """Value of metric ``field`` in struct ``row``; null for an unknown field."""
-    expr = None
-    for name in METRIC_NAMES:
-        expr = (F.when(field == name, row[name]) if expr is None else expr.when(field == name, row[name]))
-    return expr
+def metric_values() -> Column:
+    """The row's metrics as an array in the order of :data:`METRIC_NAMES`; NaN counts as null."""
+    return F.array(*[F.nanvl(F.col(m), F.lit(None).cast("double")) for m in METRIC_NAMES])
 
 
 def compare(actual: Column, operator: Column, threshold: Column) -> Column:
-    """Two-valued comparison: false for null or NaN values and for an unknown operator."""
-    actual = F.nanvl(actual, F.lit(None).cast("double"))
+    """Two-valued comparison: false for null values and for an unknown operator."""
     return F.coalesce(
         F.when(operator == "gt", actual > threshold)
         .when(operator == "gte", actual >= threshold)
@@ -139,12 +137,8 @@ def compare(actual: Column, operator: Column, threshold: Column) -> Column:
     )
 
 
-def holds(row: Column, rule: Column) -> Column:
-    return compare(metric_value(row, rule["field"]), rule["operator"], rule["value"])
-
-
-def is_known_metric(field: Column) -> Column:
-    return F.coalesce(field.isin(*METRIC_NAMES), F.lit(False))
+def holds(values: Column, rule: Column) -> Column:
+    return compare(F.get(values, rule["metric"]), rule["operator"], rule["value"])
 
 
 # ---------------------------------------------------------------- inputs
@@ -160,178 +154,91 @@ def task_rule_sets(tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
 
     Every task appears, those with no valid rules with an empty array.
     """
-    grouped = rules.groupBy("task_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("phase", "position", "field", "operator", "value", "reason", "span_days"))
-        ).alias("rules")
-    )
+    place = F.array_position(F.array(*[F.lit(m) for m in METRIC_NAMES]), F.col("field")).cast("int")
+    numbered = rules.withColumn("metric", F.nullif(place, F.lit(0)) - 1)
+    grouped = numbered.groupBy("task_id").agg(F.array_sort(F.collect_list(
+        F.struct("phase", "position", "field", "operator", "value", "reason", "span_days", "metric"))).alias("rules"))
     task_ids = tasks_raw.select(F.col("task_id").cast("int").alias("task_id"))
     return task_ids.join(grouped, "task_id", "left").select(
-        "task_id",
-        F.coalesce(
-            F.col("rules"),
-            F.array().cast(RULES_TYPE),
-        ).alias("rules"),
-    )
-
-
-def _rule_literal(r) -> Column:
-    return F.struct(
-        F.lit(r["phase"]).cast("int").alias("phase"),
-        F.lit(r["position"]).cast("int").alias("position"),
-        F.lit(r["field"]).cast("string").alias("field"),
-        F.lit(r["operator"]).cast("string").alias("operator"),
-        F.lit(r["value"]).cast("double").alias("value"),
-        F.lit(r["reason"]).cast("string").alias("reason"),
-        F.lit(r["span_days"]).cast("int").alias("span_days"),
-    )
-
-
-def _task_sets_literal(rows) -> Column:
-    """Literal ``array<struct<task_id, rules>>`` of collected task rule sets."""
-    items = [
-        F.struct(
-            F.lit(t["task_id"]).cast("int").alias("task_id"),
-            F.array(*[_rule_literal(r) for r in t["rules"]]).cast(RULES_TYPE).alias("rules"),
-        )
-        for t in rows
-    ]
-    return F.array(*items).cast(f"array<struct<task_id:int,rules:{RULES_TYPE}>>")
-
+        "task_id", F.coalesce(F.col("rules"), F.array().cast(RULES_TYPE)).alias("rules"))
 
-def inline_rule_sets(task_sets: DataFrame, max_inline: int = MAX_INLINE_TASKS):
-    """The task rule sets as driver rows when there are at most ``max_inline`` tasks, else None.
 
-    At most ``max_inline + 1`` rows are ever fetched, so the size is checked
-    by the same action that brings the rows.
-    """
-    rows = task_sets.limit(max_inline + 1).collect()
-    return rows if len(rows) <= max_inline else None
-
-
-def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, max_inline: int = MAX_INLINE_TASKS,
-                    tasks_per_bucket: int = TASKS_PER_BUCKET, inlined=None) -> DataFrame:
+def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, broadcast_bytes: int = BROADCAST_BYTES,
+                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row of ``rows`` once with every row of ``task_sets`` (task_id, rules).
 
-    Up to ``max_inline`` tasks the list is carried as one literal array that
-    each row expands, so no join or shuffle is needed (``inlined`` passes
-    rows already fetched by :func:`inline_rule_sets`). A longer list is
-    paired by a replicated equi-join: tasks are hashed into buckets, each
-    row is repeated once per bucket, and both sides are salted so the join
+    The size of the rule sets is measured first. Small ones are broadcast
+    under one bucket, so the daily rows are neither shuffled nor repeated.
+    Others are hashed into buckets of about ``bucket_bytes``; each row is
+    repeated once per bucket, and both sides are salted so that the join
     spreads over many partitions.
     """
-    if inlined is None:
-        inlined = inline_rule_sets(task_sets, max_inline)
-    if inlined is not None:
-        return rows.select("*", F.inline(_task_sets_literal(inlined)))
-    n = task_sets.count()
-    buckets = -(-n // tasks_per_bucket)
+    size = task_sets.agg(F.sum(F.octet_length(F.to_json("rules")) + 16)).first()[0] or 0
+    small = size <= broadcast_bytes
+    buckets = 1 if small else -(-size // bucket_bytes)
+    left = rows.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    right = task_sets.withColumn("_tb", F.pmod(F.xxhash64("task_id"), F.lit(buckets)).cast("int"))
+    if small:
+        return left.join(F.broadcast(right), "_tb").drop("_tb")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    left = rows.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
-    )
-    right = task_sets.withColumn("_tb", F.pmod(F.xxhash64("task_id"), F.lit(buckets)).cast("int")).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, ["_tb", "_salt"]).drop("_tb", "_salt")
 
 
 def with_neighbours(daily: DataFrame, k: int) -> DataFrame:
-    """Attach the site's rows up to ``k`` calendar days before and after each row.
+    """Site-days with their metric values and those of the site's days up to ``k`` calendar days around.
 
-    ``before`` and ``after`` are arrays of structs ``(day, <metrics>)`` where
-    ``day`` is the epoch day; offsets are calendar days, so a missing date
-    simply has no entry. One window, partitioned by site and ordered by day;
-    a site has at most one row per day, so no partition outgrows its days.
+    ``before`` and ``after`` are arrays of structs ``(day, values)``, where
+    ``day`` is the epoch day; a missing date simply has no entry. One window,
+    partitioned by site and ordered by day; a site has at most one row per
+    day, so no partition outgrows its days.
     """
-    day = F.unix_date("forecast_date")
-    entry = F.struct(day.alias("day"), *[F.col(m) for m in METRIC_NAMES])
-    out = daily.withColumn("_day", day)
+    out = daily.select("park_id", "forecast_date", F.unix_date("forecast_date").alias("day"),
+                       metric_values().alias("values"))
     if k <= 0:
-        empty = F.array().cast("array<struct<day:int," + ",".join(f"{m}:double" for m in METRIC_NAMES) + ">>")
-        return out.withColumn("before", empty).withColumn("after", empty)
-    w = Window.partitionBy("park_id").orderBy("_day")
-    return out.withColumn("before", F.collect_list(entry).over(w.rangeBetween(-k, -1))).withColumn(
-        "after", F.collect_list(entry).over(w.rangeBetween(1, k))
-    )
+        none = F.array().cast("array<struct<day:int,values:array<double>>>")
+        return out.withColumns({"before": none, "after": none})
+    days = F.collect_list(F.struct("day", "values"))
+    site = Window.partitionBy("park_id").orderBy("day")
+    return out.withColumns({"before": days.over(site.rangeBetween(-k, -1)), "after": days.over(site.rangeBetween(1, k))})
 
 
 # ---------------------------------------------------------------- evaluation
 
-def _today() -> Column:
-    return F.struct(*[F.col(m) for m in METRIC_NAMES])
-
+def fires(rule: Column, options: RuleOptions = RuleOptions()) -> Column:
+    """Whether a rule speaks against the task for the current row of :func:`with_neighbours`."""
+    def near(side: str) -> Column:
+        return F.exists(side, lambda x: (F.abs(x["day"] - F.col("day")) <= rule["span_days"]) & holds(x["values"], rule))
 
-def _candidate(rule: Column, options: RuleOptions) -> Column:
-    """Best (offset, observed) of one rule for the current row, or null."""
-    today = _today()
-    here = F.col("_day")
-
-    def nearest(side: str, sign: int) -> Column:
-        hits = F.filter(
-            F.col(side),
-            lambda x: (F.abs(x["day"] - here) <= rule["span_days"]) & holds(x, rule),
-        )
-        return F.array_min(
-            F.transform(
-                hits,
-                lambda x: F.struct(
-                    (F.abs(x["day"] - here)).alias("k"), metric_value(x, rule["field"]).alias("v")
-                ),
-            )
-        )
-
-    same_day = F.struct(F.lit(0).alias("k"), metric_value(today, rule["field"]).alias("v"))
+    fails = ~holds(F.col("values"), rule)
     if options.ignore_missing:
-        require_fails = (
-            is_known_metric(rule["field"])
-            & metric_value(today, rule["field"]).isNotNull()
-            & ~holds(today, rule)
-        )
-    else:
-        require_fails = ~holds(today, rule)
-    return (
-        F.when(rule["phase"] == PHASE_SKIP_IF, F.when(holds(today, rule), same_day))
-        .when(rule["phase"] == PHASE_RECENT, nearest("before", -1))
-        .when(rule["phase"] == PHASE_REQUIRE, F.when(require_fails, same_day))
-        .when(rule["phase"] == PHASE_DEFER, nearest("after", 1))
-    )
+        fails = fails & F.get("values", rule["metric"]).isNotNull()
+    return (F.when(rule["phase"] == PHASE_SKIP_IF, holds(F.col("values"), rule))
+            .when(rule["phase"] == PHASE_RECENT, near("before"))
+            .when(rule["phase"] == PHASE_REQUIRE, fails)
+            .when(rule["phase"] == PHASE_DEFER, near("after")))
 
 
-def firing_candidates(options: RuleOptions = RuleOptions()) -> Column:
-    """The rules that fire for the current row, in (phase, position) order, each with its nearest hit."""
-    return F.filter(
-        F.transform(
-            F.col("rules"),
-            lambda r: F.struct(
-                r["phase"].alias("phase"),
-                r["position"].alias("position"),
-                r["field"].alias("field"),
-                r["reason"].alias("reason"),
-                _candidate(r, options).alias("hit"),
-            ),
-        ),
-        lambda c: c["hit"].isNotNull(),
-    )
-
+def nearest_hit(rule: Column) -> Column:
+    """For a rule that fires: how many days away the nearest day is that it fires for, and the value seen there."""
+    side = F.when(rule["phase"] == PHASE_RECENT, F.col("before")).otherwise(F.col("after"))
+    hits = F.transform(F.filter(side, lambda x: holds(x["values"], rule)),
+                       lambda x: F.struct(F.abs(x["day"] - F.col("day")).alias("k"), F.get(x["values"], rule["metric"]).alias("v")))
+    here = F.struct(F.lit(0).alias("k"), F.get("values", rule["metric"]).alias("v"))
+    return F.when(rule["phase"].isin(PHASE_RECENT, PHASE_DEFER), F.array_min(hits)).when(rule["phase"].isNotNull(), here)
 
-def winning_candidate(options: RuleOptions = RuleOptions()) -> Column:
-    """Struct of the first firing rule for the current row, or null."""
-    return F.get(firing_candidates(options), 0)
 
-
-def decision_columns(win: Column) -> list[Column]:
-    """recommendation and reason of a winning candidate (null = nothing fired)."""
-    phase = win["phase"]
-    k = win["hit"]["k"].cast("string")
-    reason = win["reason"]
+def decision_columns() -> list[Column]:
+    """recommendation and reason of the winning ``rule`` (null when nothing fired) and its ``hit``."""
+    phase, reason, k = F.col("rule.phase"), F.col("rule.reason"), F.col("hit.k").cast("string")
     recommendation = (
-        F.when(win.isNull(), F.lit(RECOMMENDED))
+        F.when(phase.isNull(), F.lit(RECOMMENDED))
         .when(phase == PHASE_DEFER, F.lit(DEFERRED))
         .otherwise(F.lit(SKIPPED))
     )
     text = (
-        F.when(win.isNull(), F.lit(FAVORABLE_REASON))
+        F.when(phase.isNull(), F.lit(FAVORABLE_REASON))
         .when(phase == PHASE_SKIP_IF, reason)
         .when(phase == PHASE_RECENT, F.concat(F.lit("(Past "), k, F.lit("d) "), reason))
         .when(phase == PHASE_REQUIRE, F.concat(F.lit("Requirement not met: "), reason))
@@ -340,159 +247,29 @@ def decision_columns(win: Column) -> list[Column]:
     return [recommendation.alias("recommendation"), text.alias("reason")]
 
 
-CANDIDATE_TYPE = "struct<phase:int,position:int,field:string,reason:string,hit:struct<k:int,v:double>>"
-
-# Rule sets with at most this many rules are compiled into plain column
-# expressions (whole-stage code generation); larger ones are evaluated by
-# higher-order functions over each task's rule array.
-MAX_COMPILED_RULES = 400
-
-_COMPARATORS = {"gt": ">", "gte": ">=", "lt": "<", "lte": "<=", "eq": "="}
-
-
-def _sql_text(value) -> str:
-    """A Spark SQL string literal (or NULL) for ``value``."""
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_double(value) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def _hit_sql(field, operator, value) -> str:
-    """Whether the row's metric compares true; false for an unknown field, operator, null or NaN."""
-    if field not in METRIC_NAMES or operator not in _COMPARATORS or value is None:
-        return "false"
-    return f"coalesce(nanvl({field}, CAST(NULL AS DOUBLE)) {_COMPARATORS[operator]} {_sql_double(value)}, false)"
-
-
-def _observed_sql(field) -> str:
-    return field if field in METRIC_NAMES else "CAST(NULL AS DOUBLE)"
-
-
-def _candidate_sql(r, k: str, v: str) -> str:
-    return (
-        f"named_struct('phase', {int(r['phase'])}, 'position', {int(r['position'])}, "
-        f"'field', {_sql_text(r['field'])}, 'reason', {_sql_text(r['reason'])}, "
-        f"'hit', named_struct('k', CAST({k} AS INT), 'v', CAST({v} AS DOUBLE)))"
-    )
-
-
-def _compiled_decisions(daily: DataFrame, inlined, options: RuleOptions) -> DataFrame:
-    """One row per daily row and task with ``_win``, the first firing candidate, from compiled expressions.
-
-    Each distinct comparison becomes one boolean column and each distinct
-    look-back or look-ahead (comparison, span) one range-window column that
-    finds the nearest firing day, so the work per row does not depend on
-    how many tasks share a rule. Every task's decision is a ``coalesce`` of
-    its rules' candidates in (phase, position) order. The expressions are
-    generated as SQL text, so building the plan costs a few calls whatever
-    the number of rules.
-    """
-    hits: dict[tuple, str] = {}
-    windows: dict[tuple, str] = {}
-    for t in inlined:
-        for r in t["rules"]:
-            cond = (r["field"], r["operator"], r["value"])
-            hits.setdefault(cond, f"_h{len(hits)}")
-    rows = daily.selectExpr(
-        "park_id", "forecast_date", *METRIC_NAMES, "unix_date(forecast_date) AS _day",
-        *[f"{_hit_sql(*cond)} AS {name}" for cond, name in hits.items()],
-    )
-    spans = []
-    for t in inlined:
-        for r in t["rules"]:
-            if r["phase"] not in (PHASE_RECENT, PHASE_DEFER):
-                continue
-            cond = (r["field"], r["operator"], r["value"])
-            key = (cond, r["phase"], int(r["span_days"] or 1))
-            if key in windows:
-                continue
-            windows[key] = f"_w{len(windows)}"
-            n = key[2]
-            marked = f"CASE WHEN {hits[cond]} THEN named_struct('d', _day, 'v', {_observed_sql(r['field'])}) END"
-            if r["phase"] == PHASE_RECENT:
-                frame, agg = f"RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING", "max"
-            else:
-                frame, agg = f"RANGE BETWEEN 1 FOLLOWING AND {n} FOLLOWING", "min"
-            spans.append(f"{agg}({marked}) OVER (PARTITION BY park_id ORDER BY _day {frame}) AS {windows[key]}")
-    if spans:
-        rows = rows.selectExpr("*", *spans)
-    decisions = []
-    for t in inlined:
-        candidates = []
-        for r in sorted(t["rules"], key=lambda x: (x["phase"], x["position"])):
-            cond = (r["field"], r["operator"], r["value"])
-            hit, here = hits[cond], _observed_sql(r["field"])
-            if r["phase"] == PHASE_SKIP_IF:
-                candidates.append(f"CASE WHEN {hit} THEN {_candidate_sql(r, '0', here)} END")
-            elif r["phase"] == PHASE_REQUIRE:
-                fails = f"({here} IS NOT NULL AND NOT {hit})" if options.ignore_missing else f"NOT {hit}"
-                candidates.append(f"CASE WHEN {fails} THEN {_candidate_sql(r, '0', here)} END")
-            else:
-                found = windows[(cond, r["phase"], int(r["span_days"] or 1))]
-                k = f"_day - {found}.d" if r["phase"] == PHASE_RECENT else f"{found}.d - _day"
-                candidates.append(f"CASE WHEN {found} IS NOT NULL THEN {_candidate_sql(r, k, f'{found}.v')} END")
-        if not candidates:
-            win = "NULL"
-        elif len(candidates) == 1:
-            win = candidates[0]
-        else:
-            win = f"coalesce({', '.join(candidates)})"
-        decisions.append(f"named_struct('task_id', {int(t['task_id'])}, '_win', CAST({win} AS {CANDIDATE_TYPE}))")
-    return rows.selectExpr("park_id", "forecast_date", f"inline(CAST(array({', '.join(decisions)}) AS "
-                           f"array<struct<task_id:int,_win:{CANDIDATE_TYPE}>>))")
-
-
 def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options: RuleOptions = RuleOptions(),
              audit: bool = False) -> DataFrame:
     """Decisions for every daily row and task.
 
     ``daily`` holds one row per (park_id, forecast_date) with the four
-    metrics; every task of ``tasks_raw`` is decided for every row. Small
-    rule sets are compiled into column expressions; large ones are
-    evaluated per task with higher-order functions over the rule arrays.
+    metrics; every task of ``tasks_raw`` is decided for every row. ``audit``
+    adds the winning rule's phase, position, day offset, field and the value
+    it saw.
     """
-    sets = task_rule_sets(tasks_raw, rules)
-    inlined = inline_rule_sets(sets)
-    n_rules = sum(len(t["rules"]) for t in inlined) if inlined is not None else None
-    if inlined is not None and n_rules <= MAX_COMPILED_RULES:
-        decided = _compiled_decisions(daily, inlined, options)
-    else:
-        if inlined is not None:
-            k = max((r["span_days"] or 0 for t in inlined for r in t["rules"]), default=0)
-        else:
-            k = max_span_days(rules)
-        rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), k)
-        grid = pair_with_tasks(rows, sets, inlined=inlined)
-        decided = grid.withColumn("_win", winning_candidate(options))
-    return _decision_output(decided, audit)
-
-
-def _decision_output(decided: DataFrame, audit: bool) -> DataFrame:
-    cols = [
-        F.col("park_id").cast("bigint").alias("park_id"),
-        F.col("task_id").cast("int").alias("task_id"),
-        F.col("forecast_date").alias("schedule_date"),
-        *decision_columns(F.col("_win")),
+    grid = pair_with_tasks(with_neighbours(daily, max_span_days(rules)), task_rule_sets(tasks_raw, rules))
+    first = F.get(F.filter("rules", lambda r: fires(r, options)), 0)
+    decided = grid.withColumn("rule", first).withColumn("hit", nearest_hit(F.col("rule")))
+    phase, k = F.col("rule.phase"), F.col("hit.k")
+    trail = [
+        F.coalesce(phase, F.lit(PHASE_NONE)).cast("int").alias("phase"),
+        F.col("rule.position").alias("position"),
+        F.when(phase == PHASE_RECENT, -k).otherwise(k).cast("int").alias("offset_days"),
+        F.col("rule.field").alias("rule_field"),
+        F.col("hit.v").alias("observed"),
     ]
-    if audit:
-        win = F.col("_win")
-        phase = win["phase"]
-        cols += [
-            F.coalesce(phase, F.lit(PHASE_NONE)).cast("int").alias("phase"),
-            win["position"].cast("int").alias("position"),
-            F.when(phase == PHASE_RECENT, -win["hit"]["k"])
-            .when(phase == PHASE_DEFER, win["hit"]["k"])
-            .when(phase.isin(PHASE_SKIP_IF, PHASE_REQUIRE), F.lit(0))
-            .cast("int")
-            .alias("offset_days"),
-            win["field"].alias("rule_field"),
-            win["hit"]["v"].cast("double").alias("observed"),
-        ]
-    return decided.select(*cols)
+    return decided.select(
+        F.col("park_id").cast("bigint").alias("park_id"), F.col("task_id").cast("int").alias("task_id"),
+        F.col("forecast_date").alias("schedule_date"), *decision_columns(), *(trail if audit else []))
 
 
 def site_task_day_grid(daily: DataFrame, tasks_raw: DataFrame) -> DataFrame:
@@ -504,14 +281,11 @@ def site_task_day_grid(daily: DataFrame, tasks_raw: DataFrame) -> DataFrame:
 
 def rule_hits(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule against every daily row on that same day: ``holds`` is never null."""
-    rows = daily.select("park_id", "forecast_date", *METRIC_NAMES)
+    rows = daily.select("park_id", "forecast_date", metric_values().alias("values"))
     paired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules))
-    flat = paired.select("park_id", "forecast_date", "task_id", F.inline("rules"), *METRIC_NAMES)
-    rule = F.struct("field", "operator", "value")
-    return flat.select(
-        "park_id", "forecast_date", "task_id", "phase", "position",
-        holds(_today(), rule).alias("holds"),
-    )
+    hits = F.transform("rules", lambda r: F.struct(r["phase"].alias("phase"), r["position"].alias("position"),
+                                                   holds(F.col("values"), r).alias("holds")))
+    return paired.select("park_id", "forecast_date", "task_id", F.inline(hits))
 
 
 def rule_impact(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
@@ -521,8 +295,8 @@ def rule_impact(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> Dat
     task before the shuffle, which then carries one row per rule.
     """
     key = ["task_id", "phase", "position"]
-    rows = with_neighbours(daily.select("park_id", "forecast_date", *METRIC_NAMES), max_span_days(rules))
-    fired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules)).select("task_id", firing_candidates().alias("fired"))
+    rows = with_neighbours(daily, max_span_days(rules))
+    fired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules)).select("task_id", F.filter("rules", lambda r: fires(r)).alias("fired"))
     each = fired.select("task_id", F.size("fired").alias("firing"), F.posexplode("fired").alias("place", "rule"))
     counts = each.select("task_id", "rule.phase", "rule.position", "place", "firing").groupBy(*key).agg(
         F.count(F.lit(1)).alias("applies"),

@@ -6,8 +6,9 @@ in the batch: the stored rows of those partitions (found by partition
 pruning) are merged with the batch, the merged rows are staged in the
 shared checkpoint folder, and the staged rows replace exactly those
 partitions (dynamic partition overwrite). Other partitions are never read
-or rewritten. Matched keys keep their stored row id; new keys get
-consecutive ids above the largest stored id.
+or rewritten: the largest stored id and the row count come from the store's
+totals. Matched keys keep their stored row id; new keys get consecutive ids
+above the largest, in blocks that are handed to the partitions as they are.
 
 This is single-writer and not atomic across partitions: a failure during
 the final overwrite can leave some dates replaced and others not, and
@@ -17,86 +18,80 @@ re-running the same upsert repairs that.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.config import METRIC_NAMES
-from verdant.operators.ordering import with_position
 from verdant.storage import materialize, work_folder
-from verdant.store import PARTITIONS, Store
+from verdant.store import PARTITIONS, ROW_IDS, Store, Totals
 
 DAILY_KEY = ["park_id", "forecast_date"]
 SCHEDULE_KEY = ["park_id", "task_id", "schedule_date"]
 
-DAILY_TABLE_COLUMNS = ["forecast_id", "park_id", "forecast_date", *METRIC_NAMES, "created_at"]
-SCHEDULE_TABLE_COLUMNS = ["schedule_id", "park_id", "task_id", "schedule_date", "recommendation", "reason",
-                          "created_at"]
 
+@dataclass(frozen=True)
+class LoadCounts:
+    """Rows of a table after a keyed load: those that stayed, those of the batch, and all that are stored."""
 
-def _new_ids(rows: DataFrame, key: list[str], id_column: str, start_after: Column) -> DataFrame:
-    """Consecutive ids above ``start_after`` for ``rows``, numbered in key order."""
-    ranked = with_position(rows, [F.col(k) for k in key], "_rank", "bigint")
-    return ranked.withColumn(id_column, start_after + F.col("_rank")).drop("_rank")
+    table: str
+    retained: int
+    batch: int
+    stored: int
 
 
-def _largest_id(stored: DataFrame, id_column: str) -> Column:
-    largest = stored.agg(F.coalesce(F.max(id_column), F.lit(0)).cast("bigint").alias("m")).first()["m"]
-    return F.lit(largest).cast("bigint")
+def _place(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_part`` and ``_at``: each row's partition and its place there from 0. Nothing is moved."""
+    # monotonically_increasing_id has the partition in its upper 31 bits and the place in the lower 33.
+    seq = F.col("_seq")
+    return rows.withColumn("_seq", F.monotonically_increasing_id()).withColumns(
+        {"_part": F.shiftright(seq, 33), "_at": seq.bitwiseAND((1 << 33) - 1)}).drop("_seq")
 
 
-def merge_daily(stored: DataFrame, batch: DataFrame, run_time: Column, largest_id: Column) -> DataFrame:
-    """The stored daily rows of the batch's dates after the upsert (whole-row replacement).
-
-    ``stored`` holds (at least) every stored row of the batch's dates. A
-    batch key takes all four metrics from the batch, nulls included, and
-    keeps the stored ``forecast_id``; ``created_at`` is ``run_time`` for
-    every batch key.
-    """
-    b = batch.select(*DAILY_KEY, *METRIC_NAMES).withColumn("created_at", run_time)
-    matched_ids = stored.select(*DAILY_KEY, "forecast_id")
-    with_ids = b.join(matched_ids, DAILY_KEY, "left")
-    old_keys = with_ids.filter(F.col("forecast_id").isNotNull())
-    new_keys = _new_ids(with_ids.filter(F.col("forecast_id").isNull()).drop("forecast_id"), DAILY_KEY,
-                        "forecast_id", largest_id)
-    untouched = stored.join(b.select(*DAILY_KEY), DAILY_KEY, "left_anti")
-    return (
-        untouched.select(*DAILY_TABLE_COLUMNS)
-        .unionByName(old_keys.select(*DAILY_TABLE_COLUMNS))
-        .unionByName(new_keys.select(*DAILY_TABLE_COLUMNS))
-    )
+def _with_ids(placed: DataFrame, id_column: str, largest: int) -> DataFrame:
+    """Ids above ``largest`` for the rows of stored ``placed`` that have a place; each partition gets a block of them."""
+    blocks = placed.filter(F.col("_part").isNotNull()).groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each partition.
+    starts = blocks.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
+    new = (F.col("_start") + F.col("_at") + 1 + largest).cast("bigint")
+    return placed.join(F.broadcast(starts), "_part", "left").withColumn(id_column, F.coalesce(id_column, new)).drop(
+        "_part", "_at", "_start")
 
 
-def merge_schedule(stored: DataFrame, batch: DataFrame, run_time: Column, largest_id: Column) -> DataFrame:
-    """The stored decisions of the batch's dates after the upsert.
+def merge_rows(stored: DataFrame, batch: DataFrame, key: list[str], id_column: str) -> DataFrame:
+    """The rows of the batch's partitions after the upsert, from all that are stored there.
 
-    Each batch key becomes exactly one row carrying the batch status and
-    reason; it keeps the smallest stored ``schedule_id`` of that key (stored
-    repeats of the key are replaced). Stored rows of other keys stay as
-    they are, repeats and odd statuses included.
+    Each batch key becomes exactly one row with the batch's values, nulls
+    included. It keeps the smallest stored id of its key and counts the
+    stored rows it replaces in ``_replaced``; new keys have no id yet but a
+    place (see :func:`_place`). Stored rows of other keys stay as they are,
+    repeats included.
     """
-    b = batch.select(*SCHEDULE_KEY, "recommendation", "reason").withColumn("created_at", run_time)
-    stored_ids = stored.groupBy(*SCHEDULE_KEY).agg(F.min("schedule_id").alias("schedule_id"))
-    with_ids = b.join(stored_ids, SCHEDULE_KEY, "left")
-    old_keys = with_ids.filter(F.col("schedule_id").isNotNull())
-    new_keys = _new_ids(with_ids.filter(F.col("schedule_id").isNull()).drop("schedule_id"), SCHEDULE_KEY,
-                        "schedule_id", largest_id)
-    untouched = stored.join(b.select(*SCHEDULE_KEY), SCHEDULE_KEY, "left_anti")
-    return (
-        untouched.select(*SCHEDULE_TABLE_COLUMNS)
-        .unionByName(old_keys.select(*SCHEDULE_TABLE_COLUMNS))
-        .unionByName(new_keys.select(*SCHEDULE_TABLE_COLUMNS))
-    )
+    known = stored.groupBy(*key).agg(F.min(id_column).alias(id_column), F.count(F.lit(1)).alias("_replaced"))
+    loaded = batch.join(known, key, "left").fillna(0, ["_replaced"])
+    untouched = stored.join(batch.select(*key), key, "left_anti")
+    return (untouched.unionByName(loaded.filter(F.col(id_column).isNotNull()), allowMissingColumns=True)
+            .unionByName(_place(loaded.filter(F.col(id_column).isNull())), allowMissingColumns=True))
 
 
 def stage_and_overwrite_partitions(store: Store, name: str, merged: DataFrame) -> None:
     """Stage ``merged`` and use it to replace exactly its (date, bucket) partitions of table ``name``."""
-    spark = store.spark
+    overwrite_partitions(store, name, _staged(store, merged))
+
+
+def _staged(store: Store, merged: DataFrame) -> DataFrame:
+    """``merged`` written to the shared folder and read back, so that it no longer reads the table it came from."""
+    staging = work_folder(store.spark, "upsert-staging")
+    merged.write.parquet(staging)
+    return store.spark.read.schema(merged.schema).parquet(staging)
+
+
+def overwrite_partitions(store: Store, name: str, staged: DataFrame) -> None:
+    """Replace exactly the (date, bucket) partitions of table ``name`` that ``staged`` has rows of."""
     keys = list(PARTITIONS[name])
-    staging = work_folder(spark, "upsert-staging")
-    merged.withColumn("site_bucket", store.bucket()).write.mode("overwrite").parquet(staging)
     (
-        spark.read.parquet(staging)
+        staged.withColumn("site_bucket", store.bucket())
         # Large partitions are split over tasks, small ones are written together.
         .hint("rebalance", *[F.col(k) for k in keys])
         .write.mode("overwrite")
@@ -112,47 +107,68 @@ def touched_partitions(store: Store, name: str, batch: DataFrame) -> DataFrame:
     The batch's first and last date bound the scan as literals, whatever plan the join gets. ``batch`` should be
     materialised, as it is read several times.
     """
-    date_column = PARTITIONS[name][0]
-    keys = batch.select(F.col(date_column), store.bucket().alias("site_bucket")).distinct()
-    first, last = batch.agg(F.min(date_column), F.max(date_column)).first()
-    stored = store.read(name, partitions=True).filter(F.col(date_column).between(F.lit(first), F.lit(last)))
-    return stored.join(keys, [date_column, "site_bucket"], "left_semi").drop("site_bucket")
+    date = PARTITIONS[name][0]
+    keys = batch.select(F.col(date).alias("_date"), store.bucket().alias("_bucket")).distinct()
+    first, last, undated = batch.agg(F.min(date), F.max(date), F.count_if(F.col(date).isNull())).first()
+    in_range = F.col(date).between(F.lit(first), F.lit(last))
+    stored = store.read(name, partitions=True).filter(in_range | F.col(date).isNull() if undated else in_range)
+    same = F.col(date).eqNullSafe(F.col("_date")) & (F.col("site_bucket") == F.col("_bucket"))
+    return stored.join(keys, same, "left_semi").drop("site_bucket")
 
 
 def _run_time(run_time: dt.datetime | None) -> Column:
     return F.lit(run_time).cast("timestamp") if run_time else F.current_timestamp()
 
 
-def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
-    """Upsert daily rows on (park_id, forecast_date) into the stored ``weather_forecast``."""
-    batch = materialize(batch)
-    largest = _largest_id(store.read("weather_forecast"), "forecast_id")
-    merged = merge_daily(touched_partitions(store, "weather_forecast", batch), batch, _run_time(run_time), largest)
-    stage_and_overwrite_partitions(store, "weather_forecast", merged)
+def _upsert(store: Store, name: str, batch: DataFrame, key: list[str], run_time: dt.datetime | None) -> LoadCounts:
+    id_column, before = ROW_IDS[name], store.totals(name)
+    merged = merge_rows(touched_partitions(store, name, batch), batch.withColumn("created_at", _run_time(run_time)), key, id_column)
+    staged = _staged(store, merged)
+    kept, loaded, new, replaced = staged.agg(
+        F.count_if(F.col("_replaced").isNull()), F.count("_replaced"), F.count("_part"), F.coalesce(F.sum("_replaced"), F.lit(0))).first()
+    store.keep_totals(name)
+    overwrite_partitions(store, name, _with_ids(staged.drop("_replaced"), id_column, before.largest_id))
+    # Other partitions have not changed, so only the touched ones are counted again.
+    untouched = before.row_count - kept - replaced
+    counts = LoadCounts(name, before.row_count - replaced, loaded, untouched + touched_partitions(store, name, batch).count())
+    if counts.stored == counts.retained + counts.batch:
+        store.keep_totals(name, Totals(before.largest_id + new, counts.stored))
+    return counts
+
 
+def upsert_daily(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> LoadCounts:
+    """Upsert daily rows on (park_id, forecast_date) into the stored ``weather_forecast``.
 
-def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
-    """Upsert decisions on (park_id, task_id, schedule_date) into the stored ``maintenance_schedule``."""
-    batch = materialize(batch)
-    largest = _largest_id(store.read("maintenance_schedule"), "schedule_id")
-    merged = merge_schedule(touched_partitions(store, "maintenance_schedule", batch), batch, _run_time(run_time),
-                            largest)
-    stage_and_overwrite_partitions(store, "maintenance_schedule", merged)
+    ``batch`` is read several times and should be stored.
+    """
+    return _upsert(store, "weather_forecast", batch.select(*DAILY_KEY, *METRIC_NAMES), DAILY_KEY, run_time)
+
+
+def upsert_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> LoadCounts:
+    """Upsert decisions on (park_id, task_id, schedule_date) into the stored ``maintenance_schedule``.
+
+    ``batch`` is read several times and should be stored.
+    """
+    return _upsert(store, "maintenance_schedule", batch.select(*SCHEDULE_KEY, "recommendation", "reason"), SCHEDULE_KEY, run_time)
+
+
+def _numbered(rows: DataFrame, id_column: str, largest: int, run_time: dt.datetime | None) -> DataFrame:
+    """``rows`` with ids above ``largest`` and the run's time."""
+    placed = materialize(_place(rows.withColumn("created_at", _run_time(run_time)).withColumn(id_column, F.lit(None).cast("bigint"))))
+    return _with_ids(placed, id_column, largest)
 
 
 def append_schedule(store: Store, batch: DataFrame, run_time: dt.datetime | None = None) -> None:
     """Add decisions to the stored ``maintenance_schedule`` under new ids, leaving every stored row as it is."""
-    largest = _largest_id(store.read("maintenance_schedule"), "schedule_id")
-    rows = batch.select(*SCHEDULE_KEY, "recommendation", "reason").withColumn("created_at", _run_time(run_time))
-    store.write("maintenance_schedule", _new_ids(rows, SCHEDULE_KEY, "schedule_id", largest), "append")
+    largest = store.totals("maintenance_schedule").largest_id
+    rows = batch.select(*SCHEDULE_KEY, "recommendation", "reason")
+    store.write("maintenance_schedule", _numbered(rows, "schedule_id", largest, run_time), "append")
 
 
 def replace_facts(store: Store, daily: DataFrame, decisions: DataFrame, run_time: dt.datetime | None = None) -> None:
-    """Replace both stored fact tables whole; rows are numbered from 1 in key order."""
-    for name, rows, key, id_column in (("weather_forecast", daily, DAILY_KEY, "forecast_id"),
-                                       ("maintenance_schedule", decisions, SCHEDULE_KEY, "schedule_id")):
-        dated = rows.withColumn("created_at", _run_time(run_time))
-        store.write(name, _new_ids(dated, key, id_column, F.lit(0).cast("bigint")))
+    """Replace both stored fact tables whole; rows are numbered from 1."""
+    for name, rows in (("weather_forecast", daily), ("maintenance_schedule", decisions)):
+        store.write(name, _numbered(rows, ROW_IDS[name], 0, run_time))
 
 
 def upsert_rows(store: Store, name: str, batch: DataFrame, key: list[str]) -> None:
@@ -187,5 +203,3 @@ def upsert_tasks_by_name(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*cols), F.struct(F.col("_src"), F.col("task_id")))
     out = tagged.groupBy("task_name").agg(first.alias("task_id"), last.alias("_last"))
     return out.select("task_id", "task_name", *[F.col(f"_last.{c}").alias(c) for c in cols])
-
-

@@ -70,9 +70,14 @@ class Tables:
     def readings(self) -> DataFrame:
         return rollup_ops.distinct_readings(self.load("hourly_readings"))
 
+    @cached_property
+    def rollup_counts(self) -> DataFrame:
+        """The rollup of all readings with their numbers, those without a site, name or time included."""
+        return materialize(rollup_ops.rollup_deliveries(self.load("hourly_readings")))
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return materialize(rollup_ops.daily_rollup(self.readings))
+        return rollup_ops.whole_days(self.rollup_counts)
 
     @cached_property
     def fills(self) -> dict:

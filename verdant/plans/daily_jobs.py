@@ -6,18 +6,20 @@ tables and returns a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.config import METRIC_NAMES
 from verdant.functions.dates import hours_in_local_day, local_date
-from verdant.operators import cleaning
+from verdant.operators import cleaning, rollup as rollup_ops
 from verdant.plans.context import Tables
 
 
 def daily_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Hourly readings to one row per site, sent name and local day."""
-    return Tables(spark, base).rollup
+    readings = Tables(spark, base).load("hourly_readings")
+    return rollup_ops.whole_days(rollup_ops.rollup_deliveries(readings))
 
 
 def clean_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -63,29 +65,24 @@ def hourly_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_statistics(spark: SparkSession, base: str, approximate: bool = False) -> DataFrame:
-    """Rows and distinct sites at each stage: readings, rollup, clean table, decisions."""
+    """Rows and distinct sites at each stage: readings, rollup, clean table, decisions.
+
+    Readings are not read again for their counts; the rollup carries them.
+    """
     t = Tables(spark, base)
+    each = F.count(F.lit(1))
     stages = [
-        ("readings", t.readings),
-        ("daily", t.rollup),
-        ("clean_daily", t.clean),
-        ("decisions", t.decisions()),
+        ("readings", t.rollup_counts, F.coalesce(F.sum("readings"), F.lit(0))),
+        ("daily", t.rollup, each),
+        ("clean_daily", t.clean, each),
+        ("decisions", t.decisions(), each),
     ]
-    parts = []
-    for name, df in stages:
-        sites = F.approx_count_distinct("park_id", 0.01) if approximate else F.count_distinct("park_id")
-        parts.append(df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"),
-                            sites.cast("bigint").alias("sites")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sites = F.approx_count_distinct("park_id", 0.01) if approximate else F.count_distinct("park_id")
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.lit(name).alias("stage"), rows.cast("bigint").alias("rows"), sites.cast("bigint").alias("sites"))
+        for name, df, rows in stages])
 
 
 def approx_run_statistics(spark: SparkSession, base: str) -> DataFrame:
     """run_statistics with approximate distinct site counts (HyperLogLog++)."""
     return run_statistics(spark, base, approximate=True)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]
-_ = METRIC_NAMES

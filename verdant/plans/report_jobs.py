@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from verdant.config import PAGE_SIZE
 from verdant.operators import ordering, reports
 from verdant.plans.context import Tables
+from verdant.storage import materialize
 
 AS_OF = dt.date(2025, 3, 15)
 # Days before and after as_of shown on the overview page.
@@ -29,6 +30,10 @@ def _star(t: Tables, start: dt.date | None, end: dt.date | None) -> DataFrame:
     return reports.decision_star(t.load("maintenance_schedule"), t.sites, t.tasks_raw, start, end)
 
 
+def _counts(t: Tables, as_of: dt.date) -> DataFrame:
+    return reports.decision_counts(t.load("maintenance_schedule"), t.sites, t.tasks_raw, *_overview_window(as_of))
+
+
 def _overview_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return as_of - dt.timedelta(days=OVERVIEW_HALF_WIDTH), as_of + dt.timedelta(days=OVERVIEW_HALF_WIDTH)
 
@@ -83,7 +88,7 @@ def status_by_day(spark: SparkSession, base: str, start: dt.date = AS_OF, end: d
 def report_overview(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Overall, per-task and per-site status counts for the days around as_of."""
     t = Tables(spark, base)
-    return reports.report_overview(_star(t, *_overview_window(as_of)), t.sites)
+    return reports.report_overview(materialize(_counts(t, as_of)), t.sites)
 
 
 def status_mix(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -101,7 +106,7 @@ def status_by_task(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> Da
 def site_summary(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every site with its formatted area and status counts in the overview window."""
     t = Tables(spark, base)
-    return reports.site_summary(_star(t, *_overview_window(as_of)), t.sites)
+    return reports.site_summary(_counts(t, as_of), t.sites)
 
 
 def status_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from verdant.config import METRIC_NAMES
 from verdant.operators import cleaning, quality, refresh, rollup as rollup_ops, rules as rule_ops, upsert
-from verdant.operators.upsert import DAILY_KEY, SCHEDULE_KEY
+from verdant.operators.upsert import SCHEDULE_KEY
 from verdant.sources import archive, checkpoint, payloads, seed_files, sites as site_src, tables, tasks as task_src
 from verdant.functions.text import parse_truncated_int, strip_text
 from verdant.plans.context import Tables
@@ -62,7 +62,9 @@ def seed_dimensions(store: Store, sites_raw: DataFrame, tasks_raw: DataFrame) ->
 
 def seed_reference_tables(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Load the site and task dimensions idempotently; returns the stored task table."""
-    store = open_store(spark, base, store_root)
+    store = Store(spark, store_root or work_folder(spark, "store"))
+    for name in ("park", "maintenance_task"):
+        store.ensure(name)
     seed_dimensions(store, tables.load(spark, base, "park_sites"), tables.load(spark, base, "maintenance_tasks"))
     return store.read("maintenance_task")
 
@@ -173,24 +175,18 @@ def load_daily(store: Store, daily: DataFrame, sites_raw: DataFrame, tasks_raw:
     store's quarantine and the rest load). Returns the loaded decisions.
     """
     known = site_src.known_site_ids(sites_raw)
+    daily = materialize(daily)
     if orphans == "quarantine":
         daily, orphan_rows = quality.split_known(daily, known)
         orphan_rows.write.mode("overwrite").parquet(store.quarantine_path("daily_orphans"))
-    known_daily = materialize(daily.join(known, "park_id", "left_semi") if orphans == "fail" else daily)
-    decisions = materialize(rule_ops.evaluate(known_daily, tasks_raw, rule_ops.flatten_rules(tasks_raw)))
+    decisions = materialize(rule_ops.evaluate(daily, tasks_raw, rule_ops.flatten_rules(tasks_raw)))
     quality.fail_on_first(quality.foreign_key_report([
         ("daily_site", daily, known, "park_id"),
         ("schedule_site", decisions, known, "park_id"),
         ("schedule_task", decisions, tasks_raw, "task_id"),
     ]), store.quarantine_path("missing_ids"))
-    expected = materialize(
-        quality.keyed_reconciliation("weather_forecast", store.read("weather_forecast"), known_daily, DAILY_KEY)
-        .unionByName(quality.keyed_reconciliation("maintenance_schedule", store.read("maintenance_schedule"),
-                                                  decisions, SCHEDULE_KEY))
-    )
-    upsert.upsert_daily(store, known_daily, run_time)
-    upsert.upsert_schedule(store, decisions, run_time)
-    quality.fail_on_mismatch(expected, store.counts())
+    for load in (upsert.upsert_daily(store, daily, run_time), upsert.upsert_schedule(store, decisions, run_time)):
+        quality.check_row_count(load.table, load.retained, load.batch, load.stored)
     return decisions
 
 
@@ -288,7 +284,8 @@ def archive_observation_run(spark: SparkSession, base: str, start: dt.date | Non
     with their irrigation flag, decisions with the rule and value behind each
     in ``decision_audit``. Rules use their day spans and ignore missing values.
     Rejected payloads and observations of unknown sites go to the quarantine;
-    null and clipped values and missing days are logged. Returns the decisions.
+    null and clipped values are logged. So are the days that each site lacks,
+    which ``reports/missing_archive_days`` of the store lists. Returns the decisions.
     """
     end = end or dt.date.today()
     start = start or end - dt.timedelta(days=1)
@@ -305,9 +302,10 @@ def archive_observation_run(spark: SparkSession, base: str, start: dt.date | Non
     log.info("null values: %s", cleaning.null_counts(values))
     for row in cleaning.clip_counts(values).collect():
         log.info("clipped %s: %s below, %s above", row["metric"], row["below_count"], row["above_count"])
-    gaps = quality.check_calendar(values, known, start, end).filter(F.size("missing_dates") > 0).count()
-    if gaps:
-        log.warning("%s sites miss archive days between %s and %s", gaps, start, end)
+    gaps = store.path("reports/missing_archive_days")
+    quality.missing_days(values, known, start, end).write.mode("overwrite").parquet(gaps)
+    for row in spark.read.parquet(gaps).toLocalIterator():
+        log.warning("site %s has no archive data for %s", row["park_id"], ", ".join(map(str, row["missing_dates"])))
     options = rule_ops.RuleOptions(day_spans=True, ignore_missing=True)
     audit = materialize(rule_ops.evaluate(cleaning.clip(values), tasks_raw, rule_ops.flatten_rules(tasks_raw, options),
                                           options, audit=True))
@@ -331,7 +329,7 @@ def upsert_daily(spark: SparkSession, base: str, store_root: str | None = None,
     """Upsert the run's known-site daily rows into the stored daily table; returns the table."""
     t = Tables(spark, base)
     store = open_store(spark, base, store_root)
-    upsert.upsert_daily(store, t.known_clean, run_time)
+    upsert.upsert_daily(store, materialize(t.known_clean), run_time)
     return store.read("weather_forecast")
 
 

@@ -4,11 +4,14 @@ Fact tables are Parquet partitioned by their date column and a site
 bucket (a hash of ``park_id``), so that keyed upserts rewrite only the
 (date, bucket) partitions they touch. Dimensions are small Parquet tables.
 Rejected input goes to ``quarantine/<name>`` and the daily checkpoint to
-``checkpoint``.
+``checkpoint``. ``totals/<table>`` keeps the largest id and the row count of
+a fact table, so that loads need not read stored history for them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,18 @@ PARTITIONS = {
 }
 
 
+# The row id of each fact table that has one.
+ROW_IDS = {"weather_forecast": "forecast_id", "maintenance_schedule": "schedule_id"}
+
+
+@dataclass(frozen=True)
+class Totals:
+    """The largest row id (0 for none) and the number of rows of a stored fact table."""
+
+    largest_id: int
+    row_count: int
+
+
 def site_bucket(buckets: int, park_id: str = "park_id") -> F.Column:
     """The site bucket of a row, a stable hash of its site id."""
     return F.pmod(F.xxhash64(F.col(park_id)), F.lit(buckets)).cast("int")
@@ -117,12 +132,30 @@ class Store:
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
         """Write a whole table; fact tables are partitioned by date and site bucket."""
         rows = df.select(*_columns(name))
+        self.forget_totals(name)
         if name in PARTITIONS:
             rows.withColumn("site_bucket", self.bucket()).write.mode(mode).partitionBy(*PARTITIONS[name]).parquet(
                 self.path(name))
         else:
             rows.write.mode(mode).parquet(self.path(name))
 
+    def totals(self, name: str) -> Totals:
+        """Totals of a fact table, as the last load left them; the table is only read after other writes."""
+        path = self.path(f"totals/{name}")
+        kept = self.spark.read.schema("largest_id bigint, row_count bigint").parquet(path).first() if self.exists(f"totals/{name}") else None
+        if kept is None:
+            kept = self.read(name).agg(F.coalesce(F.max(ROW_IDS[name]), F.lit(0)).cast("bigint"), F.count(F.lit(1))).first()
+        return Totals(*kept)
+
+    def keep_totals(self, name: str, *totals: Totals) -> None:
+        """Remember a table's totals; none while it is being changed, so that a load that stops leaves no wrong ones."""
+        rows = self.spark.createDataFrame([(t.largest_id, t.row_count) for t in totals], "largest_id bigint, row_count bigint")
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path(f"totals/{name}"))
+
+    def forget_totals(self, name: str) -> None:
+        if self.exists(f"totals/{name}"):
+            self.keep_totals(name)
+
     def create_tables(self, reset: bool = False) -> None:
         """Create the four core tables if absent; with ``reset`` empty them first."""
         for name in CORE_TABLES:
