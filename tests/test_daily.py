@@ -122,3 +122,20 @@ def test_clip_counts_ignore_nulls(spark):
               for r in cleaning.clip_counts(spark.createDataFrame(rows, DAILY_SCHEMA)).collect()}
     assert counts == {"soil_temperature_0cm": (0, 1), "soil_moisture_0_to_1cm": (1, 0),
                       "evapotranspiration": (0, 1), "precipitation": (0, 0)}
+
+
+def test_readings_are_shuffled_once(spark, small_dir):
+    """By site, day and station; what follows are sums."""
+    readings = spark.read.parquet(f"{small_dir}/hourly_readings.parquet")
+    plan = rollup.rollup_deliveries(readings)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2 and "station_id" in moved[1] and "station_id" not in moved[0]
+
+
+def test_deliveries_roll_up_like_distinct_readings(spark, small_dir):
+    readings = spark.read.parquet(f"{small_dir}/hourly_readings.parquet")
+    counted = rollup.rollup_deliveries(readings)
+    plain = rollup.daily_rollup(rollup.distinct_readings(readings))
+    near = lambda df: sorted((*r[:3], *[v if v is None else round(v, 6) for v in r[3:]]) for r in df.collect())
+    assert near(rollup.whole_days(counted)) == near(plain)
+    assert counted.agg(F.sum("readings")).first()[0] == readings.select("reading_id").distinct().count()

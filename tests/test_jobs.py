@@ -183,14 +183,14 @@ def test_append_keeps_every_stored_decision(spark, small_dir):
     assert len(twice) == len(once) + added.total() and not Counter(once) - Counter(twice)
 
 
-def test_archive_run_decides_in_the_units_of_the_rules(spark, tmp_path):
+def test_archive_run_decides_in_the_units_of_the_rules(spark, tmp_path, caplog):
     base, day = str(tmp_path / "tables"), dt.date(2025, 3, 1)
     rule = '{"skip_if": [{"field": "soil_temperature_0cm", "operator": "lt", "value": 41, "reason": "cold"}],' \
            ' "require": [{"field": "precipitation", "operator": "gte", "value": 1, "reason": "rain"}]}'
     values = "soil_moisture_0_to_1cm array<double>, soil_temperature_0cm array<double>, precipitation_sum array<double>, " \
              "temperature_2m_max array<double>, temperature_2m_min array<double>, et0_fao_evapotranspiration array<double>"
     frames = {
-        "park_sites": ([(1, "A", "38", "-85", None, None, None)], "park_id long, name string, latitude string, "
+        "park_sites": ([(1, "A", "38", "-85", None, None, None), (5, "B", "38", "-85", None, None, None)], "park_id long, name string, latitude string, "
                        "longitude string, location string, area_size string, park_type string"),
         "maintenance_tasks": ([(1, "Mow", None, None, None, rule)], "task_id int, task_name string, category string, "
                               "description string, frequency_days string, weather_constraints string"),
@@ -207,9 +207,15 @@ def test_archive_run_decides_in_the_units_of_the_rules(spark, tmp_path):
     for name, (rows, schema) in frames.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
     for _ in range(2):
+        caplog.clear()
         rows = run_jobs.archive_observation_run(spark, base, day, dt.date(2025, 3, 4), str(tmp_path / "store")).collect()
         assert {r.schedule_date.day: (r.recommendation, r.reason) for r in rows} == {
             1: ("skipped", "cold"), 2: ("skipped", "Requirement not met: rain"),
             3: ("recommended", "All weather conditions are favorable.")}
     store = Store(spark, str(tmp_path / "store"))
     assert [store.read(n).count() for n in ("daily_observation", "maintenance_schedule", "decision_audit")] == [3, 3, 3]
+    # One site lacks a day, the other has none at all.
+    gaps = {r.park_id: [d.day for d in r.missing_dates] for r in spark.read.parquet(store.path("reports/missing_archive_days")).collect()}
+    assert gaps == {1: [4], 5: [1, 2, 3, 4]}
+    warnings = sorted(r.getMessage() for r in caplog.records if "no archive data" in r.getMessage())
+    assert warnings[0] == "site 1 has no archive data for 2025-03-04" and len(warnings) == 2

@@ -51,3 +51,14 @@ def test_upsert_reads_only_touched_date_partitions(spark, small_dir):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters:")[1]
     assert "forecast_date" in filters and ">= 2025-03-01" in filters and "<= 2025-03-02" in filters
+
+
+def test_overview_scans_the_decisions_once(spark, small_dir):
+    out = report_jobs.report_overview(spark, small_dir)
+    assert "maintenance_schedule" not in plan_text(out)
+    t = Tables(spark, small_dir)
+    from verdant.operators import reports
+
+    counts = plan_text(reports.decision_counts(t.load("maintenance_schedule"), t.sites, t.tasks_raw))
+    # Joins stand above the count by site and task.
+    assert counts.index("Join") < counts.index("HashAggregate(keys=[park_id") and counts.count("maintenance_schedule") == 1

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from verdant.operators import upsert
@@ -106,3 +107,52 @@ def test_bucketed_store_upserts_like_a_plain_one(spark):
         results.append(sorted(store.read("weather_forecast").collect()))
         assert Store(spark, store.root, 3).site_buckets == buckets
     assert results[0] == results[1] and len(results[0]) == 46
+
+
+DAILY_BATCH = "park_id bigint, forecast_date date, soil_temperature_0cm double, soil_moisture_0_to_1cm double, " \
+              "evapotranspiration double, precipitation double"
+
+
+def test_loads_read_only_the_dates_they_touch(spark, tmp_path):
+    """Files of another date are made unreadable for the test; loads must not notice."""
+    store = Store(spark, str(tmp_path / "store"), 2)
+    store.create_tables(reset=True)
+    day = lambda n: dt.date(2025, 3, n)
+    upsert.upsert_daily(store, spark.createDataFrame([(i, day(d), 1.0, 0.1, 0.0, 0.0) for i in range(9) for d in (1, 2)], DAILY_BATCH))
+    upsert.upsert_schedule(store, spark.createDataFrame([(i, 1, day(d), "skipped", "x") for i in range(9) for d in (1, 2)],
+                           "park_id bigint, task_id int, schedule_date date, recommendation string, reason string"))
+    broken = [*(tmp_path / "store").glob("weather_forecast/forecast_date=2025-03-01/*/*.parquet"),
+              *(tmp_path / "store").glob("maintenance_schedule/schedule_date=2025-03-01/*/*.parquet")]
+    assert len(broken) >= 4
+    for path in broken:
+        path.write_bytes(b"unreadable")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    daily = upsert.upsert_daily(store, spark.createDataFrame([(i, day(2), 5.0, 0.1, 0.0, 0.0) for i in range(5, 12)], DAILY_BATCH))
+    assert daily == upsert.LoadCounts("weather_forecast", 14, 7, 21)
+    tasks = upsert.upsert_schedule(store, spark.createDataFrame([(i, 1, day(3), "deferred", "y") for i in range(4)],
+                                   "park_id bigint, task_id int, schedule_date date, recommendation string, reason string"))
+    assert tasks == upsert.LoadCounts("maintenance_schedule", 18, 4, 22)
+    ids = [r.forecast_id for r in store.read("weather_forecast").filter(F.col("forecast_date") == F.lit(day(2))).collect()]
+    assert len(set(ids)) == 12 and max(ids) == 21
+    with pytest.raises(Exception):
+        store.read("weather_forecast").groupBy("park_id").count().collect()
+
+
+def test_counts_are_right_when_stored_keys_repeat(spark):
+    store, d = _store(spark), dt.date(2025, 3, 5)
+    rows = [(i, i % 4, 1, d, "maybe", None, OLD) for i in range(1, 13)]
+    store.write("maintenance_schedule", spark.createDataFrame(rows, SCHEMAS["maintenance_schedule"]))
+    batch = spark.createDataFrame([(1, 1, d, "recommended", "fine"), (9, 1, d, "deferred", "rain")],
+                                  "park_id bigint, task_id int, schedule_date date, recommendation string, reason string")
+    assert upsert.upsert_schedule(store, batch, RUN1) == upsert.LoadCounts("maintenance_schedule", 9, 2, 11)
+    assert upsert.upsert_schedule(store, batch, RUN2) == upsert.LoadCounts("maintenance_schedule", 9, 2, 11)
+    assert store.totals("maintenance_schedule").largest_id == 13
+
+
+def test_totals_are_counted_again_after_a_load_that_stopped(spark):
+    store, day = _store(spark), dt.date(2025, 3, 1)
+    upsert.upsert_daily(store, spark.createDataFrame([(1, day, 1.0, 0.1, 0.0, 0.0)], DAILY_BATCH))
+    kept = store.totals("weather_forecast")
+    # What a load leaves that stops while it replaces partitions.
+    store.keep_totals("weather_forecast")
+    assert store.totals("weather_forecast") == kept

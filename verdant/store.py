@@ -29,6 +29,7 @@ SCHEMAS = {
                             "recommendation string, reason string, created_at timestamp",
     "arrived_reading": f"reading_id bigint, park_id bigint, park_name string, reading_ts timestamp, {_METRICS}, "
                        "forecast_date date",
+    "daily_rollup": f"park_id bigint, park_name string, forecast_date date, {_METRICS}",
     "payload_reading": f"payload_id bigint, park_id bigint, park_name string, reading_ts timestamp, {_METRICS}, "
                        "requested_on date",
     "payload_quarantine": "payload_id bigint, park_id bigint, reason string, requested_on date",
@@ -47,6 +48,7 @@ PARTITIONS = {
     "maintenance_schedule": ("schedule_date", "site_bucket"),
     "daily_observation": ("observation_date", "site_bucket"),
     "arrived_reading": ("forecast_date", "site_bucket"),
+    "daily_rollup": ("forecast_date", "site_bucket"),
     "payload_reading": ("requested_on", "site_bucket"),
     "payload_quarantine": ("requested_on", "site_bucket"),
     "decision_audit": ("schedule_date", "site_bucket"),
