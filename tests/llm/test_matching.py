@@ -156,3 +156,35 @@ def test_license_scan(spark):
             licenses.scan_licenses(docs, phrases).orderBy("doc_id").collect()]
     assert rows == [(9, [(1, "mit"), (5, "mit")], ["mit"]), (5, [(0, "cc-by-nc")], ["cc-by-nc"]), (0, [], []), (0, [], []),
                     (4, [], []), (8, [], ["gpl-2.0", "mit"])]
+
+
+def test_short_benchmark_items(spark):
+    """Found unchanged and as whole words, whatever their length; equal items each have a row."""
+    items = spark.createDataFrame([(1, "Blue  Whale"), (2, "42"), (3, "blue whale"), (4, "  "), (5, None), (6, "tide pool?")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "A blue whale, 42 m."), (2, "blue whales 142"), (3, "Tide\npool? BLUE WHALE"), (4, None)],
+                                 "doc_id long, text string")
+    found = sorted(map(tuple, decontamination.find_leaks(docs, items).collect()))
+    assert found == [(1, 1, 2, 12, 0), (1, 2, 14, 16, 0), (1, 3, 2, 12, 0), (3, 1, 11, 21, 0), (3, 3, 11, 21, 0), (3, 6, 0, 10, 0)]
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, items).collect()] == [2, 4]
+
+
+def test_url_rules_match_a_plain_search(spark):
+    """Random rules and addresses, with contrary rules for one host and path and keys of more than 256 characters."""
+    rng = random.Random(4)
+    hosts = ["com", "a.com", "b.a.com", "net", "xa.com", "x" * 300 + ".net"]
+    paths = ["/", "/a", "/a/b", "/" + "y" * 300]
+    rules = sorted({(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(25)})
+    urls = [f"http://{rng.choice(['', 'w.', 'b.'])}{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', 'c', '?q', '#f'])}"
+            for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge_pages(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert len(got) == 400
+    for r in got:
+        fits = [(len(h), len(p), h + p, v) for h, p, v in rules
+                if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        if not fits:
+            assert r.rule is None
+            continue
+        best = max(fits)[:2]
+        assert r.rule == max(fits)[2] and r.verdict in {f[3] for f in fits if f[:2] == best}

@@ -141,3 +141,59 @@ def test_token_files_round_trip(spark, tmp_path):
         assert stored[r.doc_id] == ids
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+def test_token_ids_of_odd_texts(spark, tmp_path):
+    """Random texts of capital İ, marks, accents and odd white space; repeated and null ids; places in the files."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(8)
+    pieces = ["İ", "i", "I", "ı", ".", ",", "̇", "́", " ", "\n", "\t", " ", " ", "\x85", "Σ", "ς", "ß", "a", "_", "9", "-"]
+    rows = [(rng.choice([None, 1, 2, 3]), "".join(rng.choices(pieces, k=rng.randint(0, 12)))) for _ in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    with open(path, "rb") as f:
+        token_files.write_token_files(docs, str(tmp_path / "out"), f.read(), 2)
+    found = token_files.token_index(spark, str(tmp_path / "out")).collect()
+    expected = {}
+    for doc_id, text in rows:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4")
+        expected.setdefault((doc_id, len(ids), zlib.crc32(ids.tobytes())), []).append(1)
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter({k: len(v) for k, v in expected.items()})
+    # The ids of all files in turn, cut at the starts, are those of the rows.
+    files = sorted(p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-"))
+    line = [t for p in files for r in spark.read.orc(str(p)).orderBy("place").collect() for t in r.tokens]
+    for r in found:
+        ids = np.array(line[r.start:r.start + r.n_tokens], "<u4")
+        assert zlib.crc32(ids.tobytes()) == r.ids_crc32
+    assert sorted(r.start for r in found)[0] == 0 and len({r.start for r in found}) == 600
+
+
+def test_token_files_of_an_empty_table_and_single_look_ups(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        tokenizer = f.read()
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)], "doc_id long, text string")
+    token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), tokenizer, 2)
+    assert token_files.token_index(spark, str(tmp_path / "none")).count() == 0
+    token_files.write_token_files(docs, str(tmp_path / "some"), tokenizer, 2)
+    one = spark.read.orc(str(tmp_path / "some")).filter("doc_id = 77")
+    assert "PushedFilters: [IsNotNull(doc_id), EqualTo(doc_id,77)]" in one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() == 1
+
+
+def test_repeated_vectors_give_no_repeated_neighbours(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(40)]
+    vectors = spark.createDataFrame(rows + rows[:20] * 3, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id % 10 = 0"), 5).collect()
+    by_query = {}
+    for r in found:
+        by_query.setdefault(r.query_id, []).append(r.vec_id)
+    assert sorted(by_query) == [0, 10, 20, 30] and all(len(v) == len(set(v)) == 5 for v in by_query.values())
+
+
+def test_quality_with_repeated_and_without_documents(spark):
+    docs = spark.createDataFrame([(1, "good words here")] * 30 + [(2, "x x x"), (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality.score(docs, quality.fit(docs, labels)).count() == 32
+    assert quality.score(docs.limit(0), quality.fit(docs.limit(0), labels)).count() == 0

@@ -4,7 +4,8 @@ Texts are compared in lower case with single spaces. An item of m characters
 within e edits of a region shares at least m - q + 1 - e q of its q-grams with
 it, on diagonals that differ by e at most. Shared q-grams are counted in
 diagonal bands of width 2 e that overlap by half, so one band holds them all;
-only bands that reach the bound are aligned.
+only bands that reach the bound are aligned. Items too short to have such
+q-grams left after an edit are searched for as they are, at word boundaries.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 Q = 8
 # Edits allowed per character of an item.
 EDIT_RATE = 0.1
-# Items below this many characters are phrases that anyone may write, not leaks.
-MIN_CHARS = 24
+# Items below this many characters must occur as they are.
+EXACT_BELOW = 24
 # Characters of items that are searched for in one pass over the documents; more items take more passes.
 PASS_CHARS = 2_000_000
 # Characters of documents that are scanned at a time, unless one document alone is longer.
@@ -49,7 +51,7 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """The q-grams of the items, sorted by hash, each with its item and offset."""
+    """The q-grams of the items, sorted by hash, each with its item and offset; and short items by their text."""
 
     ids: list
     codes: list[np.ndarray]
@@ -59,10 +61,21 @@ class ItemIndex:
     item: np.ndarray
     offset: np.ndarray
     known: np.ndarray
+    short: ahocorasick.Automaton | None
 
     @classmethod
     def build(cls, items: list[tuple], edit_rate: float = EDIT_RATE) -> ItemIndex:
-        kept = [(i, _codes(t)) for i, t in ((i, normalize(t)) for i, t in items) if len(t) >= MIN_CHARS]
+        texts = [(i, normalize(t)) for i, t in items]
+        same: dict[str, list] = {}
+        for i, t in texts:
+            if 0 < len(t) < EXACT_BELOW:
+                same.setdefault(t, []).append(i)
+        short = ahocorasick.Automaton() if same else None
+        for t, ids in same.items():
+            short.add_word(t, (len(t), ids))
+        if short:
+            short.make_automaton()
+        kept = [(i, _codes(t)) for i, t in texts if len(t) >= EXACT_BELOW]
         sizes = np.array([len(c) for _, c in kept], np.int64)
         # A budget must leave at least one q-gram that the edits can't destroy.
         budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q)
@@ -84,13 +97,16 @@ class ItemIndex:
         known = np.zeros(1 << FILTER_BITS, bool)
         known[flat >> np.uint64(64 - FILTER_BITS)] = True
         return cls([i for i, _ in kept], [c for _, c in kept], budgets, least, flat[order],
-                   item[order], offset[order], known)
+                   item[order], offset[order], known, short)
 
-    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, item, start, end, edits) of every region of the normalized texts that is within an item's budget."""
+    def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, int, int]]:
+        """(text, item id, start, end, edits) of every region of the normalized texts that is within an item's budget."""
         batch, size = [], 0
         for i, text in enumerate(texts):
-            codes = _codes(normalize(text))
+            text = normalize(text)
+            if self.short:
+                yield from ((i, *found) for found in self._find_short(text))
+            codes = _codes(text)
             if size and size + len(codes) > SCAN_CHARS:
                 yield from self._scan(batch)
                 batch, size = [], 0
@@ -99,7 +115,14 @@ class ItemIndex:
         if batch and self.ids:
             yield from self._scan(batch)
 
-    def _scan(self, batch: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, int, int, int, int]]:
+    def _find_short(self, text: str) -> Iterator[tuple[object, int, int, int]]:
+        """(item id, start, end, 0) wherever a short item stands between word boundaries."""
+        for last, (length, ids) in self.short.iter(text):
+            start, end = last + 1 - length, last + 1
+            if not text[start - 1:start].isalnum() and not text[end:end + 1].isalnum():
+                yield from ((i, start, end, 0) for i in ids)
+
+    def _scan(self, batch: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, object, int, int, int]]:
         gap = np.zeros(Q, np.uint32)
         starts = np.cumsum([0] + [len(c) + Q for _, c in batch])
         buffer = np.concatenate([x for _, c in batch for x in (c, gap)])
@@ -140,7 +163,7 @@ class ItemIndex:
             for edits, start, end in sorted(regions):
                 if all(end <= s or start >= x for _, s, x in kept):
                     kept.append((edits, start, end))
-            yield from ((batch[t][0], i, start, end, edits) for edits, start, end in kept)
+            yield from ((batch[t][0], self.ids[i], start, end, edits) for edits, start, end in kept)
 
 
 def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
@@ -179,8 +202,10 @@ def item_passes(items: DataFrame, pass_chars: int = PASS_CHARS) -> Iterator[Item
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for each region of ``docs`` that repeats a benchmark item.
 
-    Offsets count characters of the normalized text. Null and empty texts have
-    no regions; equal items each have their own row. Without items the result is empty.
+    Offsets count characters of the normalized text. Items below 24 characters
+    must occur unchanged and as whole words. Null and empty texts have no
+    regions and are never found; equal items each have their own row. Without
+    items the result is empty.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (items, "item_id"))]
     shape = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits int"
@@ -199,7 +224,7 @@ def _leak_rows(index):
                 continue
             rows, items, start, end, edits = zip(*hits)
             yield pa.record_batch(
-                [b.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([index.value.ids[i] for i in items]),
+                [b.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(items),
                  pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(edits, pa.int32())],
                 ["doc_id", "item_id", "start", "end", "edits"])
     return run

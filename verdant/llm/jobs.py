@@ -147,7 +147,8 @@ def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     digests = docs.select("doc_id", "lang", leaf(F.col("text")).alias("digest"),
                           F.when(fold(F.col("doc_id"), 3) == 0, leaf(lower_ascii(F.col("text")))).alias("altered"))
-    proven = merkle.prove_rows(digests, "lang", ["doc_id"], F.col("digest"))
+    # Stored, so that the texts are read and hashed once.
+    proven = merkle.prove_rows(stored(digests, "digests"), "lang", ["doc_id"], F.col("digest"))
     siblings = F.flatten(F.transform("proof", lambda step: step["others"]))
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),

@@ -23,6 +23,8 @@ CELLS = 1024
 BLOCKS_IN_SMALLEST = 128
 # No document is used more often than this.
 MAX_PASSES = 2
+# Columns that a mix adds.
+ADDED = ("size", "source_size", "target", "taken", "copies", "first_shard")
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
@@ -115,8 +117,7 @@ def mix_sources(docs: DataFrame, targets, shards: int = 8, seed: int = 0, max_pa
     their own; null and empty texts have no words and are kept once, unless
     their source gives nothing at all.
     """
-    added = ("size", "source_size", "target", "taken", "copies", "first_shard")
-    sized = docs.drop(*added).withColumn("size", word_count(F.col("text")))
+    sized = docs.drop(*ADDED).withColumn("size", word_count(F.col("text")))
     sized = sized.withColumn("__cell", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(CELLS)).cast("int"))
     cells = materialize(sized.groupBy("source", "__cell").agg(F.sum("size").alias("__words")))
     totals = cells.groupBy("source").agg(F.sum("__words").alias("source_size"))

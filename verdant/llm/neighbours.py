@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,11 @@ SAMPLE = 4096
 TRIALS = 256
 # Share of true neighbours in the sample whose codes lie within the radius.
 COVERAGE = 0.98
-# Vectors and queries that one task compares at a time.
+# Vectors that one task holds, queries that it holds, and queries that it compares at a time. A vector is sent once for
+# each block of queries.
 VECTOR_BLOCK = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 1 << 16
+QUERY_STEP = 512
 _VALUES = np.arange(256, dtype=np.uint8)
 BYTE_DISTANCE = np.bitwise_count(_VALUES[:, None] ^ _VALUES)
 
@@ -97,8 +100,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, seed: int = 0) -> Da
     Both have vec_id and embedding. The score is the inner product in double
     precision; ties go to the smaller vec_id, and a query never finds its own
     id. Vectors that are null, zero, hold a null or non-finite component, or
-    have another length than most take no part. Every vector is indexed; only
-    the rotations and the radius come from a sample.
+    have another length than most take no part. Rows that share an id count as
+    one vector, the smallest. Every vector is indexed; only the rotations and
+    the radius come from a sample.
     """
     values = F.transform("embedding", lambda v: v.cast("double"))
     whole = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -106,18 +110,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, seed: int = 0) -> Da
     def usable(df: DataFrame) -> DataFrame:
         return df.select("vec_id", values.alias("x")).filter(whole & F.exists("embedding", lambda v: v != 0))
 
-    clean = usable(vectors)
+    def of_length(df: DataFrame, d: int) -> DataFrame:
+        return usable(df).filter(F.size("x") == d).groupBy("vec_id").agg(F.min("x").alias("x"))
+
     lengths = (vectors.select(F.size("embedding").alias("d"), norm.alias("norm")).filter(whole & (F.col("norm") > 0))
                .groupBy("d").agg(F.count("*").alias("n"), F.max("norm").alias("longest"))
                .orderBy(F.desc("n"), "d").first())
     shape = "query_id long, vec_id long, score double"
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    clean = clean.filter(F.size("x") == lengths.d)
+    clean = of_length(vectors, lengths.d)
     sample = clean.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(SAMPLE).collect()
     index = vectors.sparkSession.sparkContext.broadcast(
         learn(np.array([r.x for r in sample]), lengths.longest, k, seed))
-    asked = usable(queries).filter(F.size("x") == lengths.d)
+    asked = of_length(queries, lengths.d)
     blocks = -(-lengths.n // VECTOR_BLOCK)
     parts = -(-asked.count() // QUERY_BLOCK) or 1
 
@@ -131,8 +137,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, seed: int = 0) -> Da
         ids, x = _matrix(right)
         out: list[tuple] = []
         if len(q) and len(x):
-            codes = index.value.codes(x)
-            for one, v, found in zip(q_ids, q, _retrieve(index.value.codes(q, True), codes, index.value.radius, k + 1)):
+            codes, asked_codes = index.value.codes(x), index.value.codes(q, True)
+            steps = (_retrieve(asked_codes[at:at + QUERY_STEP], codes, index.value.radius, k + 1)
+                     for at in range(0, len(q), QUERY_STEP))
+            for one, v, found in zip(q_ids, q, chain.from_iterable(steps)):
                 found = found[ids[found] != one]
                 score = np.einsum("ij,j->i", x[found], v)
                 best = np.lexsort((ids[found], -score))[:k]

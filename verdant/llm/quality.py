@@ -187,11 +187,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, se
         slots = _Slots()
         for b in batches:
             rows = pool(shared.value, b.column("text").to_pylist(), slots)
-            yield pa.record_batch([b.column("quality"), pa.array(list(rows), pa.list_(pa.float64()))], ["quality", "x"])
+            yield pa.record_batch([b.column("doc_id"), b.column("quality"), pa.array(list(rows), pa.list_(pa.float64()))],
+                                  ["doc_id", "quality", "x"])
 
-    # ``chosen`` has max_labelled rows of two numbers at most.
+    # ``chosen`` has max_labelled rows of two numbers at most. Documents that share an id give one row.
+    kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("quality").cast("int").alias("quality"), "text").mapInArrow(run, "quality int, x array<double>"))
+            .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+            .mapInArrow(run, f"doc_id {kind}, quality int, x array<double>")
+            .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("x").alias("x")))
     found = sorted((r.quality, r.x) for r in rows.collect())
     return train(np.array([x for _, x in found]).reshape(-1, DIMENSIONS), np.array([q for q, _ in found]), words, seed)
 

@@ -26,8 +26,9 @@ ORC_OPTIONS = {"compression": "lz4", "orc.bloom.filter.columns": "doc_id", "orc.
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 # Distinct words whose ids a worker remembers.
 CACHE_WORDS = 1 << 20
-# A full stop or comma behind a letter or digit; set apart, it leaves fewer distinct words.
-MARK = re.compile(r"[.,](?<=[^\W_].)")
+# A full stop or comma behind a letter or digit; set apart, it leaves fewer distinct words. A capital İ ends in a dot of
+# its own in lower case, which the tokenizer takes together with the mark.
+MARK = re.compile(r"[.,](?<=[^\W_İ].)")
 # Texts with these are left in their case: special tokens, and letters whose lower case depends on their place.
 KEEP_CASE = ("<|", "Σ", "İ")
 
@@ -71,10 +72,12 @@ def _encoder(data: bytes) -> WordEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
-    """Write (doc_id, tokens) of every row of ``docs`` (doc_id, text) to ``path`` in ascending doc_id order.
+    """Write (doc_id, place, tokens) of every row of ``docs`` (doc_id, text) to ``path`` in ascending doc_id order.
 
     ``tokenizer`` is the content of a tokenizer file. ``end_id`` ends each
     document, so null and empty texts have just that. Null ids come first.
+    Rows that share an id may lie in several files; ``place`` is a row's place
+    in its own.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
@@ -88,12 +91,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
                 ids = [encoder.encode(t.as_py()) + end for t in part.column("text")]
                 offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.record_batch([part.column("doc_id"), tokens], ["doc_id", "tokens"])
+                yield pa.record_batch([part.column("doc_id"), part.column("place"), tokens], ["doc_id", "place", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, f"doc_id {kind}, tokens array<int>").write.options(**ORC_OPTIONS).orc(path)
+    # The second key spreads rows that share an id, or have none, over several ranges.
+    order = ["doc_id", "row"]
+    ordered = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+               .repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+               .select("doc_id", F.monotonically_increasing_id().alias("place"), "text"))
+    ordered.mapInArrow(run, f"doc_id {kind}, place long, tokens array<int>").write.options(**ORC_OPTIONS).orc(path)
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -107,18 +114,18 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             tokens = b.column("tokens")
             ids, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:z].astype("<u4").tobytes()) for a, z in zip(offsets, offsets[1:])]
-            yield pa.record_batch([b.column("doc_id"), b.column("file"), pa.array(np.diff(offsets).astype(np.int64)),
-                                   pa.array(sums, pa.int64())], ["doc_id", "file", "n_tokens", "ids_crc32"])
+            yield pa.record_batch([*(b.column(c) for c in ("doc_id", "file", "place")), pa.array(np.diff(offsets).astype(np.int64)),
+                                   pa.array(sums, pa.int64())], ["doc_id", "file", "place", "n_tokens", "ids_crc32"])
 
     files = spark.read.orc(path)
     kind = files.schema["doc_id"].dataType.simpleString()
     read = stored(files.withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int"))
-                  .mapInArrow(run, f"doc_id {kind}, file int, n_tokens long, ids_crc32 long"), "token-index")
+                  .mapInArrow(run, f"doc_id {kind}, file int, place long, n_tokens long, ids_crc32 long"), "token-index")
     # One row per file: few enough for one task and for a broadcast.
     sizes = read.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id", "ids_crc32", "n_tokens")
+    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (read.join(F.broadcast(starts), "file")
             .select("doc_id", (F.col("before") + inside - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"))
