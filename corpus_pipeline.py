@@ -33,8 +33,11 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to twice. Every document stays at least once."""
-    mixed = mixing.mix_sources(docs, mixing.whole_corpus_targets, SHARDS)
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    # Documents may have columns of the names that the mix adds.
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in mixing.ADDED}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(own), mixing.whole_corpus_targets, SHARDS)
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
+        [F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
