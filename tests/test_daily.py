@@ -139,3 +139,12 @@ def test_deliveries_roll_up_like_distinct_readings(spark, small_dir):
     near = lambda df: sorted((*r[:3], *[v if v is None else round(v, 6) for v in r[3:]]) for r in df.collect())
     assert near(rollup.whole_days(counted)) == near(plain)
     assert counted.agg(F.sum("readings")).first()[0] == readings.select("reading_id").distinct().count()
+
+
+def test_columns_that_do_not_narrow_are_sorted(spark, monkeypatch):
+    from verdant.operators import median
+
+    monkeypatch.setattr(median, "MAX_PASSES", 1)
+    df = spark.range(2001).selectExpr("cast((id * 7919) % 2001 as double) / 8 AS a", "if(id % 2 = 0, cast(id as double), null) AS b",
+                                      "if(id < 1000, 5.0D, cast(id as double)) AS c")
+    assert median.exact_medians(df, ["a", "b", "c"], accuracy=20, max_gather=3) == {"a": 125.0, "b": 1000.0, "c": 1000.0}

@@ -163,3 +163,28 @@ def test_archive_latest_fetch_wins_and_flag(spark):
     flags = {r.observation_date: r.irrigation_needed
              for r in archive.irrigation_flag(archive.archive_observations(raw)).collect()}
     assert flags == {dt.date(2025, 3, 1): True, dt.date(2025, 3, 2): True, dt.date(2025, 3, 3): False}
+
+
+def test_payloads_from_json_files(spark, tmp_path):
+    """Broken lines are made up for the test."""
+    from verdant.sources import json_files, payloads
+
+    good = '{"payload_id": 1, "park_id": 7, "requested_at": "2025-03-01T05:00:00Z", "status_code": 200, "extra": {}, ' \
+           '"hourly": {"time": 0, "time_end": 7200, "interval": 3600, "variables": [[1, NaN], [0.1, null], [0, 0], [0, 0.5]]}}'
+    bad = ['{"payload_id": 2, "park', '{"payload_id": "x2", "park_id": 7}', "not json"]
+    (tmp_path / "a.json").write_text("\n".join([good, bad[0], "", good.replace("1,", "3,", 1)]))
+    (tmp_path / "b.json").write_text("\n".join(bad[1:]))
+    rows, malformed = json_files.read_payload_files(spark, str(tmp_path), payloads.PAYLOAD_SCHEMA)
+    assert sorted((r.payload_id, r.requested_at.hour, len(r.hourly.variables)) for r in rows.collect()) == [(1, 5, 4), (3, 5, 4)]
+    assert sorted(r.line for r in malformed.collect()) == sorted(bad)
+    known = spark.createDataFrame([(7,)], "park_id long")
+    assert payloads.payload_to_readings(payloads.classify_payloads(rows, known).filter("reason IS NULL")).count() == 4
+
+
+def test_sql_leaves_the_sessions_own_views(spark, small_dir):
+    from verdant.plans import source_jobs
+
+    spark.range(3).createOrReplaceTempView("park")
+    assert source_jobs.scan_sql(spark, small_dir, "SELECT name FROM park", {}).columns == ["name"]
+    assert spark.table("park").columns == ["id"] and not spark.catalog.dropTempView("maintenance_task")
+    spark.catalog.dropTempView("park")

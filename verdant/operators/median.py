@@ -7,8 +7,9 @@ bracket with further sketches over the values inside it until at most
 ``MAX_GATHER`` values remain; only those are gathered. Every pass is an
 ordinary partial aggregate, and the gathered set has a fixed bound
 whatever the table size. If a sketch's rank bound fails, the bracket is
-widened to the whole value range and narrowing continues, so the result is
-always exact.
+widened to the whole value range and narrowing continues. A column that many
+passes don't narrow is sorted over all tasks instead, so the result is always
+exact.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.operators.ordering import with_position
+
 SKETCH_ACCURACY = 10_000
 # Most values gathered to finish one column's median.
 MAX_GATHER = 50_000
-# Narrowing passes before the values of a stubborn bracket are gathered anyway
-# (only reached when very many distinct values share a tiny range).
+# Narrowing passes before a column is sorted instead (only reached when very many distinct values share a tiny range).
 MAX_PASSES = 8
 
 
@@ -79,8 +81,10 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCU
                     narrow[c] = None
                 continue
             inside = lt_hi - le_lo
-            if inside <= max_gather or passes >= MAX_PASSES:
+            if inside <= max_gather:
                 gather[c] = (lo, hi, le_lo, lt_hi)
+            elif passes >= MAX_PASSES:
+                stubborn.append(c)
             else:
                 # Ranks of the middle values among the values strictly inside.
                 narrow[c] = ((r1 - le_lo) / inside, (r2 - le_lo) / inside)
@@ -119,14 +123,19 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCU
                 old_lo, old_hi = brackets[c]
                 # Stay inside the old bracket: its ends are exact rank markers.
                 brackets[c] = (max(lo, old_lo), min(hi, old_hi))
-    if stubborn:
-        # Repeated sketch failures (not expected in practice): Spark's exact median.
-        row = df.agg(*[F.median(c).alias(f"m_{i}") for i, c in enumerate(stubborn)]).first()
-        for i, c in enumerate(stubborn):
-            result[c] = row[f"m_{i}"]
+    for c in stubborn:
+        result[c] = _sorted_median(df, c, sizes[c])
     return result
 
 
+def _sorted_median(df: DataFrame, column: str, n: int) -> float:
+    """The median of a column's ``n`` values by their places in a distributed sort; two values reach the driver."""
+    value = F.col(column).cast("double").alias("v")
+    placed = with_position(df.select(value).dropna(), [F.col("v")], "at", "bigint")
+    found = [r["v"] for r in placed.filter(F.col("at").isin(*_middle_ranks(n))).orderBy("at").collect()]
+    return found[0] + (found[-1] - found[0]) * 0.5
+
+
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
     """Approximate median of each column, one pass; a value of the column whose
     rank is within ``n / accuracy`` of the middle rank."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from verdant.config import METRIC_NAMES
 from verdant.operators import cleaning, quality, refresh, rollup as rollup_ops, rules as rule_ops, upsert
 from verdant.operators.upsert import SCHEDULE_KEY
-from verdant.sources import archive, checkpoint, payloads, seed_files, sites as site_src, tables, tasks as task_src
+from verdant.sources import archive, checkpoint, json_files, payloads, seed_files, sites as site_src, tables, tasks as task_src
 from verdant.functions.text import parse_truncated_int, strip_text
 from verdant.plans.context import Tables
 from verdant.plans.quality_jobs import CALENDAR_END, CALENDAR_START
@@ -156,10 +156,22 @@ def extract_to_checkpoint(spark: SparkSession, payload_rows: DataFrame, sites_ra
     return report
 
 
-def extract_transform_run(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
-    """First half of the run; returns the rows the checkpoint holds."""
+def _payload_rows(store: Store, base: str, table: str, files: str | None, schema: str) -> DataFrame:
+    """Payloads from JSON ``files``, or from their table when None; malformed lines go to the quarantine."""
+    if files is None:
+        return tables.load(store.spark, base, table)
+    rows, malformed = json_files.read_payload_files(store.spark, files, schema)
+    if not malformed.isEmpty():
+        log.warning("malformed lines in %s are in %s", files, store.quarantine_path(f"malformed_{table}"))
+        malformed.write.mode("overwrite").parquet(store.quarantine_path(f"malformed_{table}"))
+    return rows
+
+
+def extract_transform_run(spark: SparkSession, base: str, store_root: str | None = None,
+                          payload_files: str | None = None) -> DataFrame:
+    """First half of the run, from the payload table or from JSON files; returns the rows the checkpoint holds."""
     store = Store(spark, store_root or work_folder(spark, "store"))
-    extract_to_checkpoint(spark, tables.load(spark, base, "forecast_payloads"),
+    extract_to_checkpoint(spark, _payload_rows(store, base, "forecast_payloads", payload_files, payloads.PAYLOAD_SCHEMA),
                           tables.load(spark, base, "park_sites"), store)
     return checkpoint.read_checkpoint(spark, store.checkpoint_path)
 
@@ -191,9 +203,11 @@ def load_daily(store: Store, daily: DataFrame, sites_raw: DataFrame, tasks_raw:
 
 
 def forecast_run(spark: SparkSession, base: str, store_root: str | None = None, resume: bool = False,
-                 run_time: dt.datetime | None = None) -> DataFrame:
+                 run_time: dt.datetime | None = None, payload_files: str | None = None) -> DataFrame:
     """Whole run from landed payloads to stored decisions; returns the decisions.
 
+    Payloads come from their table or, if given, from JSON ``payload_files``.
+
     With ``resume`` and a finished checkpoint in the store, the payloads are
     not read again and the run restarts from the checkpoint.
     """
@@ -202,7 +216,8 @@ def forecast_run(spark: SparkSession, base: str, store_root: str | None = None,
     tasks_raw = tables.load(spark, base, "maintenance_tasks")
     if not (resume and store.exists("checkpoint/_SUCCESS")):
         # Stops on empty input before anything is written.
-        extract_to_checkpoint(spark, tables.load(spark, base, "forecast_payloads"), sites_raw, store)
+        rows = _payload_rows(store, base, "forecast_payloads", payload_files, payloads.PAYLOAD_SCHEMA)
+        extract_to_checkpoint(spark, rows, sites_raw, store)
     store = open_store(spark, base, store.root)
     seed_dimensions(store, sites_raw, tasks_raw)
     daily = checkpoint.read_checkpoint(spark, store.checkpoint_path)
@@ -277,9 +292,11 @@ def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None
 
 def archive_observation_run(spark: SparkSession, base: str, start: dt.date | None = None,
                             end: dt.date | None = None, store_root: str | None = None,
-                            run_time: dt.datetime | None = None) -> DataFrame:
+                            run_time: dt.datetime | None = None, payload_files: str | None = None) -> DataFrame:
     """Decide tasks from observed weather: archive payloads of known sites from ``start`` to ``end``.
 
+    Payloads come from their table or, if given, from JSON ``payload_files``.
+
     The range is yesterday and today unless given. Observations are upserted
     with their irrigation flag, decisions with the rule and value behind each
     in ``decision_audit``. Rules use their day spans and ignore missing values.
@@ -290,7 +307,7 @@ def archive_observation_run(spark: SparkSession, base: str, start: dt.date | Non
     end = end or dt.date.today()
     start = start or end - dt.timedelta(days=1)
     store = open_store(spark, base, store_root)
-    raw = tables.load(spark, base, "archive_payloads")
+    raw = _payload_rows(store, base, "archive_payloads", payload_files, archive.ARCHIVE_SCHEMA)
     tasks_raw = tables.load(spark, base, "maintenance_tasks")
     known = site_src.known_site_ids(tables.load(spark, base, "park_sites"))
     archive.rejected_archive_payloads(raw).write.mode("overwrite").parquet(store.quarantine_path("archive"))

@@ -24,6 +24,11 @@ ARCHIVE_VARIABLES = (
     "et0_fao_evapotranspiration",
 )
 
+ARCHIVE_SCHEMA = (
+    "payload_id bigint, park_id bigint, start_date date, end_date date, fetched_at timestamp, "
+    f"daily struct<time:array<string>, {', '.join(f'{v}:array<double>' for v in ARCHIVE_VARIABLES)}>"
+)
+
 
 def _reject_reason() -> F.Column:
     d = F.col("daily")

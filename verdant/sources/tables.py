@@ -20,10 +20,27 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def query(spark: SparkSession, base: str, text: str, args: dict | None = None,
           names: tuple[str, ...] = LANDED_TABLES) -> DataFrame:
-    """Run SQL with named parameters (``:name``) over the tables ``names`` of ``base``.
+    """Run SQL with named parameters (``:name``) over the tables ``names`` of ``base``, each under its own name."""
+    return query_views(spark, {name: load(spark, base, name) for name in names}, text, args)
 
-    Each table is visible under its own name as a temporary view.
+
+def query_views(spark: SparkSession, views: dict[str, DataFrame], text: str, args: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters over ``views``.
+
+    They are temporary views only while the statement is resolved; the
+    session's own views of the same names are put back.
     """
-    for name in names:
-        load(spark, base, name).createOrReplaceTempView(name)
-    return spark.sql(text, args=args or {})
+    own = {}
+    for name, df in views.items():
+        before = spark.table(name) if spark.catalog.tableExists(name) else None
+        if spark.catalog.dropTempView(name):
+            own[name] = before
+    try:
+        for name, df in views.items():
+            df.createTempView(name)
+        return spark.sql(text, args=args or {})
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createTempView(name)
