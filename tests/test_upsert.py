@@ -154,5 +154,5 @@ def test_totals_are_counted_again_after_a_load_that_stopped(spark):
     upsert.upsert_daily(store, spark.createDataFrame([(1, day, 1.0, 0.1, 0.0, 0.0)], DAILY_BATCH))
     kept = store.totals("weather_forecast")
     # What a load leaves that stops while it replaces partitions.
-    store.keep_totals("weather_forecast")
+    store.keep_totals("weather_forecast", None)
     assert store.totals("weather_forecast") == kept

@@ -163,17 +163,24 @@ def task_rule_sets(tasks_raw: DataFrame, rules: DataFrame) -> DataFrame:
         "task_id", F.coalesce(F.col("rules"), F.array().cast(RULES_TYPE)).alias("rules"))
 
 
-def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, broadcast_bytes: int = BROADCAST_BYTES,
+def rule_set_extent(task_sets: DataFrame) -> tuple[int, int]:
+    """Bytes of all rule sets, and the largest look-back or look-ahead in days (0 when none)."""
+    longest = F.array_max(F.transform("rules", lambda r: r["span_days"]))
+    size, span = task_sets.agg(F.sum(F.octet_length(F.to_json("rules")) + 16), F.max(longest)).first()
+    return size or 0, span or 0
+
+
+def pair_with_tasks(rows: DataFrame, task_sets: DataFrame, size: int | None = None, broadcast_bytes: int = BROADCAST_BYTES,
                     bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row of ``rows`` once with every row of ``task_sets`` (task_id, rules).
 
-    The size of the rule sets is measured first. Small ones are broadcast
+    ``size`` is that of the rule sets in bytes, measured unless given. Small ones are broadcast
     under one bucket, so the daily rows are neither shuffled nor repeated.
     Others are hashed into buckets of about ``bucket_bytes``; each row is
     repeated once per bucket, and both sides are salted so that the join
     spreads over many partitions.
     """
-    size = task_sets.agg(F.sum(F.octet_length(F.to_json("rules")) + 16)).first()[0] or 0
+    size = rule_set_extent(task_sets)[0] if size is None else size
     small = size <= broadcast_bytes
     buckets = 1 if small else -(-size // bucket_bytes)
     left = rows.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
@@ -256,7 +263,9 @@ def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options:
     adds the winning rule's phase, position, day offset, field and the value
     it saw.
     """
-    grid = pair_with_tasks(with_neighbours(daily, max_span_days(rules)), task_rule_sets(tasks_raw, rules))
+    sets = task_rule_sets(tasks_raw, rules)
+    size, span = rule_set_extent(sets)
+    grid = pair_with_tasks(with_neighbours(daily, span), sets, size)
     first = F.get(F.filter("rules", lambda r: fires(r, options)), 0)
     decided = grid.withColumn("rule", first).withColumn("hit", nearest_hit(F.col("rule")))
     phase, k = F.col("rule.phase"), F.col("hit.k")
@@ -295,8 +304,9 @@ def rule_impact(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> Dat
     task before the shuffle, which then carries one row per rule.
     """
     key = ["task_id", "phase", "position"]
-    rows = with_neighbours(daily, max_span_days(rules))
-    fired = pair_with_tasks(rows, task_rule_sets(tasks_raw, rules)).select("task_id", F.filter("rules", lambda r: fires(r)).alias("fired"))
+    sets = task_rule_sets(tasks_raw, rules)
+    size, span = rule_set_extent(sets)
+    fired = pair_with_tasks(with_neighbours(daily, span), sets, size).select("task_id", F.filter("rules", lambda r: fires(r)).alias("fired"))
     each = fired.select("task_id", F.size("fired").alias("firing"), F.posexplode("fired").alias("place", "rule"))
     counts = each.select("task_id", "rule.phase", "rule.position", "place", "firing").groupBy(*key).agg(
         F.count(F.lit(1)).alias("applies"),

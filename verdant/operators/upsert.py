@@ -18,6 +18,7 @@ re-running the same upsert repairs that.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,13 +108,21 @@ def touched_partitions(store: Store, name: str, batch: DataFrame) -> DataFrame:
     The batch's first and last date bound the scan as literals, whatever plan the join gets. ``batch`` should be
     materialised, as it is read several times.
     """
+    return _partition_reader(store, name, batch)()
+
+
+def _partition_reader(store: Store, name: str, batch: DataFrame) -> Callable[[], DataFrame]:
+    """Reads the partitions that the batch touches as they are at each call."""
     date = PARTITIONS[name][0]
     keys = batch.select(F.col(date).alias("_date"), store.bucket().alias("_bucket")).distinct()
     first, last, undated = batch.agg(F.min(date), F.max(date), F.count_if(F.col(date).isNull())).first()
     in_range = F.col(date).between(F.lit(first), F.lit(last))
-    stored = store.read(name, partitions=True).filter(in_range | F.col(date).isNull() if undated else in_range)
     same = F.col(date).eqNullSafe(F.col("_date")) & (F.col("site_bucket") == F.col("_bucket"))
-    return stored.join(keys, same, "left_semi").drop("site_bucket")
+
+    def read() -> DataFrame:
+        stored = store.read(name, partitions=True).filter(in_range | F.col(date).isNull() if undated else in_range)
+        return stored.join(keys, same, "left_semi").drop("site_bucket")
+    return read
 
 
 def _run_time(run_time: dt.datetime | None) -> Column:
@@ -121,16 +130,16 @@ def _run_time(run_time: dt.datetime | None) -> Column:
 
 
 def _upsert(store: Store, name: str, batch: DataFrame, key: list[str], run_time: dt.datetime | None) -> LoadCounts:
-    id_column, before = ROW_IDS[name], store.totals(name)
-    merged = merge_rows(touched_partitions(store, name, batch), batch.withColumn("created_at", _run_time(run_time)), key, id_column)
+    id_column, before, touched = ROW_IDS[name], store.totals(name), _partition_reader(store, name, batch)
+    merged = merge_rows(touched(), batch.withColumn("created_at", _run_time(run_time)), key, id_column)
     staged = _staged(store, merged)
     kept, loaded, new, replaced = staged.agg(
         F.count_if(F.col("_replaced").isNull()), F.count("_replaced"), F.count("_part"), F.coalesce(F.sum("_replaced"), F.lit(0))).first()
-    store.keep_totals(name)
+    store.keep_totals(name, None)
     overwrite_partitions(store, name, _with_ids(staged.drop("_replaced"), id_column, before.largest_id))
     # Other partitions have not changed, so only the touched ones are counted again.
     untouched = before.row_count - kept - replaced
-    counts = LoadCounts(name, before.row_count - replaced, loaded, untouched + touched_partitions(store, name, batch).count())
+    counts = LoadCounts(name, before.row_count - replaced, loaded, untouched + touched().count())
     if counts.stored == counts.retained + counts.batch:
         store.keep_totals(name, Totals(before.largest_id + new, counts.stored))
     return counts

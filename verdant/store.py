@@ -118,11 +118,14 @@ class Store:
     def quarantine_path(self, name: str) -> str:
         return self.path(f"quarantine/{name}")
 
+    def _file(self, name: str):
+        """The file system and path of a file or folder of the store."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        files, path = self._file(name)
+        return bool(files.exists(path))
 
     def read(self, name: str, partitions: bool = False) -> DataFrame:
         """A stored table with its declared schema and column order (plus ``site_bucket`` if asked)."""
@@ -143,20 +146,23 @@ class Store:
 
     def totals(self, name: str) -> Totals:
         """Totals of a fact table, as the last load left them; the table is only read after other writes."""
-        path = self.path(f"totals/{name}")
-        kept = self.spark.read.schema("largest_id bigint, row_count bigint").parquet(path).first() if self.exists(f"totals/{name}") else None
-        if kept is None:
-            kept = self.read(name).agg(F.coalesce(F.max(ROW_IDS[name]), F.lit(0)).cast("bigint"), F.count(F.lit(1))).first()
-        return Totals(*kept)
-
-    def keep_totals(self, name: str, *totals: Totals) -> None:
-        """Remember a table's totals; none while it is being changed, so that a load that stops leaves no wrong ones."""
-        rows = self.spark.createDataFrame([(t.largest_id, t.row_count) for t in totals], "largest_id bigint, row_count bigint")
-        rows.coalesce(1).write.mode("overwrite").parquet(self.path(f"totals/{name}"))
+        if self.exists(f"totals/{name}"):
+            kept = self.spark.read.text(self.path(f"totals/{name}")).first()
+            if kept and kept[0].endswith("."):
+                return Totals(*map(int, kept[0].rstrip(".").split()))
+        return Totals(*self.read(name).agg(F.coalesce(F.max(ROW_IDS[name]), F.lit(0)).cast("bigint"), F.count(F.lit(1))).first())
+
+    def keep_totals(self, name: str, totals: Totals | None) -> None:
+        """Remember a table's totals; None while it is being changed, so that a load that stops leaves no wrong ones."""
+        files, path = self._file(f"totals/{name}")
+        out = files.create(path, True)
+        # The full stop shows that the line is whole.
+        out.writeBytes(f"{totals.largest_id} {totals.row_count}.\n" if totals else "")
+        out.close()
 
     def forget_totals(self, name: str) -> None:
         if self.exists(f"totals/{name}"):
-            self.keep_totals(name)
+            self.keep_totals(name, None)
 
     def create_tables(self, reset: bool = False) -> None:
         """Create the four core tables if absent; with ``reset`` empty them first."""
