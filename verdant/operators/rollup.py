@@ -42,15 +42,17 @@ def rollup_deliveries(readings: DataFrame, id_column: str = "reading_id", source
     """:func:`daily_rollup` of readings that may have been delivered repeatedly, and their number in ``readings``.
 
     Rows that share ``id_column`` are exact copies, so they meet where the
-    readings of one site, name, day and ``source`` are gathered, at most a
-    day's readings of one source. They are counted once there, and only sums
-    move on: readings are shuffled once, and a hot site is spread over its
-    sources. Groups without a site, name or time are kept, for counts;
+    readings of one site, ``source`` and UTC day are gathered. They are
+    counted once there, and only sums move on: readings are shuffled once,
+    and a hot site is spread over its sources and days. Groups without a site, name or time are kept, for counts;
     :func:`whole_days` leaves them out.
     """
-    gathered = readings.select(id_column, source, *_dated_values(ts_column, tz)).repartition(*DAILY_KEY, source)
-    once = gathered.dropDuplicates([*DAILY_KEY, source, id_column])
-    return once.groupBy(*DAILY_KEY).agg(*_day_values(), F.count(F.lit(1)).alias("readings"))
+    gathered = (readings.select(id_column, source, "park_id", "park_name", ts_column, *[m.name for m in METRICS])
+                .withColumn("_utc_day", F.floor(F.unix_seconds(ts_column) / 86_400))
+                .repartition("park_id", source, "_utc_day"))
+    # All but the metrics are keys; copies agree in them.
+    once = gathered.dropDuplicates(["park_id", source, "_utc_day", id_column, "park_name", ts_column])
+    return once.select(*_dated_values(ts_column, tz)).groupBy(*DAILY_KEY).agg(*_day_values(), F.count(F.lit(1)).alias("readings"))
 
 
 def whole_days(rollup: DataFrame) -> DataFrame:
