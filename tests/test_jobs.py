@@ -219,3 +219,13 @@ def test_archive_run_decides_in_the_units_of_the_rules(spark, tmp_path, caplog):
     assert gaps == {1: [4], 5: [1, 2, 3, 4]}
     warnings = sorted(r.getMessage() for r in caplog.records if "no archive data" in r.getMessage())
     assert warnings[0] == "site 1 has no archive data for 2025-03-04" and len(warnings) == 2
+
+
+def test_first_half_from_json_files_equals_the_table(spark, small_dir, tmp_path):
+    """One line is broken for the test."""
+    spark.read.parquet(f"{small_dir}/forecast_payloads.parquet").write.json(str(tmp_path / "landing"))
+    (tmp_path / "landing" / "broken.json").write_text('{"payload_id": 1, "hourly')
+    root = str(tmp_path / "store")
+    from_files = run_jobs.extract_transform_run(spark, small_dir, root, str(tmp_path / "landing")).collect()
+    assert sorted(from_files, key=repr) == sorted(run_jobs.extract_transform_run(spark, small_dir).collect(), key=repr)
+    assert spark.read.parquet(Store(spark, root).quarantine_path("malformed_forecast_payloads")).count() == 1
