@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.config import METRIC_NAMES, RECOMMENDED
+from verdant.config import METRIC_NAMES, RECOMMENDED, ROUND_DIGITS
 from verdant.functions.dates import local_date, local_midnight_utc
 from verdant.operators import cleaning, rollup, rules as rule_ops
 from verdant.sources.payloads import payload_to_readings
@@ -44,6 +44,31 @@ def forecast_errors(forecast: DataFrame, observed: DataFrame) -> DataFrame:
             .select("metric", "lead_days", "pairs", "mean_error", "mean_abs_error", "rmse"))
 
 
+def correct_forecasts(forecast: DataFrame, observed: DataFrame) -> DataFrame:
+    """``forecast`` less the mean error that a site's forecasts had on the days before each payload's start.
+
+    Errors are summed per site and day first, so the running sums see one row
+    per day however many payloads cover it. They are decimals, whose sums do
+    not depend on the order. Without earlier errors a value stays as it is.
+    """
+    seen = observed.select("park_id", "forecast_date", *[F.col(m).alias(f"seen_{m}") for m in METRIC_NAMES])
+    start = F.date_sub("forecast_date", F.col("lead_days"))
+    errors = forecast.join(seen, ["park_id", "forecast_date"]).select(
+        "park_id", F.unix_date("forecast_date").alias("day"),
+        *[(F.col(m) - F.col(f"seen_{m}")).cast("decimal(24,12)").alias(m) for m in METRIC_NAMES])
+    days = errors.groupBy("park_id", "day").agg(
+        *[F.struct(F.sum(m).alias("total"), F.count(m).alias("pairs")).alias(m) for m in METRIC_NAMES])
+    starts = forecast.select("park_id", F.unix_date(start).alias("day"), F.lit(True).alias("starts")).distinct()
+    earlier = Window.partitionBy("park_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    means = days.unionByName(starts, allowMissingColumns=True).select("park_id", "day", "starts", *[
+        (F.sum(f"{m}.total").over(earlier).cast("double") / F.nullif(F.sum(f"{m}.pairs").over(earlier), F.lit(0))).alias(f"off_{m}")
+        for m in METRIC_NAMES]).filter("starts").drop("starts")
+    corrected = forecast.withColumn("day", F.unix_date(start)).join(means, ["park_id", "day"]).withColumns(
+        {m: F.col(m) - F.coalesce(f"off_{m}", F.lit(0.0)) for m in METRIC_NAMES})
+    return cleaning.clip(corrected).select("payload_id", "park_id", "forecast_date", "lead_days",
+                                           *[F.round(m, ROUND_DIGITS).alias(m) for m in METRIC_NAMES])
+
+
 def decision_agreement(forecast: DataFrame, observed: DataFrame, tasks_raw: DataFrame,
                        options: rule_ops.RuleOptions) -> DataFrame:
     """How often decisions from forecasts equal those from observed weather, per task and ``lead_days``.

@@ -254,6 +254,12 @@ def decision_columns() -> list[Column]:
     return [recommendation.alias("recommendation"), text.alias("reason")]
 
 
+def with_winner(grid: DataFrame, options: RuleOptions = RuleOptions(), rules: str = "rules") -> DataFrame:
+    """Add the first of ``rules`` that fires (``rule``) and where it did (``hit``), as :func:`decision_columns` takes them."""
+    first = F.get(F.filter(rules, lambda r: fires(r, options)), 0)
+    return grid.withColumn("rule", first).withColumn("hit", nearest_hit(F.col("rule")))
+
+
 def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options: RuleOptions = RuleOptions(),
              audit: bool = False) -> DataFrame:
     """Decisions for every daily row and task.
@@ -265,9 +271,7 @@ def evaluate(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, options:
     """
     sets = task_rule_sets(tasks_raw, rules)
     size, span = rule_set_extent(sets)
-    grid = pair_with_tasks(with_neighbours(daily, span), sets, size)
-    first = F.get(F.filter("rules", lambda r: fires(r, options)), 0)
-    decided = grid.withColumn("rule", first).withColumn("hit", nearest_hit(F.col("rule")))
+    decided = with_winner(pair_with_tasks(with_neighbours(daily, span), sets, size), options)
     phase, k = F.col("rule.phase"), F.col("hit.k")
     trail = [
         F.coalesce(phase, F.lit(PHASE_NONE)).cast("int").alias("phase"),
@@ -316,6 +320,28 @@ def rule_impact(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame) -> Dat
     return rules.select(*key).join(counts, key, "left").na.fill(0, ["applies", "wins", "sole"])
 
 
+def change_preview(daily: DataFrame, tasks_raw: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Decisions counted by their status now and under each task's proposed rule document.
+
+    ``proposals`` (task_id, weather_constraints) holds one valid document for
+    each task to preview. Both documents are decided in one pass over the days,
+    and counts are summed before the shuffle. ``reworded`` counts the decisions
+    whose reason differs.
+    """
+    now = tasks_raw.join(proposals.select("task_id"), "task_id", "left_semi")
+    current = task_rule_sets(now, flatten_rules(now))
+    proposed = task_rule_sets(proposals, flatten_rules(proposals))
+    extents = [rule_set_extent(current), rule_set_extent(proposed)]
+    sets = current.join(proposed.withColumnRenamed("rules", "proposed"), "task_id")
+    grid = pair_with_tasks(with_neighbours(daily, max(span for _, span in extents)), sets, sum(size for size, _ in extents))
+    old = with_winner(grid).withColumn("current", F.struct(*decision_columns()))
+    both = with_winner(old, rules="proposed").select("task_id", "current", F.struct(*decision_columns()).alias("new"))
+    return both.groupBy(
+        "task_id", F.col("current.recommendation").alias("current_status"), F.col("new.recommendation").alias("proposed_status"),
+    ).agg(F.count(F.lit(1)).alias("decisions"),
+          F.count_if(~F.col("current.reason").eqNullSafe(F.col("new.reason"))).alias("reworded"))
+
+
 def phase_winners(daily: DataFrame, tasks_raw: DataFrame, rules: DataFrame, phase: int) -> DataFrame:
     """For one phase alone: the first firing rule of each decision, with its offset and reason.
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verdant.operators import cleaning, rules as rule_ops, visits
+from verdant.operators import cleaning, gaps, rules as rule_ops, visits
 from verdant.operators.rules import RuleOptions
 from verdant.plans.context import Tables, known_only
+from verdant.sources.tasks import check_proposals
+from verdant.storage import materialize
+
+log = logging.getLogger(__name__)
 
 
 def build_schedule(spark: SparkSession, base: str) -> DataFrame:
@@ -59,6 +66,25 @@ def rule_impact(spark: SparkSession, base: str) -> DataFrame:
     return rule_ops.rule_impact(t.known_clean, t.tasks_raw, t.rules)
 
 
+def rule_change_preview(spark: SparkSession, base: str, proposals: DataFrame) -> DataFrame:
+    """Which decisions the proposed rule documents (task_id, weather_constraints) would change; nothing is stored.
+
+    Proposals that can't be used are logged with their defect and give no rows.
+    """
+    t = Tables(spark, base)
+    checked = materialize(check_proposals(t.tasks_raw, proposals))
+    for row in checked.filter(F.col("defect").isNotNull()).toLocalIterator():
+        log.warning("proposed rules of task %s not used: %s", row.task_id, row.defect)
+    return rule_ops.change_preview(t.known_clean, t.tasks_raw, checked.filter(F.col("defect").isNull()))
+
+
+def schedule_uncovered_days(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions for the days on which a site has no weather of its own, from the nearest site that has."""
+    t = Tables(spark, base)
+    own = materialize(t.known_clean)
+    return gaps.decide_lent_days(own, materialize(gaps.nearest_sources(own, t.sites)), t.tasks_raw, t.rules)
+
+
 def work_plan(spark: SparkSession, base: str) -> DataFrame:
     """The visits to plan per site and task: recommended days spaced by the task's recurrence."""
     t = Tables(spark, base)

@@ -26,6 +26,12 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return hindsight.forecast_errors(*_forecast_and_observed(Tables(spark, base)))
 
 
+def correct_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Every payload's forecast days, corrected by the errors seen at the site before the payload starts."""
+    forecast, observed = _forecast_and_observed(Tables(spark, base))
+    return hindsight.correct_forecasts(materialize(forecast), observed)
+
+
 def decision_reliability(spark: SparkSession, base: str) -> DataFrame:
     """How often decisions from forecasts hold against the observed weather, per task and days ahead."""
     t = Tables(spark, base)

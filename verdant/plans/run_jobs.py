@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.config import METRIC_NAMES
-from verdant.operators import cleaning, quality, refresh, rollup as rollup_ops, rules as rule_ops, upsert
+from verdant.operators import cleaning, quality, refresh, repair, rollup as rollup_ops, rules as rule_ops, upsert
 from verdant.operators.upsert import SCHEDULE_KEY
 from verdant.sources import archive, checkpoint, json_files, payloads, seed_files, sites as site_src, tables, tasks as task_src
 from verdant.functions.text import parse_truncated_int, strip_text
 from verdant.plans.context import Tables
 from verdant.plans.quality_jobs import CALENDAR_END, CALENDAR_START
 from verdant.storage import materialize, work_folder
-from verdant.store import Store
+from verdant.store import ROW_IDS, Store
 
 log = logging.getLogger(__name__)
 
@@ -366,3 +366,25 @@ def append_schedule(spark: SparkSession, base: str, store_root: str | None = Non
     store = open_store(spark, base, store_root)
     upsert.append_schedule(store, materialize(t.decisions()), run_time)
     return store.read("maintenance_schedule")
+
+
+def repair_stored_tables(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Bring both stored fact tables back under their constraints; returns every row's outcome.
+
+    Rows that break one are added to the quarantine with their outcome before
+    the table is replaced by the others, whose ids stay.
+    """
+    store = open_store(spark, base, store_root)
+    sites = site_src.known_site_ids(tables.load(spark, base, "park_sites"))
+    tasks = tables.load(spark, base, "maintenance_tasks").select(F.col("task_id").cast("int").alias("task_id")).distinct()
+    outcomes = []
+    for name, judged in (("weather_forecast", repair.judge_daily(store.read("weather_forecast"), sites)),
+                         ("maintenance_schedule", repair.judge_schedule(store.read("maintenance_schedule"), sites, tasks))):
+        judged = materialize(judged)
+        kept = F.col("outcome") == repair.KEPT
+        judged.filter(~kept).write.mode("append").parquet(store.quarantine_path(f"repaired_{name}"))
+        store.write(name, judged.filter(kept))
+        status = F.col("recommendation") if "recommendation" in judged.columns else F.lit(None).cast("string")
+        outcomes.append(judged.select(F.lit(name).alias("table_name"), F.col(ROW_IDS[name]).alias("row_id"), "outcome",
+                                      status.alias("recommendation")))
+    return outcomes[0].union(outcomes[1])

@@ -39,3 +39,13 @@ def check_rule_json(raw: DataFrame) -> DataFrame:
         )
         .filter(F.col("defect").isNotNull())
     )
+
+
+def check_proposals(tasks_raw: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Proposed rule documents (task_id, weather_constraints) with their ``defect``; null when they can be used.
+
+    Besides those of :func:`check_rule_json`, 'unknown_task' marks a document for a task that does not exist.
+    """
+    known = tasks_raw.select(F.col("task_id").cast("int").alias("task_id"), F.lit(True).alias("known"))
+    defect = F.when(F.col("known").isNull(), F.lit("unknown_task")).otherwise(rule_document_defect("weather_constraints"))
+    return proposals.join(known, "task_id", "left").select("task_id", "weather_constraints", defect.alias("defect"))
