@@ -43,11 +43,10 @@ def test_language_model_is_a_distribution(spark):
     counts = suffix_model.word_counts(docs).cache()
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     tree = {r.key: r for r in suffix_model.learn(docs, counts, totals).collect()}
-    hashes = suffix_model.WordHashes()
     unseen = np.log10(1 / (totals.n + totals.distinct + 1))
 
     def part(words, column):
-        key = int(suffix_model.runs(words, hashes, len(words))[0][-1][-1])
+        key = int(suffix_model.runs(suffix_model.word_hashes(b" ".join(words)), len(words))[0][-1][-1])
         return tree[key][column] if key in tree else 0
 
     letters, states = [c.encode() for c in "abcdevwxyz"], 0

@@ -8,30 +8,25 @@ scored in the state of the longest suffix of its past that has a node.
 Contexts and the words after them need a fixed number of occurrences, so the
 tree grows with the corpus. It is a distributed table of word runs. Each run
 has a gain, and a text's log probability is the sum of the gains of all runs
-in it. Runs that make up much of the corpus, a bounded number, are looked up in
-memory; all others are joined in.
+in it. The most frequent runs, a bounded number, are looked up in memory; all others are joined in.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from verdant.llm.tables import stored
-from verdant.llm.text import lower_words
 
-# Ends every text and stands before its first word. No word holds white space.
-END = b"\n"
-# Runs that make up at least this share of the corpus are looked up in memory.
-COMMON_SHARE = 1 / (1 << 20)
+# Ends every text and stands before its first word. The byte occurs in no UTF-8 text.
+END = b"\xff"
+# Runs that are looked up in memory, the most frequent ones.
+COMMON_RUNS = 1 << 21
 # Occurrences of a context, and of a word after it.
 LEAST_CONTEXT = 20
 LEAST_FOLLOWER = 2
@@ -40,74 +35,87 @@ DEPTH = 3
 LEAST_DIVERGENCE = 0.02
 # Taken off each count of a word after a context, for words that were not seen there.
 DISCOUNT = 0.75
-# Distinct words that a task counts before it passes them on, words that it scores at a time, and runs that it counts.
-COUNTED = 1 << 19
-CHUNK = 1 << 19
+# Bytes of text that a task hashes at a time, and runs that it counts before it passes them on.
+CHUNK = 1 << 21
 RUNS = 1 << 21
-# Seed of Spark's xxhash64, and the factor that joins the hashes of a run's words.
-SEED = 42
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Words of the corpus for each group of runs that is counted at once.
+GROUP = 1 << 21
+# Factors that join the bytes of a word, the hashes of a run's words, and that spread a word's bits.
+BYTE_FACTOR, FACTOR, SPREAD = map(np.uint64, (0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
 # Bits of a hash that find its place in a filter.
 FILTER_BITS = 27
 
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) for every word and the end of ``docs`` (text)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            out = pa.record_batch([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-            counts.clear()
-            return out
-
-        for b in batches:
-            for text in b.column("text"):
-                counts.update(lower_words(text.as_py()))
-                counts[END] += 1
-                if len(counts) >= COUNTED:
-                    yield rows()
-        yield rows()
-
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """Consecutive texts as (row of the first, their words and ends, where each text stops among those)."""
-    first, words, stops = 0, [], []
-    for row, text in enumerate(texts, 1):
-        words += lower_words(text.as_py())
-        words.append(END)
-        stops.append(len(words))
-        if len(words) >= CHUNK or row == len(texts):
-            yield first, words, np.array(stops)
-            first, words, stops = row, [], []
-
-
-class WordHashes(dict):
-    """Hashes of words, remembered for the next time."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= COUNTED:
-            self.clear()
-        self[word] = h = xxhash.xxh64_intdigest(word, SEED)
-        return h
-
-
-def runs(words: list[bytes], hashes: WordHashes, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+_SPACES = [0x20, *range(0x09, 0x0E)]
+# What each byte adds to its word's hash: A-Z count as a-z, white space as nothing.
+_VALUES = np.arange(1, 257, dtype=np.uint64)
+_VALUES[ord("A"):ord("Z") + 1] += np.uint64(32)
+_VALUES[_SPACES] = 0
+_POWERS = np.cumprod(np.full(1 << 16, BYTE_FACTOR))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of the words of ``text``, A-Z in lower case."""
+    values = _VALUES[np.frombuffer(text, np.uint8)]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    values = values[starts[0]:]
+    starts -= starts[0]
+    place = np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+    h = np.add.reduceat(values * _POWERS[place & (len(_POWERS) - 1)], starts)
+    h = (h ^ h >> np.uint64(32)) * SPREAD
+    return h ^ h >> np.uint64(29)
+
+
+_END_HASH = word_hashes(END)[0]
+
+
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts as (row of the first, hashes of their words and ends, where each text stops among those)."""
+    first, size, held = 0, 0, []
+    for row, text in enumerate(texts.cast(pa.binary()).to_pylist(), 1):
+        held += [text or b"", END]
+        size += len(held[-2])
+        if size >= CHUNK or row == len(texts):
+            hashes = word_hashes(b" ".join(held))
+            yield first, hashes, np.flatnonzero(hashes == _END_HASH) + 1
+            first, size, held = row, 0, []
+
+
+def runs(hashes: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of the runs of 1 to ``longest`` words that end at each word, and the words each has before it in its text.
 
     The first entry of each array is the end that stands before the first text.
     """
-    single = np.fromiter(chain([hashes[END]], map(hashes.__getitem__, words)), np.uint64, len(words) + 1)
+    single = np.r_[_END_HASH, hashes]
     at = np.arange(len(single))
-    ends = np.maximum.accumulate(np.where(single == np.uint64(hashes[END]), at, 0))
+    ends = np.maximum.accumulate(np.where(single == _END_HASH, at, 0))
     found = [single]
     for _ in range(1, longest):
         found.append(np.r_[np.uint64(0), found[-1][:-1]] * FACTOR + single)
     return [x.view(np.int64) for x in found], at - np.r_[0, ends[:-1]]
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(key, n) for every word, by its hash, and the end of ``docs`` (text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+        held = [np.empty(0, np.uint64)]
+        for b in batches:
+            for _, hashes, _ in _chunks(b.column("text")):
+                held.append(hashes)
+                if sum(map(len, held)) >= RUNS:
+                    yield rows(held)
+                    held = [np.empty(0, np.uint64)]
+        yield rows(held)
+
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def _filter(keys: DataFrame) -> np.ndarray:
     """Bits that are set for all of ``keys`` (key) and few others. Its size is fixed; a full one only spares no work."""
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
@@ -124,71 +132,115 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
-def _followers(docs: DataFrame, below: DataFrame, depth: int) -> DataFrame:
+def _pack(held: list[np.ndarray], groups: int, split: np.ndarray) -> pa.RecordBatch:
+    """Count runs and gather them by group and context, so that a context is sent once with all words after it.
+
+    ``held``: arrays of contexts, last words and first words. Runs of a context in ``split`` go to all groups.
+    """
+    context, word, first = np.concatenate(held, axis=1)
+    _, at, n = np.unique(context * FACTOR + word, return_index=True, return_counts=True)
+    context, word, first = context[at], word[at], first[at]
+    group = (np.where(np.isin(context, split), word, context) >> np.uint64(20)) % np.uint64(groups)
+    order = np.lexsort((context, group))
+    context, word, first, group, n = (x[order] for x in (context, word, first, group, n))
+    new = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (group[1:] != group[:-1])][:len(context)])
+    ids, starts = np.unique(group, return_index=True)
+    runs_of, contexts_of = np.r_[starts, len(group)], np.searchsorted(new, np.r_[starts, len(group)])
+
+    def lists(offsets: np.ndarray, values: np.ndarray, kind: type) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(kind)))
+
+    return pa.record_batch([
+        pa.array(ids.astype(np.int32)), lists(contexts_of, context[new], np.int64), lists(contexts_of, first[new], np.int64),
+        lists(contexts_of, np.diff(new, append=len(context)), np.int32), lists(runs_of, word, np.int64),
+        lists(runs_of, n, np.int32)], ["group", "contexts", "firsts", "sizes", "words", "counts"])
+
+
+def _unpack(table: pa.Table, depth: int) -> pa.Table:
+    """(key, context, suffix, n) of one group's runs that occur often enough."""
+    contexts, firsts, sizes, words, counts = (
+        np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in ("contexts", "firsts", "sizes", "words", "counts"))
+    context, first = np.repeat(contexts.view(np.uint64), sizes), np.repeat(firsts.view(np.uint64), sizes)
+    keys = context * FACTOR + words.view(np.uint64)
+    key, at, place = np.unique(keys, return_index=True, return_inverse=True)
+    n = np.bincount(place, counts, len(key)).astype(np.int64)
+    often = n >= LEAST_FOLLOWER
+    key, at, n = key[often], at[often], n[often]
+    suffix = key - first[at] * np.prod(np.full(depth, FACTOR))
+    return pa.table({"key": key.view(np.int64), "context": context[at].view(np.int64), "suffix": suffix.view(np.int64), "n": n})
+
+
+def _followers(docs: DataFrame, below: DataFrame, depth: int, total: int) -> DataFrame:
     """(key, context, suffix, n) of the runs of a context of ``depth`` words and a word after it.
 
     ``suffix`` is the run without its first word. ``below`` has all runs that are one word shorter and occur often
-    enough; a run can't occur more often than its parts, so others are passed over.
+    enough; a run can't occur more often than its parts, so others are passed over. Runs are counted in groups whose
+    number follows ``total``, the words of the corpus. Contexts that would fill much of a group, at most four for
+    each group, are split.
     """
     share = docs.sparkSession.sparkContext.broadcast
     contexts, suffixes = share(_filter(below.filter(F.col("n") >= LEAST_CONTEXT))), share(_filter(below))
-
-    def count(held: list[np.ndarray]) -> pa.RecordBatch:
-        table = np.concatenate(held, axis=1)
-        _, first, n = np.unique(table[0], return_index=True, return_counts=True)
-        return pa.record_batch([*map(pa.array, table[:, first]), pa.array(n)], ["key", "context", "suffix", "n"])
+    groups = 8 + total // GROUP
+    split = below.filter(F.col("n") >= GROUP // 4).select("key").toArrow()["key"].to_numpy().view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, hashes = [np.empty((3, 0), np.int64)], 0, WordHashes()
+        held, size = [], 0
         for b in batches:
-            for _, words, _ in _chunks(b.column("text")):
-                found, before = runs(words, hashes, depth + 1)
+            for _, hashes, _ in _chunks(b.column("text")):
+                found, before = runs(hashes, depth)
                 at = np.flatnonzero(before >= depth)
                 at = at[_passes(contexts.value, found[depth - 1][at - 1])]
                 at = at[_passes(suffixes.value, found[depth - 1][at])]
-                held.append(np.stack([found[depth][at], found[depth - 1][at - 1], found[depth - 1][at]]))
+                held.append(np.stack([found[depth - 1][at - 1], found[0][at], found[0][at - depth]]).view(np.uint64))
                 size += at.size
                 if size >= RUNS:
-                    yield count(held)
-                    held, size = [np.empty((3, 0), np.int64)], 0
-        yield count(held)
-
-    return (docs.select("text").mapInArrow(run, "key long, context long, suffix long, n long").groupBy("key")
-            .agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
-            .filter(F.col("n") >= LEAST_FOLLOWER))
+                    yield _pack(held, groups, split)
+                    held, size = [], 0
+        if size:
+            yield _pack(held, groups, split)
 
+    packed = docs.select("text").mapInArrow(
+        run, "group int, contexts array<long>, firsts array<long>, sizes array<int>, words array<long>, counts array<int>")
+    return packed.groupBy("group").applyInArrow(lambda table: _unpack(table, depth), "key long, context long, suffix long, n long")
 
-def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
-    """Grow the tree from ``docs`` (text), level by level: (key, n, base, gain, backoff) of every run that has one.
 
-    ``totals``: n, all words and ends; distinct, their kinds. ``base`` is a single word's log10 probability, null for
-    longer runs. ``gain`` is what the run adds to its last word's, ``backoff`` what it adds to the next word's.
-    """
+def _grow(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
+    """The tree's parts as :func:`learn` returns them, where a run can have a row as a run and one as a context."""
     share = F.log((F.col("n") + 1) / F.lit(float(totals.n + totals.distinct + 1)))
-    level = stored(counts.select(F.xxhash64("word").alias("key"), "n", share.alias("logp")), "words")
+    level = counts.select("key", "n", share.alias("logp"))
     parts = [level.select("key", "n", (F.col("logp") / np.log(10)).alias("base"), F.lit(0.0).alias("gain"),
                           F.lit(0.0).alias("backoff"))]
     for depth in range(1, DEPTH + 1):
-        level, gains = _add_level(level, _followers(docs, level.filter(F.col("n") >= LEAST_FOLLOWER), depth))
+        level, gains = _add_level(level, _followers(docs, level.filter(F.col("n") >= LEAST_FOLLOWER), depth, totals.n))
         parts += gains
-    return reduce(DataFrame.union, parts).groupBy("key").agg(
+    return reduce(DataFrame.union, parts)
+
+
+def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
+    """Grow the tree from ``docs`` (text), level by level: (key, n, base, gain, backoff) of every run that has one.
+
+    ``counts``: see :func:`word_counts`. ``totals``: n, all words and ends; distinct, their kinds. ``base`` is a single
+    word's log10 probability, null for longer runs. ``gain`` is what the run adds to its last word's, ``backoff`` what
+    it adds to the next word's.
+    """
+    return _grow(docs, counts, totals).groupBy("key").agg(
         F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
 
 
 def _add_level(below: DataFrame, followers: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The next level (key, n, logp), and gains of its runs and contexts.
 
-    ``logp`` is the last word's log probability after the others, in the longest state so far. Tables are stored after
-    each join, so that Spark can split the partitions of common contexts.
+    ``logp`` is the last word's log probability after the others, in the longest state so far. Runs are stored after
+    their join, so that Spark can split the partitions of common contexts.
     """
     lower = below.select(F.col("key").alias("suffix"), F.col("logp").alias("lower"))
     pairs = stored(followers.join(lower, "suffix").drop("suffix"), "followers")
     contexts = below.filter(F.col("n") >= LEAST_CONTEXT).select(F.col("key").alias("context"), F.col("n").alias("total"))
     seen = pairs.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
     # What the discount takes from each count goes to what the suffix predicts.
-    rest = seen.join(contexts, "context").select("context", "total", (1 - F.col("seen") / F.col("total")).alias("rest"))
+    rest = stored(seen.join(contexts, "context").select(
+        "context", "total", (1 - F.col("seen") / F.col("total")).alias("rest")), "contexts")
     p = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.exp("lower")
-    pairs = stored(pairs.join(rest, "context").withColumn("p", p), "predictions")
 
     def left(x: Column) -> Column:
         return F.greatest(1 - F.sum(x), F.lit(1e-12))
@@ -196,17 +248,30 @@ def _add_level(below: DataFrame, followers: DataFrame) -> tuple[DataFrame, list[
     q = F.exp("lower")
     divergence = F.sum(F.col("p") * (F.log("p") - F.col("lower"))) + left(F.col("p")) * F.log(left(F.col("p")) / left(q))
     # Chance alone makes a context diverge by about its kinds of followers over its count.
-    nodes = stored(pairs.groupBy("context").agg(
-        F.max("total").alias("n"), F.log(F.max("rest")).alias("backoff"),
-        (divergence - F.count("*") / F.max("total")).alias("more")).filter(F.col("more") >= LEAST_DIVERGENCE), "contexts")
-    level = stored(pairs.join(nodes.select("context", "backoff"), "context", "left").select(
-        "key", "n", F.when(F.col("backoff").isNull(), F.col("lower")).otherwise(F.log("p")).alias("logp"),
-        ((F.log("p") - F.col("lower") - F.col("backoff")) / np.log(10)).alias("gain")), "level")
+    nodes = stored(pairs.join(rest, "context").withColumn("p", p).groupBy("context").agg(
+        F.max("total").alias("total"), F.max("rest").alias("rest"),
+        (divergence - F.count("*") / F.max("total")).alias("more")).filter(F.col("more") >= LEAST_DIVERGENCE), "states")
+    logp = F.log(p)
+    level = stored(pairs.join(nodes, "context", "left").select(
+        "key", "n", F.coalesce(logp, F.col("lower")).alias("logp"),
+        ((logp - F.col("lower") - F.log("rest")) / np.log(10)).cast("float").alias("gain")), "level")
     none = F.lit(None).cast("double").alias("base")
     return level.drop("gain"), [
-        level.filter("gain is not null").select("key", "n", none, "gain", F.lit(0.0).alias("backoff")),
-        nodes.select(F.col("context").alias("key"), "n", none, F.lit(0.0).alias("gain"),
-                     (F.col("backoff") / np.log(10)).alias("backoff"))]
+        level.filter("gain is not null").select("key", "n", none, F.col("gain").cast("double"), F.lit(0.0).alias("backoff")),
+        nodes.select(F.col("context").alias("key"), F.col("total").alias("n"), none, F.lit(0.0).alias("gain"),
+                     (F.log("rest") / np.log(10)).alias("backoff"))]
+
+
+def _common_count(tree: DataFrame) -> float:
+    """The count from which on at most COMMON_RUNS rows of ``tree`` (n) remain, on a scale of eighths of a doubling."""
+    steps = tree.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
+    held, least = 0, float("inf")
+    for r in steps:
+        held += r["count"]
+        if held > COMMON_RUNS:
+            break
+        least = 2 ** (r.step / 8)
+    return least
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -220,23 +285,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     # Every run but one at a text's end has a next word, and an end begins the next text: both parts always count.
-    tree = stored(learn(training, counts, totals).select(
-        "key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain")), "suffix-tree")
-    is_common = F.col("n") >= max(totals.n * COMMON_SHARE, 1)
-    table = tree.filter(is_common).orderBy("key").toArrow()
+    tree = _grow(training, counts, totals).select("key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain"))
+    # A little less, so that rounding can't part a count from its own step.
+    is_common = F.col("n") >= _common_count(tree) * (1 - 1e-9)
+    table = tree.filter(is_common).select("key", "base", "gain").toArrow()
+    keys, place = np.unique(table["key"].to_numpy(), return_inverse=True)
+    single, base, gain = (np.bincount(place, x, len(keys)) for x in (
+        table["base"].is_valid().to_numpy(), table["base"].fill_null(0.0).to_numpy(), table["gain"].to_numpy()))
     rare = tree.filter(~is_common)
     share = docs.sparkSession.sparkContext.broadcast
-    common = share((table["key"].to_numpy(), table["base"].is_valid().to_numpy(),
-                    table["base"].fill_null(0.0).to_numpy(), table["gain"].to_numpy()))
+    common = share((keys, single, base, gain))
     filters = share((_filter(tree.filter(is_common)), _filter(rare)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, single, base, gain = common.value
-        hashes = WordHashes()
         for b in batches:
-            for first, words, stops in _chunks(b.column("text")):
-                found, before = runs(words, hashes, DEPTH + 1)
+            for first, hashes, stops in _chunks(b.column("text")):
+                found, before = runs(hashes, DEPTH + 1)
                 sums, rows, others = np.zeros((3, len(stops))), [], []
                 text = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
                 for length, run_keys in enumerate(found, 1):
