@@ -8,7 +8,8 @@ scored in the state of the longest suffix of its past that has a node.
 Contexts and the words after them need a fixed number of occurrences, so the
 tree grows with the corpus. It is a distributed table of word runs. Each run
 has a gain, and a text's log probability is the sum of the gains of all runs
-in it. The most frequent runs, a bounded number, are looked up in memory; all others are joined in.
+in it. The most frequent runs, a bounded number, are looked up in memory; all
+others are joined in.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ LEAST_DIVERGENCE = 0.02
 # Taken off each count of a word after a context, for words that were not seen there.
 DISCOUNT = 0.75
 # Bytes of text that a task hashes at a time, and runs that it counts before it passes them on.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 RUNS = 1 << 21
 # Words of the corpus for each group of runs that is counted at once.
 GROUP = 1 << 21
@@ -307,6 +308,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 text = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
                 for length, run_keys in enumerate(found, 1):
                     at = np.flatnonzero(before[1:] >= length - 1)
+                    # In order, lookups stay close together in memory.
+                    at = at[np.argsort(run_keys[1:][at])]
                     key, row = run_keys[1:][at], text[at]
                     maybe = np.flatnonzero(_passes(filters.value[0], key))
                     place = np.minimum(np.searchsorted(keys, key[maybe]), max(len(keys) - 1, 0))
