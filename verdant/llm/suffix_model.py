@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -171,16 +172,15 @@ def _unpack(table: pa.Table, depth: int) -> pa.Table:
     return pa.table({"key": key.view(np.int64), "context": context[at].view(np.int64), "suffix": suffix.view(np.int64), "n": n})
 
 
-def _followers(docs: DataFrame, below: DataFrame, depth: int, total: int) -> DataFrame:
+def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], depth: int, total: int) -> DataFrame:
     """(key, context, suffix, n) of the runs of a context of ``depth`` words and a word after it.
 
     ``suffix`` is the run without its first word. ``below`` has all runs that are one word shorter and occur often
-    enough; a run can't occur more often than its parts, so others are passed over. Runs are counted in groups whose
-    number follows ``total``, the words of the corpus. Contexts that would fill much of a group, at most four for
-    each group, are split.
+    enough, ``filters`` find its contexts and its runs; a run can't occur more often than its parts, so others are
+    passed over. Runs are counted in groups whose number follows ``total``, the words of the corpus. Contexts that
+    would fill much of a group, at most four for each group, are split.
     """
-    share = docs.sparkSession.sparkContext.broadcast
-    contexts, suffixes = share(_filter(below.filter(F.col("n") >= LEAST_CONTEXT))), share(_filter(below))
+    contexts, suffixes = filters
     groups = 8 + total // GROUP
     split = below.filter(F.col("n") >= GROUP // 4).select("key").toArrow()["key"].to_numpy().view(np.uint64)
 
@@ -212,8 +212,14 @@ def _grow(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
     parts = [level.select("key", "n", (F.col("logp") / np.log(10)).alias("base"), F.lit(0.0).alias("gain"),
                           F.lit(0.0).alias("backoff"))]
     for depth in range(1, DEPTH + 1):
-        level, gains = _add_level(level, _followers(docs, level.filter(F.col("n") >= LEAST_FOLLOWER), depth, totals.n))
+        below = level.filter(F.col("n") >= LEAST_FOLLOWER)
+        filters = [docs.sparkSession.sparkContext.broadcast(_filter(x)) for x in (
+            below.filter(F.col("n") >= LEAST_CONTEXT), below)]
+        level, gains = _add_level(level, _followers(docs, below, filters, depth, totals.n))
         parts += gains
+        # The level is stored by now.
+        for x in filters:
+            x.destroy()
     return reduce(DataFrame.union, parts)
 
 
@@ -332,6 +338,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scored = docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, n_tokens long, known long, base double, gain double, others array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
+    common.destroy()
+    filters.destroy()
     # Common runs are left out, so no key of this join is hot.
     more = (scored.select("row", F.explode("others").alias("key")).join(rare.drop("n"), "key").groupBy("row")
             .agg(F.count("base").alias("__known"), F.sum("base").alias("__base"), F.sum("gain").alias("__gain")))
