@@ -292,7 +292,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     # Every run but one at a text's end has a next word, and an end begins the next text: both parts always count.
-    tree = _grow(training, counts, totals).select("key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain"))
+    parts = _grow(training, counts, totals)
+    tree = parts.select("key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain"))
     # A little less, so that rounding can't part a count from its own step.
     is_common = F.col("n") >= _common_count(tree) * (1 - 1e-9)
     table = tree.filter(is_common).select("key", "base", "gain").toArrow()
@@ -302,7 +303,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     rare = tree.filter(~is_common)
     share = docs.sparkSession.sparkContext.broadcast
     common = share((keys, single, base, gain))
-    filters = share((_filter(tree.filter(is_common)), _filter(rare)))
+    filters = share((_filter(tree.filter(is_common)), _filter(rare), _filter(parts.filter("backoff != 0"))))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,8 +313,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found, before = runs(hashes, DEPTH + 1)
                 sums, rows, others = np.zeros((3, len(stops))), [], []
                 text = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
+                # A run is in the tree only as a context or after one; single words always are.
+                after = np.ones(len(hashes), bool)
                 for length, run_keys in enumerate(found, 1):
-                    at = np.flatnonzero(before[1:] >= length - 1)
+                    context = _passes(filters.value[2], run_keys) if length <= DEPTH else np.zeros(len(run_keys), bool)
+                    at = np.flatnonzero((after | context[1:]) & (before[1:] >= length - 1))
+                    after = context[:-1]
                     # In order, lookups stay close together in memory.
                     at = at[np.argsort(run_keys[1:][at])]
                     key, row = run_keys[1:][at], text[at]
