@@ -283,7 +283,8 @@ def refresh_revised_days(spark: SparkSession, base: str, store_root: str | None
     revised = materialize(t.clean)
     upsert.upsert_daily(store, revised, run_time)
     merged = store.read("weather_forecast").select("park_id", "forecast_date", *METRIC_NAMES)
-    decisions = materialize(refresh.refresh_decisions(merged, revised, t.known_ids, t.tasks_raw, t.rules))
+    sets = rule_ops.measured(materialize(rule_ops.task_rule_sets(t.tasks_raw, t.rules)))
+    decisions = materialize(refresh.refresh_decisions(merged, revised, t.known_ids, sets))
     upsert.upsert_schedule(store, decisions, run_time)
     return decisions
 
