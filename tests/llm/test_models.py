@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.llm import neighbours, quality, suffix_model, token_files
+from verdant.storage import checkpoint_root
 
 DOCS = "doc_id long, text string"
 
@@ -77,6 +78,23 @@ def test_language_model_keeps_what_it_learned_in_a_larger_corpus(spark):
         assert r.score / r.n > 1.5 * math.log10(1 / 8) / 4
 
 
+def test_language_model_looks_up_rare_runs_without_storing_them(spark, monkeypatch):
+    """With next to nothing in memory, scores are the same, and the runs of each text are not written to disk."""
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(4000 * rng.random() ** 2)}" for _ in range(200))) for i in range(300)], DOCS)
+    root = checkpoint_root(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
+    scores, written = [], []
+    for common in (suffix_model.COMMON_RUNS, 8):
+        monkeypatch.setattr(suffix_model, "COMMON_RUNS", common)
+        before = size()
+        rows = suffix_model.score_texts(docs, docs.filter("doc_id % 5 > 0")).orderBy("doc_id").collect()
+        scores.append([x for r in rows for x in r])
+        written.append(size() - before)
+    assert scores[1] == pytest.approx(scores[0])
+    assert written[1] - written[0] < 300 * 200
+
+
 def test_language_model_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], DOCS)
     rows = suffix_model.score_texts(docs, docs.limit(0)).orderBy("doc_id").collect()

@@ -14,13 +14,14 @@ others are joined in.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from verdant.llm.tables import stored
@@ -44,6 +45,8 @@ RUNS = 1 << 21
 GROUP = 1 << 21
 # Factors that join the bytes of a word, the hashes of a run's words, and that spread a word's bits.
 BYTE_FACTOR, FACTOR, SPREAD = map(np.uint64, (0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
+# Takes FACTOR out of a product again.
+UNFACTOR = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 # Bits of a hash that find its place in a filter.
 FILTER_BITS = 27
 
@@ -120,69 +123,101 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def _filter(keys: DataFrame) -> np.ndarray:
     """Bits that are set for all of ``keys`` (key) and few others. Its size is fixed; a full one only spares no work."""
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = (keys.groupBy(F.shiftright(place, 5).cast("int").alias("at"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))).alias("bits"))
-            .toArrow())
-    out = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    out[bits["at"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
-    return out
+    part = FILTER_BITS - 6
+
+    def set_bits(places: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << part, bool)
+        bits[_lists(places, "key")[0] & (1 << part) - 1] = True
+        return pa.table({"part": places["group"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("key")
+    out = np.zeros((1 << 6, 1 << part - 3), np.uint8)
+    found = _dealt(keys.select(place), lambda x: (x >> part).astype(np.uint8)).groupBy("group").applyInArrow(
+        set_bits, "part int, bits binary").toArrow()
+    for at, bits in zip(found["part"].to_pylist(), found["bits"]):
+        out[at] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return out.ravel()
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
 
 
-def _pack(held: list[np.ndarray], groups: int, split: np.ndarray) -> pa.RecordBatch:
-    """Count runs and gather them by group and context, so that a context is sent once with all words after it.
+def _group(keys: np.ndarray, groups: int) -> np.ndarray:
+    return ((keys.view(np.uint64) >> np.uint64(20)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
 
-    ``held``: arrays of contexts, last words and first words. Runs of a context in ``split`` go to all groups.
-    """
-    context, word, first = np.concatenate(held, axis=1)
-    _, at, n = np.unique(context * FACTOR + word, return_index=True, return_counts=True)
-    context, word, first = context[at], word[at], first[at]
-    group = (np.where(np.isin(context, split), word, context) >> np.uint64(20)) % np.uint64(groups)
-    order = np.lexsort((context, group))
-    context, word, first, group, n = (x[order] for x in (context, word, first, group, n))
-    new = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (group[1:] != group[:-1])][:len(context)])
-    ids, starts = np.unique(group, return_index=True)
-    runs_of, contexts_of = np.r_[starts, len(group)], np.searchsorted(new, np.r_[starts, len(group)])
-
-    def lists(offsets: np.ndarray, values: np.ndarray, kind: type) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(kind)))
-
-    return pa.record_batch([
-        pa.array(ids.astype(np.int32)), lists(contexts_of, context[new], np.int64), lists(contexts_of, first[new], np.int64),
-        lists(contexts_of, np.diff(new, append=len(context)), np.int32), lists(runs_of, word, np.int64),
-        lists(runs_of, n, np.int32)], ["group", "contexts", "firsts", "sizes", "words", "counts"])
-
-
-def _unpack(table: pa.Table, depth: int) -> pa.Table:
-    """(key, context, suffix, n) of one group's runs that occur often enough."""
-    contexts, firsts, sizes, words, counts = (
-        np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in ("contexts", "firsts", "sizes", "words", "counts"))
-    context, first = np.repeat(contexts.view(np.uint64), sizes), np.repeat(firsts.view(np.uint64), sizes)
-    keys = context * FACTOR + words.view(np.uint64)
-    key, at, place = np.unique(keys, return_index=True, return_inverse=True)
-    n = np.bincount(place, counts, len(key)).astype(np.int64)
-    often = n >= LEAST_FOLLOWER
-    key, at, n = key[often], at[often], n[often]
-    suffix = key - first[at] * np.prod(np.full(depth, FACTOR))
-    return pa.table({"key": key.view(np.int64), "context": context[at].view(np.int64), "suffix": suffix.view(np.int64), "n": n})
-
-
-def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], depth: int, total: int) -> DataFrame:
-    """(key, context, suffix, n) of the runs of a context of ``depth`` words and a word after it.
-
-    ``suffix`` is the run without its first word. ``below`` has all runs that are one word shorter and occur often
-    enough, ``filters`` find its contexts and its runs; a run can't occur more often than its parts, so others are
-    passed over. Runs are counted in groups whose number follows ``total``, the words of the corpus. Contexts that
-    would fill much of a group, at most four for each group, are split.
+
+def _deal(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each group, with the group's part of each column as a list in the given order."""
+    order = np.argsort(group, kind="stable")
+    ids, starts = np.unique(group[order], return_index=True)
+    offsets = pa.array(np.r_[starts, len(group)].astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in columns.values()]
+    return pa.record_batch([pa.array(ids.astype(np.int32)), *lists], ["group", *columns])
+
+
+def _dealt(rows: DataFrame, group: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``rows`` (key and other numbers) as :func:`_deal` gathers them by the ``group`` of their key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            columns = {name: x.to_numpy() for name, x in zip(held[0].schema.names, pa.Table.from_batches(held).columns)}
+            return _deal(group(columns["key"]), columns)
+
+        held = []
+        for b in batches:
+            held.append(b)
+            if sum(map(len, held)) >= RUNS:
+                yield deal(held)
+                held = []
+        if held:
+            yield deal(held)
+
+    return rows.mapInArrow(run, "group int, " + ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes))
+
+
+def _lists(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """What the rows of ``table`` hold in their lists, joined."""
+    return [np.asarray(pc.list_flatten(table[name])) for name in names]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts ``keys``, and where each distinct one starts in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` are in the sorted ``keys``, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], depth: int, groups: int, split: pa.Table) -> DataFrame:
+    """Runs of a context of ``depth`` words and a word after it: context, word, n and lower, dealt by context.
+
+    ``lower`` is the log probability of the run without its first word, its suffix. ``below`` has all runs that are one
+    word shorter and occur often enough, ``filters`` find its contexts and its runs; a run can't occur more often than
+    its parts, so others are passed over. Runs are counted in the group of their suffix, where ``lower`` is at hand.
+    Those of a suffix or context in ``split`` go to all groups.
     """
     contexts, suffixes = filters
-    groups = 8 + total // GROUP
-    split = below.filter(F.col("n") >= GROUP // 4).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    far = np.prod(np.full(depth, FACTOR))
+    common, common_logp = split["key"].to_numpy(), split["logp"].to_numpy()
+
+    def count(held: list[np.ndarray]) -> pa.RecordBatch:
+        suffix, word, first = np.concatenate(held, axis=1)
+        order, new = _distinct(suffix + first * far)
+        n, at = np.diff(new, append=len(order)).astype(np.int32), order[new]
+        # Equal suffixes stay together, which makes them small when they are sent.
+        by_suffix = np.argsort(suffix[at])
+        n, at = n[by_suffix], at[by_suffix]
+        suffix, word, first = (x[at].view(np.int64) for x in (suffix, word, first))
+        columns = {"suffix": suffix, "first": first, "n": n} | ({"word": word} if depth > 1 else {})
+        return _deal(_group(np.where(np.isin(suffix, common), first, suffix), groups), columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -192,34 +227,134 @@ def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], dept
                 at = np.flatnonzero(before >= depth)
                 at = at[_passes(contexts.value, found[depth - 1][at - 1])]
                 at = at[_passes(suffixes.value, found[depth - 1][at])]
-                held.append(np.stack([found[depth - 1][at - 1], found[0][at], found[0][at - depth]]).view(np.uint64))
+                held.append(np.stack([found[depth - 1][at], found[0][at], found[0][at - depth]]).view(np.uint64))
                 size += at.size
                 if size >= RUNS:
-                    yield _pack(held, groups, split)
+                    yield count(held)
                     held, size = [], 0
         if size:
-            yield _pack(held, groups, split)
-
-    packed = docs.select("text").mapInArrow(
-        run, "group int, contexts array<long>, firsts array<long>, sizes array<int>, words array<long>, counts array<int>")
-    return packed.groupBy("group").applyInArrow(lambda table: _unpack(table, depth), "key long, context long, suffix long, n long")
+            yield count(held)
+
+    def add_up(counted: pa.Table, lower: pa.Table) -> pa.Table:
+        suffix, first, n = _lists(counted, "suffix", "first", "n")
+        word = _lists(counted, "word")[0] if depth > 1 else suffix
+        key = suffix.view(np.uint64) + first.view(np.uint64) * far
+        order, new = _distinct(key)
+        n = np.add.reduceat(n[order], new, dtype=np.int64) if len(new) else n.astype(np.int64)
+        often = n >= LEAST_FOLLOWER
+        at, n = order[new][often], n[often]
+        keys, logp = (np.r_[x, y] for x, y in zip(_lists(lower, "key", "logp"), (common, common_logp)))
+        ordered = np.argsort(keys)
+        place, known = _find(keys[ordered], suffix[at])
+        at, n, logp = at[known], n[known], logp[ordered][place[known]]
+        context, word = ((key[at] - word[at].view(np.uint64)) * UNFACTOR).view(np.int64), word[at]
+        by_context = np.argsort(context)
+        context, word, n, logp = (x[by_context] for x in (context, word, n, logp))
+        group = _group(np.where(np.isin(context, common), word, context), groups)
+        return pa.Table.from_batches([_deal(group, {"context": context, "word": word, "n": n, "lower": logp})])
+
+    counted = docs.select("text").mapInArrow(run, "group int, suffix array<long>, first array<long>, n array<int>"
+                                             + (", word array<long>" if depth > 1 else ""))
+    return counted.groupBy("group").cogroup(_dealt(below.select("key", "logp"), lambda key: _group(key, groups)).groupBy("group")).applyInArrow(
+        add_up, "group int, context array<long>, word array<long>, n array<long>, lower array<double>")
+
+
+def _weights(n: np.ndarray, lower: np.ndarray, total: np.ndarray, rest: np.ndarray) -> list[np.ndarray]:
+    """What each run adds to the sums that tell how far its context differs from its suffix; first, its probability."""
+    q = np.exp(lower)
+    p = (n - DISCOUNT) / total + rest * q
+    return [p, q, p * (np.log(p) - lower), np.ones(len(n))]
+
+
+def _split_sums(followers: DataFrame, split: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``rest`` and the sums of :func:`_weights` for the contexts in ``split``, whose runs are in all groups."""
+    keys, total = split["key"].to_numpy(), split["n"].to_numpy()
+
+    def sums(weigh: Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]], width: int) -> np.ndarray:
+        names = [f"x{i}" for i in range(width)]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros((width, len(keys)))
+            for b in batches:
+                context, n, lower = _lists(b, "context", "n", "lower")
+                at, hit = _find(keys, context)
+                at = at[hit]
+                out += [np.bincount(at, x, len(keys)) for x in weigh(at, n[hit], lower[hit])]
+            yield pa.record_batch([pa.array(np.arange(len(keys))), *map(pa.array, out)], ["at", *names])
+
+        found = (followers.select("context", "n", "lower").mapInArrow(run, "at long, " + ", ".join(f"{x} double" for x in names))
+                 .groupBy("at").agg(*(F.sum(x).alias(x) for x in names)).orderBy("at").toArrow())
+        return np.stack([found[x].to_numpy() for x in names]) if len(found) else np.zeros((width, len(keys)))
+
+    if not len(keys):
+        return np.zeros(0), np.zeros((4, 0))
+    rest = 1 - sums(lambda at, n, lower: [n - DISCOUNT], 1)[0] / total
+    return rest, sums(lambda at, n, lower: _weights(n, lower, total[at], rest[at]), 4)
+
+
+def _add_level(followers: DataFrame, below: DataFrame, groups: int, split: pa.Table) -> DataFrame:
+    """(key, n, logp, gain, backoff) of the next level's runs, and of the contexts below it that become nodes.
+
+    ``logp`` is the last word's log probability after the others, in the longest state so far; a context has none.
+    """
+    common, common_n = split["key"].to_numpy(), split["n"].to_numpy()
+    common_rest, common_sums = _split_sums(followers, split)
+
+    def settle(runs_of: pa.Table, contexts: pa.Table) -> pa.Table:
+        context, word, n, lower = _lists(runs_of, "context", "word", "n", "lower")
+        keys, total = _lists(contexts, "key", "n")
+        elsewhere = ~np.isin(common, keys)
+        here = np.r_[np.ones(len(keys), bool), np.zeros(elsewhere.sum(), bool)]
+        keys, total = np.r_[keys, common[elsewhere]], np.r_[total, common_n[elsewhere]]
+        order = np.argsort(keys)
+        keys, total, here = keys[order], total[order], here[order]
+        at, known = _find(keys, context)
+        at, context, word, n, lower = (x[known] for x in (at, context, word, n, lower))
+        # What the discount takes from each count goes to what the suffix predicts.
+        rest, is_common = 1 - np.bincount(at, n - DISCOUNT, len(keys)) / total, np.searchsorted(keys, common)
+        rest[is_common] = common_rest
+        weights = _weights(n, lower, total[at], rest[at])
+        sums = np.stack([np.bincount(at, x, len(keys)) for x in weights])
+        sums[:, is_common] = common_sums
+        p, q = np.maximum(1 - sums[:2], 1e-12)
+        # Chance alone makes a context diverge by about its kinds of followers over its count.
+        node = sums[2] + p * np.log(p / q) - sums[3] / total >= LEAST_DIVERGENCE
+        in_node, logp = node[at], np.log(weights[0])
+        backoff = np.log(np.where(node, rest, 1))
+        gain = pa.array(((logp - lower - backoff[at]) / np.log(10)).astype(np.float32), mask=~in_node)
+        key = (context.view(np.uint64) * FACTOR + word.view(np.uint64)).view(np.int64)
+        new = node & here
+        return pa.concat_tables([
+            pa.table({"key": key, "n": n, "logp": np.where(in_node, logp, lower), "gain": gain,
+                      "backoff": pa.nulls(len(key), pa.float64())}),
+            pa.table({"key": keys[new], "n": total[new], "logp": pa.nulls(new.sum(), pa.float64()),
+                      "gain": pa.nulls(new.sum(), pa.float32()), "backoff": backoff[new] / np.log(10)})])
+
+    contexts = _dealt(below.filter(F.col("n") >= LEAST_CONTEXT).select("key", "n"), lambda key: _group(key, groups))
+    return followers.groupBy("group").cogroup(contexts.groupBy("group")).applyInArrow(
+        settle, "key long, n long, logp double, gain float, backoff double")
 
 
 def _grow(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
     """The tree's parts as :func:`learn` returns them, where a run can have a row as a run and one as a context."""
     share = F.log((F.col("n") + 1) / F.lit(float(totals.n + totals.distinct + 1)))
-    level = counts.select("key", "n", share.alias("logp"))
-    parts = [level.select("key", "n", (F.col("logp") / np.log(10)).alias("base"), F.lit(0.0).alias("gain"),
-                          F.lit(0.0).alias("backoff"))]
+    level, none = counts.select("key", "n", share.alias("logp")), F.lit(0.0)
+    parts = [level.select("key", "n", (F.col("logp") / np.log(10)).alias("base"), none.alias("gain"), none.alias("backoff"))]
+    groups = 8 + totals.n // GROUP
     for depth in range(1, DEPTH + 1):
         below = level.filter(F.col("n") >= LEAST_FOLLOWER)
         filters = [docs.sparkSession.sparkContext.broadcast(_filter(x)) for x in (
             below.filter(F.col("n") >= LEAST_CONTEXT), below)]
-        level, gains = _add_level(level, _followers(docs, below, filters, depth, totals.n))
-        parts += gains
-        # The level is stored by now.
+        # Runs that would fill much of a group, at most two for each.
+        split = below.filter(F.col("n") >= GROUP // 2).select("key", "n", "logp").orderBy("key").toArrow()
+        followers = stored(_followers(docs, below, filters, depth, groups, split), "followers")
         for x in filters:
             x.destroy()
+        added = stored(_add_level(followers, below, groups, split), "level")
+        level = added.filter("logp is not null").select("key", "n", "logp")
+        parts.append(added.filter("gain is not null or backoff is not null").select(
+            "key", "n", F.lit(None).cast("double").alias("base"), F.coalesce(F.col("gain").cast("double"), none).alias("gain"),
+            F.coalesce("backoff", none).alias("backoff")))
     return reduce(DataFrame.union, parts)
 
 
@@ -234,39 +369,37 @@ def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
         F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
 
 
-def _add_level(below: DataFrame, followers: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The next level (key, n, logp), and gains of its runs and contexts.
+def _look_up(scored: DataFrame, rare: DataFrame, groups: int) -> DataFrame:
+    """Join runs to the texts that wait for them, and add up each text: row, doc_id, n_tokens, known, base and gain.
 
-    ``logp`` is the last word's log probability after the others, in the longest state so far. Runs are stored after
-    their join, so that Spark can split the partitions of common contexts.
+    ``scored`` has lists: texts with what is known of them, and by group the ``keys`` of other runs in them, each with
+    the ``steps`` from one run's row to the next one's. ``rare`` (key, base, gain) has the runs; a key may have several rows.
     """
-    lower = below.select(F.col("key").alias("suffix"), F.col("logp").alias("lower"))
-    pairs = stored(followers.join(lower, "suffix").drop("suffix"), "followers")
-    contexts = below.filter(F.col("n") >= LEAST_CONTEXT).select(F.col("key").alias("context"), F.col("n").alias("total"))
-    seen = pairs.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
-    # What the discount takes from each count goes to what the suffix predicts.
-    rest = stored(seen.join(contexts, "context").select(
-        "context", "total", (1 - F.col("seen") / F.col("total")).alias("rest")), "contexts")
-    p = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.exp("lower")
-
-    def left(x: Column) -> Column:
-        return F.greatest(1 - F.sum(x), F.lit(1e-12))
-
-    q = F.exp("lower")
-    divergence = F.sum(F.col("p") * (F.log("p") - F.col("lower"))) + left(F.col("p")) * F.log(left(F.col("p")) / left(q))
-    # Chance alone makes a context diverge by about its kinds of followers over its count.
-    nodes = stored(pairs.join(rest, "context").withColumn("p", p).groupBy("context").agg(
-        F.max("total").alias("total"), F.max("rest").alias("rest"),
-        (divergence - F.count("*") / F.max("total")).alias("more")).filter(F.col("more") >= LEAST_DIVERGENCE), "states")
-    logp = F.log(p)
-    level = stored(pairs.join(nodes, "context", "left").select(
-        "key", "n", F.coalesce(logp, F.col("lower")).alias("logp"),
-        ((logp - F.col("lower") - F.log("rest")) / np.log(10)).cast("float").alias("gain")), "level")
-    none = F.lit(None).cast("double").alias("base")
-    return level.drop("gain"), [
-        level.filter("gain is not null").select("key", "n", none, F.col("gain").cast("double"), F.lit(0.0).alias("backoff")),
-        nodes.select(F.col("context").alias("key"), F.col("total").alias("n"), none, F.lit(0.0).alias("gain"),
-                     (F.log("rest") / np.log(10)).alias("backoff"))]
+    columns = ["row", "doc_id", "n_tokens", "known", "base", "gain"]
+    kinds = {name: kind.removeprefix("array<")[:-1] for name, kind in scored.dtypes if name in columns}
+
+    def add_up(wanted: pa.Table, tree: pa.Table) -> pa.Table:
+        texts = pa.table({name: pc.list_flatten(wanted[name]) for name in columns})
+        (key, step), (keys, base, gain) = _lists(wanted, "keys", "steps"), _lists(tree, "key", "base", "gain")
+        # Each list of steps begins anew.
+        sizes = np.asarray(pc.fill_null(pc.list_value_length(wanted["steps"]), 0))
+        row, starts = np.cumsum(step), np.cumsum(sizes) - sizes
+        row -= np.repeat(np.r_[0, row][starts], sizes)
+        order, new = _distinct(keys)
+        # A single word's log probability is below zero, and a longer run has none.
+        values = [np.add.reduceat(x[order], new) if len(new) else x for x in ((base < 0).astype(float), base, gain)]
+        at, hit = _find(keys[order][new], key)
+        at, row = at[hit], row[hit]
+        order, new = _distinct(row)
+        known, base, gain = (np.add.reduceat(x[at[order]], new) if len(new) else np.zeros(0) for x in values)
+        more = pa.table({"row": row[order][new], "doc_id": pa.nulls(len(new), texts["doc_id"].type),
+                         "n_tokens": np.zeros(len(new), np.int64), "known": known.astype(np.int64), "base": base, "gain": gain})
+        return pa.concat_tables([texts, more])
+
+    tree = _dealt(rare.select("key", F.coalesce("base", F.lit(0.0)).alias("base"), "gain"), lambda key: _group(key, groups))
+    return scored.groupBy("group").cogroup(tree.groupBy("group")).applyInArrow(
+        add_up, ", ".join(f"{name} {kinds[name]}" for name in columns)).groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), *(F.sum(x).alias(x) for x in columns[2:]))
 
 
 def _common_count(tree: DataFrame) -> float:
@@ -306,8 +439,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     filters = share((_filter(tree.filter(is_common)), _filter(rare), _filter(parts.filter("backoff != 0"))))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    groups = 8 + totals.n // (2 * GROUP)
+    schema = (f"group int, row array<long>, doc_id array<{kind}>, n_tokens array<long>, known array<long>, base array<double>, "
+              "gain array<double>, keys array<long>, steps array<long>")
+    names = ["group", "row", "doc_id", "n_tokens", "known", "base", "gain", "keys", "steps"]
+
+    def deal(texts: list[pa.Table], others: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+        """Runs to look up by their group; the texts go along in a row of their own."""
+        key, row = map(np.concatenate, zip(*others))
+        group = _group(key, groups)
+        order = np.argsort(group, kind="stable")
+        key, row, group = key[order], row[order], group[order]
+        steps = np.diff(row, prepend=0)
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
+        steps[starts] = row[starts]
+        dealt = _deal(group, {"keys": key, "steps": steps})
+        table = pa.concat_tables(texts).combine_chunks()
+        lists = {"group": pa.array([int(table["row"][0].as_py() % groups)], pa.int32())} | {
+            name: pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), pa.concat_arrays(table[name].chunks))
+            for name in table.column_names}
+        both = pa.concat_tables([pa.table(lists), pa.Table.from_batches([dealt])], promote_options="default")
+        return both.select(names).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, single, base, gain = common.value
+        texts, waiting = [], []
         for b in batches:
             for first, hashes, stops in _chunks(b.column("text")):
                 found, before = runs(hashes, DEPTH + 1)
@@ -334,23 +490,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     others.append(key[other])
                 row, other = np.concatenate(rows), np.concatenate(others)
                 order = np.argsort(row, kind="stable")
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(row[order], np.arange(len(stops) + 1)).astype(np.int32)), pa.array(other[order]))
-                yield pa.record_batch([b.column("doc_id").slice(first, len(stops)), pa.array(np.diff(stops, prepend=0)),
-                                       pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists],
-                                      ["doc_id", "n_tokens", "known", "base", "gain", "others"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, known long, base double, gain double, others array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
+                ids = b.column("row").slice(first, len(stops))
+                waiting.append((other[order], ids.to_numpy()[row[order]]))
+                texts.append(pa.table({
+                    "row": ids, "doc_id": b.column("doc_id").slice(first, len(stops)), "n_tokens": np.diff(stops, prepend=0),
+                    "known": sums[0].astype(np.int64), "base": sums[1], "gain": sums[2]}))
+                if sum(len(key) for key, _ in waiting) >= RUNS // 2:
+                    yield from deal(texts, waiting)
+                    texts, waiting = [], []
+        if texts:
+            yield from deal(texts, waiting)
+
+    scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema)
+    # Common runs are left out, so no key is hot here.
+    scored = stored(_look_up(scored, rare, groups), "scores")
     common.destroy()
     filters.destroy()
-    # Common runs are left out, so no key of this join is hot.
-    more = (scored.select("row", F.explode("others").alias("key")).join(rare.drop("n"), "key").groupBy("row")
-            .agg(F.count("base").alias("__known"), F.sum("base").alias("__base"), F.sum("gain").alias("__gain")))
-    known = F.col("known") + F.coalesce("__known", F.lit(0))
-    unseen = (F.col("n_tokens") - known) * F.lit(float(-np.log10(totals.n + totals.distinct + 1)))
-    base = F.col("base") + F.coalesce("__base", F.lit(0.0)) + unseen
-    return (scored.drop("others").join(more, "row", "left")
-            .select("doc_id", "n_tokens", known.alias("n_known"), F.lit(totals.n).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (base + F.col("gain") + F.coalesce("__gain", F.lit(0.0))).alias("score")))
+    unseen = (F.col("n_tokens") - F.col("known")) * F.lit(float(-np.log10(totals.n + totals.distinct + 1)))
+    base = F.col("base") + unseen
+    return scored.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(totals.n).cast("long").alias("train_tokens"),
+                         base.alias("base_score"), (base + F.col("gain")).alias("score"))
