@@ -95,6 +95,22 @@ def test_language_model_looks_up_rare_runs_without_storing_them(spark, monkeypat
     assert written[1] - written[0] < 300 * 200
 
 
+def test_language_model_keeps_one_turn_of_runs_on_disk(spark, monkeypatch):
+    """Counted runs are removed once their level is settled, and scores don't depend on the number of turns."""
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(900 * rng.random() ** 2)}" for _ in range(150))) for i in range(200)], DOCS)
+    followers = lambda: {d for d in os.listdir(checkpoint_root(spark).removeprefix("file:")) if "followers" in d}
+    before, scores = followers(), []
+    monkeypatch.setattr(suffix_model, "COMMON_RUNS", 8)
+    for turns in (1, 3):
+        monkeypatch.setattr(suffix_model, "COUNT_TURNS", turns, raising=False)
+        monkeypatch.setattr(suffix_model, "SCORE_TURNS", turns, raising=False)
+        rows = suffix_model.score_texts(docs, docs.filter("doc_id % 5 > 0")).orderBy("doc_id").collect()
+        scores.append([x for r in rows for x in r])
+    assert scores[1] == pytest.approx(scores[0])
+    assert followers() == before
+
+
 def test_language_model_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], DOCS)
     rows = suffix_model.score_texts(docs, docs.limit(0)).orderBy("doc_id").collect()

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from verdant.llm.tables import stored
+from verdant.llm.tables import stored, stored_meanwhile
 
 # Ends every text and stands before its first word. The byte occurs in no UTF-8 text.
 END = b"\xff"
@@ -43,6 +43,10 @@ CHUNK = 1 << 19
 RUNS = 1 << 21
 # Words of the corpus for each group of runs that is counted at once.
 GROUP = 1 << 21
+# Runs are counted in so many turns, each for a share of the groups, and texts are scored in so many, each for a share of
+# the texts. Only one turn's runs are on disk at a time.
+COUNT_TURNS = 2
+SCORE_TURNS = 4
 # Factors that join the bytes of a word, the hashes of a run's words, and that spread a word's bits.
 BYTE_FACTOR, FACTOR, SPREAD = map(np.uint64, (0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
 # Takes FACTOR out of a product again.
@@ -121,18 +125,31 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _first_place(half: np.ndarray) -> np.ndarray:
+    """The first of the two bits that stand for a key in a filter, given the key's upper half."""
+    return half >> np.uint32(32 - FILTER_BITS)
+
+
+def _second_place(half: np.ndarray) -> np.ndarray:
+    """The second one, in the same 64th of the filter."""
+    part = np.uint32(FILTER_BITS - 6)
+    return half >> np.uint32(26) << part | half * np.uint32(0x9E3779B1) >> np.uint32(32) - part
+
+
 def _filter(keys: DataFrame) -> np.ndarray:
     """Bits that are set for all of ``keys`` (key) and few others. Its size is fixed; a full one only spares no work."""
     part = FILTER_BITS - 6
 
     def set_bits(places: pa.Table) -> pa.Table:
         bits = np.zeros(1 << part, bool)
-        bits[_lists(places, "key")[0] & (1 << part) - 1] = True
+        half = _lists(places, "key")[0].view(np.uint32)
+        for place in (_first_place(half), _second_place(half)):
+            bits[place & np.uint32((1 << part) - 1)] = True
         return pa.table({"part": places["group"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("key")
+    half = F.shiftright("key", 32).cast("int").alias("key")
     out = np.zeros((1 << 6, 1 << part - 3), np.uint8)
-    found = _dealt(keys.select(place), lambda x: (x >> part).astype(np.uint8)).groupBy("group").applyInArrow(
+    found = _dealt(keys.select(half), lambda x: (x.view(np.uint32) >> np.uint32(26)).astype(np.uint8)).groupBy("group").applyInArrow(
         set_bits, "part int, bits binary").toArrow()
     for at, bits in zip(found["part"].to_pylist(), found["bits"]):
         out[at] = np.frombuffer(bits.as_buffer(), np.uint8)
@@ -140,8 +157,14 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+    def is_set(place: np.ndarray) -> np.ndarray:
+        return (bits[place >> np.uint32(3)] >> (place & np.uint32(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
+    half = (keys.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    passed = is_set(_first_place(half))
+    at = np.flatnonzero(passed)
+    passed[at] = is_set(_second_place(half[at]))
+    return passed
 
 
 def _group(keys: np.ndarray, groups: int) -> np.ndarray:
@@ -196,18 +219,22 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], depth: int, groups: int, split: pa.Table) -> DataFrame:
+def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], depth: int, groups: int, split: pa.Table,
+               turn: int) -> DataFrame:
     """Runs of a context of ``depth`` words and a word after it: context, word, n and lower, dealt by context.
 
     ``lower`` is the log probability of the run without its first word, its suffix. ``below`` has all runs that are one
     word shorter and occur often enough, ``filters`` find its contexts and its runs; a run can't occur more often than
     its parts, so others are passed over. Runs are counted in the group of their suffix, where ``lower`` is at hand.
-    Those of a suffix or context in ``split`` go to all groups.
+    Those of a suffix or context in ``split`` go to all groups. Only every COUNT_TURNS-th group is counted, from ``turn`` on.
     """
     contexts, suffixes = filters
     far = np.prod(np.full(depth, FACTOR))
     common, common_logp = split["key"].to_numpy(), split["logp"].to_numpy()
 
+    def group_of(suffix: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return _group(np.where(np.isin(suffix, common), first, suffix), groups)
+
     def count(held: list[np.ndarray]) -> pa.RecordBatch:
         suffix, word, first = np.concatenate(held, axis=1)
         order, new = _distinct(suffix + first * far)
@@ -217,7 +244,7 @@ def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], dept
         n, at = n[by_suffix], at[by_suffix]
         suffix, word, first = (x[at].view(np.int64) for x in (suffix, word, first))
         columns = {"suffix": suffix, "first": first, "n": n} | ({"word": word} if depth > 1 else {})
-        return _deal(_group(np.where(np.isin(suffix, common), first, suffix), groups), columns)
+        return _deal(group_of(suffix, first), columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -226,6 +253,7 @@ def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], dept
                 found, before = runs(hashes, depth)
                 at = np.flatnonzero(before >= depth)
                 at = at[_passes(contexts.value, found[depth - 1][at - 1])]
+                at = at[group_of(found[depth - 1][at], found[0][at - depth]) % COUNT_TURNS == turn]
                 at = at[_passes(suffixes.value, found[depth - 1][at])]
                 held.append(np.stack([found[depth - 1][at], found[0][at], found[0][at - depth]]).view(np.uint64))
                 size += at.size
@@ -255,7 +283,9 @@ def _followers(docs: DataFrame, below: DataFrame, filters: list[Broadcast], dept
 
     counted = docs.select("text").mapInArrow(run, "group int, suffix array<long>, first array<long>, n array<int>"
                                              + (", word array<long>" if depth > 1 else ""))
-    return counted.groupBy("group").cogroup(_dealt(below.select("key", "logp"), lambda key: _group(key, groups)).groupBy("group")).applyInArrow(
+    here = F.shiftrightunsigned("key", 20) % groups % COUNT_TURNS == turn
+    lower = _dealt(below.filter(here).select("key", "logp"), lambda key: _group(key, groups))
+    return counted.groupBy("group").cogroup(lower.groupBy("group")).applyInArrow(
         add_up, "group int, context array<long>, word array<long>, n array<long>, lower array<double>")
 
 
@@ -347,10 +377,11 @@ def _grow(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
             below.filter(F.col("n") >= LEAST_CONTEXT), below)]
         # Runs that would fill much of a group, at most two for each.
         split = below.filter(F.col("n") >= GROUP // 2).select("key", "n", "logp").orderBy("key").toArrow()
-        followers = stored(_followers(docs, below, filters, depth, groups, split), "followers")
-        for x in filters:
-            x.destroy()
-        added = stored(_add_level(followers, below, groups, split), "level")
+        turns = (_followers(docs, below, filters, depth, groups, split, turn) for turn in range(COUNT_TURNS))
+        with stored_meanwhile(turns, "followers") as followers:
+            for x in filters:
+                x.destroy()
+            added = stored(_add_level(followers, below, groups, split), "level")
         level = added.filter("logp is not null").select("key", "n", "logp")
         parts.append(added.filter("gain is not null or backoff is not null").select(
             "key", "n", F.lit(None).cast("double").alias("base"), F.coalesce(F.col("gain").cast("double"), none).alias("gain"),
@@ -369,37 +400,49 @@ def learn(docs: DataFrame, counts: DataFrame, totals: Row) -> DataFrame:
         F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
 
 
-def _look_up(scored: DataFrame, rare: DataFrame, groups: int) -> DataFrame:
-    """Join runs to the texts that wait for them, and add up each text: row, doc_id, n_tokens, known, base and gain.
+def _look_up(scored: DataFrame, rare: DataFrame, groups: int, kind: str) -> DataFrame:
+    """Join runs to the texts that wait for them, and add up each text: doc_id (a ``kind``), n_tokens, known, base and gain.
 
-    ``scored`` has lists: texts with what is known of them, and by group the ``keys`` of other runs in them, each with
-    the ``steps`` from one run's row to the next one's. ``rare`` (key, base, gain) has the runs; a key may have several rows.
+    ``scored`` has a row for each batch of texts, with lists of what is known of them, and one for each group of other
+    runs in them: the ``keys``, each with the ``steps`` from one run's text to the next one's. ``rare`` (key, base, gain,
+    backoff) has the runs; a key may have several rows. What a group finds goes back to its batch in one row.
     """
-    columns = ["row", "doc_id", "n_tokens", "known", "base", "gain"]
-    kinds = {name: kind.removeprefix("array<")[:-1] for name, kind in scored.dtypes if name in columns}
+    lists = {"doc_id": kind, "n_tokens": "long", "at": "int", "known": "long", "base": "double", "gain": "double"}
+    sums = ("known", "base", "gain")
 
-    def add_up(wanted: pa.Table, tree: pa.Table) -> pa.Table:
-        texts = pa.table({name: pc.list_flatten(wanted[name]) for name in columns})
-        (key, step), (keys, base, gain) = _lists(wanted, "keys", "steps"), _lists(tree, "key", "base", "gain")
+    def find(wanted: pa.Table, tree: pa.Table) -> pa.Table:
+        texts = wanted.filter(pc.is_valid(wanted["n_tokens"])).select(["batch", "doc_id", "n_tokens", *sums])
+        wanted = wanted.filter(pc.is_valid(wanted["keys"]))
+        (key, step), (keys, base, gain, backoff) = _lists(wanted, "keys", "steps"), _lists(tree, "key", "base", "gain", "backoff")
         # Each list of steps begins anew.
-        sizes = np.asarray(pc.fill_null(pc.list_value_length(wanted["steps"]), 0))
-        row, starts = np.cumsum(step), np.cumsum(sizes) - sizes
-        row -= np.repeat(np.r_[0, row][starts], sizes)
+        sizes = np.asarray(pc.list_value_length(wanted["keys"])).astype(np.int64)
+        text, starts = np.cumsum(step, dtype=np.int64), np.cumsum(sizes) - sizes
+        text -= np.repeat(np.r_[0, text][starts], sizes)
+        text += np.repeat(np.arange(len(sizes)) << 32, sizes)
         order, new = _distinct(keys)
         # A single word's log probability is below zero, and a longer run has none.
-        values = [np.add.reduceat(x[order], new) if len(new) else x for x in ((base < 0).astype(float), base, gain)]
+        values = [np.add.reduceat(x[order], new) if len(new) else x for x in ((base < 0).astype(float), base, gain + backoff)]
         at, hit = _find(keys[order][new], key)
-        at, row = at[hit], row[hit]
-        order, new = _distinct(row)
-        known, base, gain = (np.add.reduceat(x[at[order]], new) if len(new) else np.zeros(0) for x in values)
-        more = pa.table({"row": row[order][new], "doc_id": pa.nulls(len(new), texts["doc_id"].type),
-                         "n_tokens": np.zeros(len(new), np.int64), "known": known.astype(np.int64), "base": base, "gain": gain})
-        return pa.concat_tables([texts, more])
-
-    tree = _dealt(rare.select("key", F.coalesce("base", F.lit(0.0)).alias("base"), "gain"), lambda key: _group(key, groups))
+        at, text = at[hit], text[hit]
+        new = np.flatnonzero(np.r_[True, text[1:] != text[:-1]][:len(text)])
+        known, base, gain = (np.add.reduceat(x[at], new) if len(new) else np.zeros(0) for x in values)
+        offsets = pa.array(np.searchsorted(text[new], np.arange(len(sizes) + 1) << 32).astype(np.int32))
+        found = {"at": (text[new] & 0xFFFFFFFF).astype(np.int32), "known": known.astype(np.int64), "base": base, "gain": gain}
+        more = pa.table({"batch": wanted["batch"]} | {name: pa.ListArray.from_arrays(offsets, pa.array(x)) for name, x in found.items()})
+        return pa.concat_tables([texts, more], promote_options="default").select(["batch", *lists])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        is_texts = pc.is_valid(parts["n_tokens"])
+        texts, more = parts.filter(is_texts), parts.filter(pc.invert(is_texts))
+        at, *found = _lists(more, "at", *sums)
+        known, base, gain = (x + np.bincount(at, y, len(x)) for x, y in zip(_lists(texts, *sums), found))
+        return pa.table({"doc_id": pc.list_flatten(texts["doc_id"]), "n_tokens": pc.list_flatten(texts["n_tokens"]),
+                         "known": known.astype(np.int64), "base": base, "gain": gain})
+
+    tree = _dealt(rare, lambda key: _group(key, groups))
     return scored.groupBy("group").cogroup(tree.groupBy("group")).applyInArrow(
-        add_up, ", ".join(f"{name} {kinds[name]}" for name in columns)).groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), *(F.sum(x).alias(x) for x in columns[2:]))
+        find, "batch long, " + ", ".join(f"{name} array<{x}>" for name, x in lists.items())).groupBy("batch").applyInArrow(
+            add_up, ", ".join(f"{name} {x}" for name, x in lists.items() if name != "at"))
 
 
 def _common_count(tree: DataFrame) -> float:
@@ -426,43 +469,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     # Every run but one at a text's end has a next word, and an end begins the next text: both parts always count.
     parts = _grow(training, counts, totals)
-    tree = parts.select("key", "n", "base", (F.col("gain") + F.col("backoff")).alias("gain"))
+    tree = parts.select("key", "n", "base", "gain", "backoff")
     # A little less, so that rounding can't part a count from its own step.
     is_common = F.col("n") >= _common_count(tree) * (1 - 1e-9)
-    table = tree.filter(is_common).select("key", "base", "gain").toArrow()
+    table = tree.filter(is_common).select("key", "base", (F.col("gain") + F.col("backoff")).alias("gain")).toArrow()
     keys, place = np.unique(table["key"].to_numpy(), return_inverse=True)
-    single, base, gain = (np.bincount(place, x, len(keys)) for x in (
-        table["base"].is_valid().to_numpy(), table["base"].fill_null(0.0).to_numpy(), table["gain"].to_numpy()))
-    rare = tree.filter(~is_common)
+    base, gain = (np.bincount(place, table[x].fill_null(0.0).to_numpy(), len(keys)) for x in ("base", "gain"))
+    # Gains are learned in single precision.
+    rare = tree.filter(~is_common).select("key", F.coalesce("base", F.lit(0.0)).alias("base"), F.col("gain").cast("float").alias("gain"), "backoff")
     share = docs.sparkSession.sparkContext.broadcast
-    common = share((keys, single, base, gain))
+    common = share((keys, base, gain))
     filters = share((_filter(tree.filter(is_common)), _filter(rare), _filter(parts.filter("backoff != 0"))))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     groups = 8 + totals.n // (2 * GROUP)
-    schema = (f"group int, row array<long>, doc_id array<{kind}>, n_tokens array<long>, known array<long>, base array<double>, "
-              "gain array<double>, keys array<long>, steps array<long>")
-    names = ["group", "row", "doc_id", "n_tokens", "known", "base", "gain", "keys", "steps"]
+    schema = (f"group int, batch long, doc_id array<{kind}>, n_tokens array<long>, known array<long>, base array<double>, "
+              "gain array<double>, keys array<long>, steps array<int>")
+    names = ["group", "batch", "doc_id", "n_tokens", "known", "base", "gain", "keys", "steps"]
 
-    def deal(texts: list[pa.Table], others: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+    def deal(batch: int, texts: list[pa.Table], others: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
         """Runs to look up by their group; the texts go along in a row of their own."""
-        key, row = map(np.concatenate, zip(*others))
+        key, text = map(np.concatenate, zip(*others))
         group = _group(key, groups)
         order = np.argsort(group, kind="stable")
-        key, row, group = key[order], row[order], group[order]
-        steps = np.diff(row, prepend=0)
+        key, text, group = key[order], text[order], group[order]
+        steps = np.diff(text, prepend=0)
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
-        steps[starts] = row[starts]
-        dealt = _deal(group, {"keys": key, "steps": steps})
+        steps[starts] = text[starts]
+        dealt = pa.Table.from_batches([_deal(group, {"keys": key, "steps": steps.astype(np.int32)})])
+        dealt = dealt.append_column("batch", pa.array(np.full(len(dealt), batch)))
         table = pa.concat_tables(texts).combine_chunks()
-        lists = {"group": pa.array([int(table["row"][0].as_py() % groups)], pa.int32())} | {
+        lists = {"group": pa.array([batch % groups], pa.int32()), "batch": pa.array([batch])} | {
             name: pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), pa.concat_arrays(table[name].chunks))
             for name in table.column_names}
-        both = pa.concat_tables([pa.table(lists), pa.Table.from_batches([dealt])], promote_options="default")
-        return both.select(names).to_batches()
+        return pa.concat_tables([pa.table(lists), dealt], promote_options="default").select(names).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, single, base, gain = common.value
+        keys, base, gain = common.value
         texts, waiting = [], []
         for b in batches:
             for first, hashes, stops in _chunks(b.column("text")):
@@ -482,28 +525,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     place = np.minimum(np.searchsorted(keys, key[maybe]), max(len(keys) - 1, 0))
                     hit = keys[place] == key[maybe] if len(keys) else np.zeros(len(maybe), bool)
                     place, hit = place[hit], maybe[hit]
-                    for total, x in zip(sums, (single, base, gain)):
-                        total += np.bincount(row[hit], x[place], len(stops))
+                    for total, x in zip(sums, (base[place] < 0, base[place], gain[place])):
+                        total += np.bincount(row[hit], x, len(stops))
                     other = _passes(filters.value[1], key)
                     other[hit] = False
                     rows.append(row[other])
                     others.append(key[other])
                 row, other = np.concatenate(rows), np.concatenate(others)
                 order = np.argsort(row, kind="stable")
-                ids = b.column("row").slice(first, len(stops))
-                waiting.append((other[order], ids.to_numpy()[row[order]]))
+                if not texts:
+                    batch = b.column("row")[first].as_py()
+                waiting.append((other[order], sum(map(len, texts)) + row[order]))
                 texts.append(pa.table({
-                    "row": ids, "doc_id": b.column("doc_id").slice(first, len(stops)), "n_tokens": np.diff(stops, prepend=0),
+                    "doc_id": b.column("doc_id").slice(first, len(stops)), "n_tokens": np.diff(stops, prepend=0),
                     "known": sums[0].astype(np.int64), "base": sums[1], "gain": sums[2]}))
                 if sum(len(key) for key, _ in waiting) >= RUNS // 2:
-                    yield from deal(texts, waiting)
+                    yield from deal(batch, texts, waiting)
                     texts, waiting = [], []
         if texts:
-            yield from deal(texts, waiting)
+            yield from deal(batch, texts, waiting)
+
+    def score(turn: int) -> DataFrame:
+        texts = docs.filter(F.pmod(F.xxhash64("text"), F.lit(SCORE_TURNS)) == turn)
+        scored = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema)
+        # Common runs are left out, so no key is hot here.
+        return stored(_look_up(scored, rare, groups, kind), "scores")
 
-    scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema)
-    # Common runs are left out, so no key is hot here.
-    scored = stored(_look_up(scored, rare, groups), "scores")
+    scored = reduce(DataFrame.union, map(score, range(SCORE_TURNS)))
     common.destroy()
     filters.destroy()
     unseen = (F.col("n_tokens") - F.col("known")) * F.lit(float(-np.log10(totals.n + totals.distinct + 1)))
